@@ -72,28 +72,37 @@ def required_raw_columns(specs: Iterable[ReportSpec]) -> dict[str, tuple[tuple[s
     return {t: tuple(wanted[t]) for t in RAW_TABLES if t in wanted}
 
 
-def raw_schemas(spark: SparkSession, raw_root: str, tables: Iterable[str]) -> dict:
-    return {t: read_table(spark, raw_root, t).schema for t in tables}
+def load_raw(spark: SparkSession, raw_root: str, tables: Iterable[str]) -> dict[str, DataFrame]:
+    """The raw tables at ``raw_root`` as DataFrames, their footers read concurrently."""
+    tables = list(tables)
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        frames = list(pool.map(lambda t: read_table(spark, raw_root, t), tables))
+    return dict(zip(tables, frames))
 
 
 def input_checks(spark: SparkSession, raw_root: str, names: Sequence[str] = MART_NAMES) -> DataFrame:
     """One row per raw column the marts read: its type as stored and whether it is usable."""
     required = required_raw_columns(REPORTS[n] for n in names)
-    return column_check_table(spark, raw_schemas(spark, raw_root, required), required)
+    raw = load_raw(spark, raw_root, required)
+    return column_check_table(spark, {t: df.schema for t, df in raw.items()}, required)
 
 
-def require_inputs(spark: SparkSession, raw_root: str, names: Sequence[str] = MART_NAMES) -> None:
-    """Raise, naming every missing or unusable column, unless the raw tables serve ``names``."""
+def require_inputs(raw: dict[str, DataFrame], names: Sequence[str] = MART_NAMES) -> None:
+    """Raise, naming every missing or unusable column, unless ``raw`` serves the marts ``names``."""
     required = required_raw_columns(REPORTS[n] for n in names)
-    check_columns(raw_schemas(spark, raw_root, required), required)
+    check_columns({t: raw[t].schema for t in required}, required)
 
 
-def build_mart(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
-    """The unsorted, typed report of mart ``name`` over the raw tables at ``raw_root``."""
+def build_mart(raw: dict[str, DataFrame], name: str) -> DataFrame:
+    """The unsorted, typed report of mart ``name`` over the loaded raw tables ``raw``."""
     spec = REPORTS[name]
-    require_inputs(spark, raw_root, [name])
-    tables = [read_table(spark, raw_root, raw_table(t)) for t in spec.inputs]
-    return conform(spec.build(*tables), spec.columns)
+    require_inputs(raw, [name])
+    return conform(spec.build(*[raw[raw_table(t)] for t in spec.inputs]), spec.columns)
+
+
+def mart_inputs(name: str) -> list[str]:
+    """Raw tables mart ``name`` reads."""
+    return [raw_table(t) for t in REPORTS[name].inputs]
 
 
 def publish_report(
@@ -116,12 +125,19 @@ def publish_mart(
     database: str | None = None,
     location: str | None = None,
     max_files: int = 4,
+    raw: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Build and publish mart ``name``; return the published table's rows in output order."""
+    """Build and publish mart ``name``; return the published table's rows in output order.
+
+    ``raw`` may hold the raw tables already loaded (by :func:`load_raw`); otherwise the
+    mart's inputs are read from ``raw_root``.
+    """
     spec = REPORTS[name]
     database = database or mart_database(spark)
     ensure_database(spark, database)
-    report = build_mart(spark, raw_root, name)
+    if raw is None:
+        raw = load_raw(spark, raw_root, mart_inputs(name))
+    report = build_mart(raw, name)
     published = publish_report(
         spark,
         report,
@@ -154,21 +170,25 @@ def refresh_marts(
     database: str | None = None,
     max_files: int = 4,
     names: Sequence[str] = MART_NAMES,
-    parallelism: int = 1,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Rebuild and publish the marts ``names``; return each published table's row count.
 
-    Inputs are checked for all marts first. Each mart is then published independently;
-    with ``parallelism`` above 1 several marts run as concurrent Spark jobs. If any mart
-    fails, the others still complete and :class:`MartRefreshError` names the failures.
+    Each raw table is loaded once and the columns of all marts are checked before any
+    mart is built. The marts are then published independently, as concurrent Spark jobs
+    (``parallelism`` at a time, all at once by default), so one mart's small stages fill
+    slots another leaves idle. If any mart fails, the others still complete and
+    :class:`MartRefreshError` names the failures.
     """
     database = database or mart_database(spark)
-    require_inputs(spark, raw_root, names)
+    raw = load_raw(spark, raw_root, required_raw_columns(REPORTS[n] for n in names))
+    require_inputs(raw, names)
     ensure_database(spark, database)
+    parallelism = parallelism or len(names)
 
     def run(name: str) -> BaseException | None:
         try:
-            publish_mart(spark, raw_root, name, database=database, max_files=max_files)
+            publish_mart(spark, raw_root, name, database=database, max_files=max_files, raw=raw)
         except Exception as e:  # a failed mart must not stop the others
             return e
         return None

@@ -349,8 +349,8 @@ def build_report(spec: ReportSpec, tables: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------------------------------
 # The same reports in plain SQL, with the input table names as ``str.format`` fields.
-# Money is summed as DECIMAL(18,2) and converted to DOUBLE once, and means divide that sum
-# by the count, exactly as the DataFrame code does; ``quantile_disc(x, 0.5)`` is the
+# Money is summed as DECIMAL(18,2) and converted to DOUBLE once, the same exact value the
+# DataFrame code computes; means divide it by the count; ``quantile_disc(x, 0.5)`` is the
 # lower median.
 
 LINE_SUMMARY_PER_ORDER_SQL = """
