@@ -56,8 +56,9 @@ def mart_database(spark: SparkSession) -> str:
     return spark.conf.get(MART_DATABASE_CONF, None) or DEFAULT_DATABASE
 
 
-def mart_location(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/marts/{name}"
+def mart_location(spark: SparkSession, name: str, database: str | None = None) -> str:
+    """Folder of mart ``name`` of ``database``: ``<output root>/marts/<database>/<name>``."""
+    return f"{output_root(spark)}/marts/{database or mart_database(spark)}/{name}"
 
 
 def required_raw_columns(specs: Iterable[ReportSpec]) -> dict[str, tuple[tuple[str, str], ...]]:
@@ -143,7 +144,7 @@ def publish_mart(
         report,
         spec,
         f"{database}.{name}",
-        location or mart_location(spark, name),
+        location or mart_location(spark, name, database),
         max_files,
     )
     return published.orderBy(*spec.order_by)
