@@ -7,9 +7,12 @@ from lakemarts.operators.aggregates import (
     join_on_keys,
 )
 from lakemarts.operators.joins import (
+    BROADCAST_MAX_ROWS_CONF,
     DEFAULT_BROADCAST_MAX_ROWS,
+    NULL_KEY_SPREAD,
     checked_broadcast,
     customer_geography,
+    fits_broadcast,
     geography,
     left_lookup,
     order_nation,
@@ -20,10 +23,13 @@ from lakemarts.operators.joins import (
 )
 
 __all__ = [
+    "BROADCAST_MAX_ROWS_CONF",
     "DEFAULT_BROADCAST_MAX_ROWS",
+    "NULL_KEY_SPREAD",
     "checked_broadcast",
     "customer_geography",
     "distinct_count",
+    "fits_broadcast",
     "geography",
     "group_stats",
     "grouped_profile",

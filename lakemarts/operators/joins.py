@@ -10,6 +10,12 @@ table is never shuffled for them; a dimension that has grown past the bound is j
 with Spark's sort-merge join instead, where adaptive execution splits hot fact keys
 (``spark.sql.adaptive.skewJoin.enabled``). Only the dimension columns that are asked for
 are read, so the Parquet scans stay pruned.
+
+In a shuffled join every fact row with a NULL key would hash to the same reducer, and
+NULL keys can be a sizeable share of a dirty fact table. Such rows are given one of
+``NULL_KEY_SPREAD`` negative stand-in keys, taken from a hash of the row, so they spread
+over the reducers; the join condition also requires the real key to be non-NULL, so a
+stand-in never matches even if the dimension holds that value.
 """
 
 from __future__ import annotations
@@ -19,20 +25,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast. A few narrow columns of a million rows
-# stay in the tens of megabytes on each executor.
+# Largest dimension, in rows, that is broadcast, unless the session sets
+# ``lakemarts.broadcast.maxRows``. A few narrow columns of a million rows stay in the tens
+# of megabytes on each executor.
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS_CONF = "lakemarts.broadcast.maxRows"
+
+# Number of stand-in keys NULL fact keys are spread over in a shuffled join.
+NULL_KEY_SPREAD = 1024
+
 
+def broadcast_bound(dim: DataFrame) -> int:
+    """The session's broadcast bound in rows (``lakemarts.broadcast.maxRows``)."""
+    return int(dim.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
 
-def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large table.
+def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``dim`` has at most ``max_rows`` rows; counts no more than ``max_rows + 1``.
+
+    ``max_rows`` defaults to the session's bound; 0 or less never broadcasts.
     """
+    if max_rows is None:
+        max_rows = broadcast_bound(dim)
     if max_rows <= 0:
-        return dim
-    rows = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if rows <= max_rows else dim
+        return False
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def checked_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``dim`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
 def left_lookup(
@@ -41,7 +63,7 @@ def left_lookup(
     fact_key: str,
     dim_key: str,
     columns: Sequence[str],
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Fact rows with ``columns`` of the dimension rows whose ``dim_key`` equals ``fact_key``.
 
@@ -50,8 +72,14 @@ def left_lookup(
     by ``columns``.
     """
     wanted = [dim_key] + [c for c in columns if c != dim_key]
-    right = checked_broadcast(dim.select(*wanted), broadcast_max_rows)
-    joined = fact.join(right, fact[fact_key] == right[dim_key], "left")
+    right = dim.select(*wanted)
+    if fits_broadcast(right, broadcast_max_rows):
+        right = F.broadcast(right)
+        cond = fact[fact_key] == right[dim_key]
+    else:
+        stand_in = F.lit(-1) - F.pmod(F.xxhash64(*[fact[c] for c in fact.columns]), F.lit(NULL_KEY_SPREAD))
+        cond = (F.coalesce(fact[fact_key], stand_in) == right[dim_key]) & fact[fact_key].isNotNull()
+    joined = fact.join(right, cond, "left")
     return joined.select(*[fact[c] for c in fact.columns], *[right[c] for c in columns])
 
 
@@ -69,7 +97,7 @@ def with_geography(
     nation_key: str,
     nation: DataFrame,
     region: DataFrame,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """``df`` plus ``n_name, n_regionkey, r_name`` of the nation in column ``nation_key``.
 

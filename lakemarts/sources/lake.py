@@ -13,6 +13,7 @@ target, which is what a later reader will see.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,13 +104,20 @@ def land_tables(
 ) -> DataFrame:
     """Copy each table unchanged from ``source_root`` to the raw layer at ``raw_root``.
 
-    Returns one row per table, ``table_name`` and ``row_count``, counted on what was
-    written; the count runs as one Spark job over all landed folders.
+    The copies are independent and run as concurrent Spark jobs; any failure is raised
+    after all have finished. Returns one row per table, ``table_name`` and ``row_count``,
+    counted on what was written; the count runs as one Spark job over all landed folders.
     """
-    counts = []
-    for t in tables:
-        landed = copy_table(spark, table_path(source_root, t), table_path(raw_root, t))
-        counts.append(landed.groupBy().count().select(F.lit(t).alias("table_name"), F.col("count").alias("row_count")))
+
+    def land(t: str) -> DataFrame:
+        return copy_table(spark, table_path(source_root, t), table_path(raw_root, t))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        landed = list(pool.map(land, tables))
+    counts = [
+        df.groupBy().count().select(F.lit(t).alias("table_name"), F.col("count").alias("row_count"))
+        for t, df in zip(tables, landed)
+    ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

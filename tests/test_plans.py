@@ -91,3 +91,22 @@ def test_aggregations_combine_before_the_shuffle(spark, sf001):
 def test_row_views_have_no_python(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_null_keys_spread_in_a_shuffled_join(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Made-up rows: nine in ten fact keys are NULL, and the dimension holds the
+        # negative keys a stand-in could take.
+        facts = spark.range(2_000).select(
+            F.when(F.col("id") % 10 == 0, F.col("id") % 50).alias("k"), F.col("id").alias("v")
+        )
+        dim = spark.range(-2_000, 50).select(F.col("id").alias("d"), (F.col("id") * 2).alias("w"))
+        out = left_lookup(facts, dim, "k", "d", ["w"], broadcast_max_rows=10)
+        plan = plan_text(out)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        got = sorted((r.v, r.k, r.w) for r in out.collect())
+        want = sorted((i, (i % 50) if i % 10 == 0 else None, 2 * (i % 50) if i % 10 == 0 else None) for i in range(2_000))
+        assert got == want
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -79,3 +79,30 @@ def test_marts_return_rows_in_output_order(spark, odd):
     rows = mart_jobs.publish_orders_mart(spark, odd).collect()
     keys = [(r.n_name, r.o_orderpriority, r.o_month) for r in rows]
     assert keys == sorted(keys, key=lambda t: tuple((x is not None, x or "") for x in t))
+
+
+SHUFFLED = [
+    (lookups.orders_with_customers, lookups.ORDERS_WITH_CUSTOMERS_SQL),
+    (lookups.customers_with_geography, lookups.CUSTOMERS_WITH_GEOGRAPHY_SQL),
+    (lookups.orders_with_nation, lookups.ORDERS_WITH_NATION_SQL),
+    (lookups.resolved_supply_offers, lookups.RESOLVED_SUPPLY_OFFERS_SQL),
+    (mart_jobs.orders_report, mart_jobs.ORDERS_REPORT_SQL),
+    (mart_jobs.refresh_all_marts, mart_jobs.MART_ROW_COUNTS_SQL),
+    (mart_jobs.publish_parts_mart, mart_jobs.PARTS_MART_SQL),
+    (mart_jobs.publish_customers_mart, mart_jobs.CUSTOMERS_MART_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SHUFFLED, ids=[j.__name__ for j, _ in SHUFFLED])
+def test_job_matches_sql_without_broadcasts(spark, ducks, job, sql):
+    """The same results when every dimension is joined by shuffling both sides."""
+    folder, con = ducks["odd"]
+    spark.conf.set("lakemarts.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert assert_matches_sql(job(spark, folder), con, sql) > 0
+    finally:
+        spark.conf.unset("lakemarts.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
