@@ -81,11 +81,20 @@ def load_raw(spark: SparkSession, raw_root: str, tables: Iterable[str]) -> dict[
     return dict(zip(tables, frames))
 
 
-def input_checks(spark: SparkSession, raw_root: str, names: Sequence[str] = MART_NAMES) -> DataFrame:
-    """One row per raw column the marts read: its type as stored and whether it is usable."""
+def input_checks(
+    spark: SparkSession, raw_root: str, names: Sequence[str] = MART_NAMES, fail: bool = True
+) -> DataFrame:
+    """One row per raw column the marts read: its type as stored and whether it is usable.
+
+    With ``fail`` (the default), raises :class:`InputColumnsError` naming every missing or
+    unusable column instead of returning rows with ``ok`` false.
+    """
     required = required_raw_columns(REPORTS[n] for n in names)
     raw = load_raw(spark, raw_root, required)
-    return column_check_table(spark, {t: df.schema for t, df in raw.items()}, required)
+    schemas = {t: df.schema for t, df in raw.items()}
+    if fail:
+        check_columns(schemas, required)
+    return column_check_table(spark, schemas, required)
 
 
 def require_inputs(raw: dict[str, DataFrame], names: Sequence[str] = MART_NAMES) -> None:

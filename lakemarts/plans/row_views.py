@@ -144,3 +144,27 @@ CUSTOMERS_BY_NATION_SEGMENT_SQL = """
 SELECT * FROM raw_customer
 ORDER BY c_nationkey NULLS FIRST, c_mktsegment NULLS FIRST, c_custkey NULLS FIRST
 """
+
+
+def latest_order_versions(spark: SparkSession, lake: str) -> DataFrame:
+    """One row per ``o_orderkey``: the version of the order loaded last.
+
+    Corrected orders arrive again with a later ``o_loaded_at``; exact repeats share it. A
+    maximum by load time per key combines on each task before the shuffle, so this needs
+    no window over whole orders, and a key with many versions costs one row per task.
+    """
+    orders = read_table(spark, lake, "raw_orders")
+    latest = orders.groupBy("o_orderkey").agg(
+        F.max_by(F.struct(*[F.col(c) for c in orders.columns]), F.col("o_loaded_at")).alias("_latest")
+    )
+    return latest.select("_latest.*")
+
+
+LATEST_ORDER_VERSIONS_SQL = """
+SELECT * EXCLUDE (version_rank)
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY o_orderkey ORDER BY o_loaded_at DESC) AS version_rank
+  FROM raw_orders
+)
+WHERE version_rank = 1
+"""

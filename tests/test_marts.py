@@ -124,7 +124,9 @@ def test_missing_and_unusable_columns_fail_before_any_mart(spark, broken_raw):
     assert "raw_lineitem.l_discount" in str(err.value)
     if spark.catalog.databaseExists("test_broken"):
         assert spark.catalog.listTables("test_broken") == []
-    checks = {(r.table_name, r.column_name): r for r in input_checks(spark, broken_raw).collect()}
+    with pytest.raises(InputColumnsError):
+        input_checks(spark, broken_raw)
+    checks = {(r.table_name, r.column_name): r for r in input_checks(spark, broken_raw, fail=False).collect()}
     assert checks[("raw_part", "p_container")].data_type is None
     assert not checks[("raw_lineitem", "l_discount")].ok
 

@@ -32,6 +32,7 @@ JOBS = [
     (row_views.line_equality_tests, row_views.LINE_EQUALITY_TESTS_SQL),
     (row_views.order_months, row_views.ORDER_MONTHS_SQL),
     (row_views.line_delivery_days, row_views.LINE_DELIVERY_DAYS_SQL),
+    (row_views.latest_order_versions, row_views.LATEST_ORDER_VERSIONS_SQL),
     (lookups.orders_with_customers, lookups.ORDERS_WITH_CUSTOMERS_SQL),
     (lookups.customers_with_geography, lookups.CUSTOMERS_WITH_GEOGRAPHY_SQL),
     (lookups.suppliers_with_geography, lookups.SUPPLIERS_WITH_GEOGRAPHY_SQL),
