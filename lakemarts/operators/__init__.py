@@ -7,7 +7,9 @@ from lakemarts.operators.aggregates import (
     join_on_keys,
 )
 from lakemarts.operators.joins import (
+    BROADCAST_ALWAYS,
     BROADCAST_MAX_ROWS_CONF,
+    BROADCAST_NEVER,
     DEFAULT_BROADCAST_MAX_ROWS,
     NULL_KEY_SPREAD,
     checked_broadcast,
@@ -18,12 +20,16 @@ from lakemarts.operators.joins import (
     order_nation,
     orders_with_customer,
     part_supply,
+    part_supply_plan,
     supplier_geography,
+    supplier_nations,
     with_geography,
 )
 
 __all__ = [
+    "BROADCAST_ALWAYS",
     "BROADCAST_MAX_ROWS_CONF",
+    "BROADCAST_NEVER",
     "DEFAULT_BROADCAST_MAX_ROWS",
     "NULL_KEY_SPREAD",
     "checked_broadcast",
@@ -38,6 +44,8 @@ __all__ = [
     "order_nation",
     "orders_with_customer",
     "part_supply",
+    "part_supply_plan",
     "supplier_geography",
+    "supplier_nations",
     "with_geography",
 ]

@@ -34,6 +34,10 @@ BROADCAST_MAX_ROWS_CONF = "lakemarts.broadcast.maxRows"
 # Number of stand-in keys NULL fact keys are spread over in a shuffled join.
 NULL_KEY_SPREAD = 1024
 
+# ``broadcast_max_rows`` values for a decision already taken by the caller.
+BROADCAST_ALWAYS = -1
+BROADCAST_NEVER = 0
+
 
 def broadcast_bound(dim: DataFrame) -> int:
     """The session's broadcast bound in rows (``lakemarts.broadcast.maxRows``)."""
@@ -70,10 +74,18 @@ def left_lookup(
     Left outer: every fact row is kept, unmatched or NULL keys give NULL ``columns``, and
     repeated dimension keys multiply the fact row. The output is the fact columns followed
     by ``columns``.
+
+    ``broadcast_max_rows`` bounds the dimension rows for a broadcast (the session's bound
+    when None); ``BROADCAST_ALWAYS`` and ``BROADCAST_NEVER`` pass a decision the caller
+    has already checked.
     """
     wanted = [dim_key] + [c for c in columns if c != dim_key]
     right = dim.select(*wanted)
-    if fits_broadcast(right, broadcast_max_rows):
+    if broadcast_max_rows is not None and broadcast_max_rows == BROADCAST_ALWAYS:
+        small = True
+    else:
+        small = fits_broadcast(right, broadcast_max_rows)
+    if small:
         right = F.broadcast(right)
         cond = fact[fact_key] == right[dim_key]
     else:
@@ -144,6 +156,41 @@ def order_nation(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> D
     return left_lookup(orders, customers, "o_custkey", "c_custkey", ["c_nationkey", "n_name"])
 
 
+def supplier_nations(supplier: DataFrame, nation: DataFrame) -> DataFrame:
+    """``s_suppkey, s_nationkey, n_name`` of every supplier row."""
+    return left_lookup(supplier.select("s_suppkey", "s_nationkey"), nation, "s_nationkey", "n_nationkey", ["n_name"])
+
+
+def part_supply_plan(
+    partsupp: DataFrame,
+    part: DataFrame,
+    supplier: DataFrame,
+    nation: DataFrame,
+    part_columns: Sequence[str] = ("p_type", "p_container", "p_size", "p_retailprice"),
+) -> tuple[DataFrame, bool]:
+    """:func:`part_supply`, and whether both lookups could be broadcast.
+
+    When they could not, the offers are joined by shuffling, and a caller that reads the
+    result more than once should materialise it rather than shuffle the offers again.
+    """
+    suppliers = supplier_nations(supplier, nation)
+    parts = part.select("p_partkey", *[c for c in part_columns if c != "p_partkey"])
+    part_small = fits_broadcast(parts)
+    supplier_small = fits_broadcast(suppliers)
+    with_part = left_lookup(
+        partsupp, parts, "ps_partkey", "p_partkey", list(part_columns), BROADCAST_ALWAYS if part_small else BROADCAST_NEVER
+    )
+    offers = left_lookup(
+        with_part,
+        suppliers,
+        "ps_suppkey",
+        "s_suppkey",
+        ["s_nationkey", "n_name"],
+        BROADCAST_ALWAYS if supplier_small else BROADCAST_NEVER,
+    )
+    return offers, part_small and supplier_small
+
+
 def part_supply(
     partsupp: DataFrame,
     part: DataFrame,
@@ -157,8 +204,4 @@ def part_supply(
     Offers whose part or supplier is missing are kept with NULLs; parts without offers
     do not appear.
     """
-    suppliers = left_lookup(
-        supplier.select("s_suppkey", "s_nationkey"), nation, "s_nationkey", "n_nationkey", ["n_name"]
-    )
-    with_part = left_lookup(partsupp, part, "ps_partkey", "p_partkey", list(part_columns))
-    return left_lookup(with_part, suppliers, "ps_suppkey", "s_suppkey", ["s_nationkey", "n_name"])
+    return part_supply_plan(partsupp, part, supplier, nation, part_columns)[0]

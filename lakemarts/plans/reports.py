@@ -25,8 +25,9 @@ from lakemarts.functions import (
     mean_day_diff,
     month_key,
 )
-from lakemarts.operators import grouped_profile, order_nation, part_supply, with_geography
+from lakemarts.operators import grouped_profile, order_nation, part_supply_plan, with_geography
 from lakemarts.sources.inputs import CATEGORY, DATE, KEY, MEASURE
+from lakemarts.sources.lake import checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -276,14 +277,24 @@ def parts_summary(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nat
     Rows are supply offers, so a part offered by two suppliers of one nation counts once
     in ``parts_count`` but twice in ``size`` and in the price statistics. Offers whose
     part is missing form groups with ``parts_count`` 0; parts nobody offers are absent.
+
+    The distinct part count and the other measures are two aggregations over the joined
+    offers. When parts or suppliers are too large to broadcast, the joined offers are
+    checkpointed once to the session's checkpoint folder, so the offers are shuffled for
+    the joins only once and both aggregations read the result.
     """
-    offers = part_supply(
+    offers, broadcast = part_supply_plan(
         partsupp.select("ps_partkey", "ps_suppkey", "ps_supplycost"),
         part,
         supplier,
         nation,
         part_columns=("p_partkey", "p_type", "p_container", "p_size", "p_retailprice"),
     )
+    if not broadcast:
+        checkpoint_dir(offers.sparkSession)
+        offers = offers.select(
+            "n_name", "p_type", "p_container", "p_partkey", "p_size", "p_retailprice", "ps_supplycost"
+        ).checkpoint(eager=True)
     return grouped_profile(
         offers,
         ["n_name", "p_type", "p_container"],

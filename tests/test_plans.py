@@ -110,3 +110,19 @@ def test_null_keys_spread_in_a_shuffled_join(spark):
         assert got == want
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_parts_joins_run_once_when_shuffled(spark, sf001):
+    raw = load_raw(spark, sf001, mart_inputs("parts"))
+    spark.conf.set("lakemarts.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(build_mart(raw, "parts"))
+    finally:
+        spark.conf.unset("lakemarts.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Both aggregations read the checkpointed offers, so the only join left is the one
+    # that puts the two per-group results side by side.
+    assert plan.count("Scan parquet") == 0
+    assert len(re.findall(r"^\(\d+\) Scan ExistingRDD", plan, flags=re.M)) == 2
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, flags=re.M)) == 1
