@@ -6,6 +6,7 @@ from lakemarts.operators.aggregates import (
     grouped_profile,
     join_on_keys,
 )
+from lakemarts.operators.medians import grouped_with_medians, hot_keys
 from lakemarts.operators.joins import (
     BROADCAST_ALWAYS,
     BROADCAST_MAX_ROWS_CONF,
@@ -39,6 +40,8 @@ __all__ = [
     "geography",
     "group_stats",
     "grouped_profile",
+    "grouped_with_medians",
+    "hot_keys",
     "join_on_keys",
     "left_lookup",
     "order_nation",

@@ -5,6 +5,9 @@ partial results are shuffled. Counts, sums, minima and maxima combine to a few b
 key, and medians to one bounded sketch per key, so a key holding a large share of the
 rows costs its reducer one small record per map task rather than its rows.
 
+Medians go through :func:`lakemarts.operators.medians.grouped_with_medians`, which
+takes keys holding a large share of the rows out of the one-sketch-per-task path.
+
 An exact distinct count is the exception: Spark computes it by grouping on the key *and*
 the counted column, and every other aggregate of the same ``agg`` is then buffered once
 per distinct value. With a median among them that means one sketch object per customer
@@ -20,6 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemarts.operators.medians import grouped_with_medians
+
 
 def group_stats(df: DataFrame, keys: Sequence[str], measures: Sequence[Column]) -> DataFrame:
     """One row per distinct ``keys`` with ``measures``; NULL keys form their own group."""
@@ -53,15 +58,19 @@ def grouped_profile(
     distinct_column: str,
     distinct_name: str,
     measures: Sequence[Column],
+    medians: Sequence[tuple[str, str]] = (),
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Per ``keys``: the distinct count of ``distinct_column`` and ``measures``.
+    """Per ``keys``: the distinct count of ``distinct_column``, ``measures`` and ``medians``.
 
     Two aggregations over the same input, joined on the keys. The measures aggregate
-    partially per task; the distinct count shuffles each (keys, value) pair once after
-    a map-side de-duplication, which spreads even a single hot key over all reducers.
-    The output is ``keys``, ``distinct_name``, then the measures in order.
+    partially per task, and the medians ``(name, column)`` go through
+    :func:`lakemarts.operators.medians.grouped_with_medians`, which keeps hot keys
+    cheap; the distinct count shuffles each (keys, value) pair once after a map-side
+    de-duplication, which spreads even a single hot key over all reducers. The output is
+    ``keys``, ``distinct_name``, then ``order`` if given, else the measures and medians.
     """
-    stats = group_stats(df, keys, measures)
+    stats = grouped_with_medians(df, keys, measures, medians, order)
     distinct = distinct_count(df, keys, distinct_column, distinct_name)
     joined = join_on_keys(stats, distinct, keys)
     measure_names = [c for c in stats.columns if c not in keys]

@@ -20,10 +20,15 @@ from lakemarts.functions import (
     category_count,
     exact_mean,
     exact_sum,
-    lower_median,
     mean_day_diff,
 )
-from lakemarts.operators import distinct_count, group_stats, grouped_profile, join_on_keys
+from lakemarts.operators import (
+    distinct_count,
+    group_stats,
+    grouped_profile,
+    grouped_with_medians,
+    join_on_keys,
+)
 from lakemarts.sources.lake import read_table
 
 
@@ -201,11 +206,11 @@ GROUP BY l_shipmode
 def median_line_value_per_order(spark: SparkSession, lake: str) -> DataFrame:
     """Per ``l_orderkey``: median line value, never interpolated.
 
-    Exact lower median below 10,000 lines; for the one order holding a tenth of all lines
-    the rank may be off by at most lines / 20,000.
+    Exact lower median below 10,000 lines; above that the rank may be off by at most
+    lines / 10,000. The order holding a tenth of all lines is handled as a hot key.
     """
     lines = read_table(spark, lake, "raw_lineitem")
-    return group_stats(lines, ["l_orderkey"], [lower_median("l_extendedprice").alias("median_extendedprice")])
+    return grouped_with_medians(lines, ["l_orderkey"], [], [("median_extendedprice", "l_extendedprice")])
 
 
 MEDIAN_LINE_VALUE_PER_ORDER_SQL = """
@@ -276,10 +281,11 @@ def supply_cost_profile_per_supplier(spark: SparkSession, lake: str) -> DataFram
         "parts_count",
         [
             exact_mean("ps_supplycost").alias("avg_supplycost"),
-            lower_median("ps_supplycost").alias("mean_supplycost"),
             F.min("ps_supplycost").alias("min_supplycost"),
             F.max("ps_supplycost").alias("max_supplycost"),
         ],
+        medians=[("mean_supplycost", "ps_supplycost")],
+        order=["avg_supplycost", "mean_supplycost", "min_supplycost", "max_supplycost"],
     )
 
 

@@ -21,11 +21,16 @@ from lakemarts.functions import (
     category_count,
     exact_mean,
     exact_sum,
-    lower_median,
     mean_day_diff,
     month_key,
 )
-from lakemarts.operators import grouped_profile, order_nation, part_supply_plan, with_geography
+from lakemarts.operators import (
+    grouped_profile,
+    grouped_with_medians,
+    order_nation,
+    part_supply_plan,
+    with_geography,
+)
 from lakemarts.sources.inputs import CATEGORY, DATE, KEY, MEASURE
 from lakemarts.sources.lake import checkpoint_dir
 
@@ -56,14 +61,21 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns])
 
 
-def balance_profile(prefix_col: str) -> list:
-    """Mean, median, minimum and maximum of a balance column, in mart naming."""
-    return [
-        exact_mean(prefix_col).alias("avg_acctbal"),
-        lower_median(prefix_col).alias("mean_acctbal"),
-        F.min(prefix_col).alias("min_acctbal"),
-        F.max(prefix_col).alias("max_acctbal"),
-    ]
+BALANCE_PROFILE = ("avg_acctbal", "mean_acctbal", "min_acctbal", "max_acctbal")
+
+
+def balance_profile(c: str) -> dict:
+    """Mean, median, minimum and maximum of a balance column, in mart naming, as
+    :func:`grouped_profile` arguments."""
+    return {
+        "measures": [
+            exact_mean(c).alias("avg_acctbal"),
+            F.min(c).alias("min_acctbal"),
+            F.max(c).alias("max_acctbal"),
+        ],
+        "medians": [("mean_acctbal", c)],
+        "order": BALANCE_PROFILE,
+    }
 
 
 # ---------------------------------------------------------------------------------------
@@ -77,18 +89,35 @@ def lineitems_summary(lineitem: DataFrame) -> DataFrame:
     the mean of receipt minus ship date over lines that have both. The flag counts match
     ``A``, ``R`` and ``N`` exactly; anything else, NULL included, counts in none.
     """
-    return lineitem.groupBy("l_orderkey").agg(
-        F.count("l_orderkey").alias("count"),
-        exact_sum("l_extendedprice").alias("sum_extendprice"),
-        lower_median("l_discount").alias("mean_discount"),
-        exact_mean("l_tax").alias("mean_tax"),
-        mean_day_diff("l_receiptdate", "l_shipdate").alias("delivery_days"),
-        category_count("l_returnflag", "A").alias("a_return_flags"),
-        category_count("l_returnflag", "R").alias("r_return_flags"),
-        category_count("l_returnflag", "N").alias("n_return_flags"),
+    return grouped_with_medians(
+        lineitem,
+        ["l_orderkey"],
+        [
+            F.count("l_orderkey").alias("count"),
+            exact_sum("l_extendedprice").alias("sum_extendprice"),
+            exact_mean("l_tax").alias("mean_tax"),
+            mean_day_diff("l_receiptdate", "l_shipdate").alias("delivery_days"),
+            category_count("l_returnflag", "A").alias("a_return_flags"),
+            category_count("l_returnflag", "R").alias("r_return_flags"),
+            category_count("l_returnflag", "N").alias("n_return_flags"),
+        ],
+        [("mean_discount", "l_discount")],
+        order=[c for c, _ in LINEITEMS_COLUMNS[1:]],
     )
 
 
+LINEITEMS_COLUMNS = (
+    ("l_orderkey", "bigint"),
+    ("count", "bigint"),
+    ("sum_extendprice", "double"),
+    ("mean_discount", "double"),
+    ("mean_tax", "double"),
+    ("delivery_days", "double"),
+    ("a_return_flags", "bigint"),
+    ("r_return_flags", "bigint"),
+    ("n_return_flags", "bigint"),
+)
+
 LINEITEMS = ReportSpec(
     name="lineitems",
     inputs=("lineitem",),
@@ -104,17 +133,7 @@ LINEITEMS = ReportSpec(
             ("l_receiptdate", DATE),
         )
     },
-    columns=(
-        ("l_orderkey", "bigint"),
-        ("count", "bigint"),
-        ("sum_extendprice", "double"),
-        ("mean_discount", "double"),
-        ("mean_tax", "double"),
-        ("delivery_days", "double"),
-        ("a_return_flags", "bigint"),
-        ("r_return_flags", "bigint"),
-        ("n_return_flags", "bigint"),
-    ),
+    columns=LINEITEMS_COLUMNS,
     order_by=("l_orderkey",),
 )
 
@@ -196,7 +215,7 @@ def customers_summary(customer: DataFrame, nation: DataFrame, region: DataFrame)
         ["r_name", "n_name", "c_mktsegment"],
         "c_custkey",
         "unique_customers_count",
-        balance_profile("c_acctbal"),
+        **balance_profile("c_acctbal"),
     )
 
 
@@ -241,7 +260,7 @@ def suppliers_summary(supplier: DataFrame, nation: DataFrame, region: DataFrame)
         ["r_name", "n_name"],
         "s_suppkey",
         "unique_supplers_count",
-        balance_profile("s_acctbal"),
+        **balance_profile("s_acctbal"),
     )
 
 
@@ -303,17 +322,33 @@ def parts_summary(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nat
         [
             exact_mean("p_retailprice").alias("avg_retailprice"),
             F.sum("p_size").alias("size"),
-            lower_median("p_retailprice").alias("mean_retailprice"),
             F.min("p_retailprice").alias("min_retailprice"),
             F.max("p_retailprice").alias("max_retailprice"),
             exact_mean("ps_supplycost").alias("avg_supplycost"),
-            lower_median("ps_supplycost").alias("mean_supplycost"),
             F.min("ps_supplycost").alias("min_supplycost"),
             F.max("ps_supplycost").alias("max_supplycost"),
         ],
+        medians=[("mean_retailprice", "p_retailprice"), ("mean_supplycost", "ps_supplycost")],
+        order=[c for c, _ in PARTS_COLUMNS[4:]],
     )
 
 
+PARTS_COLUMNS = (
+    ("n_name", "string"),
+    ("p_type", "string"),
+    ("p_container", "string"),
+    ("parts_count", "bigint"),
+    ("avg_retailprice", "double"),
+    ("size", "bigint"),
+    ("mean_retailprice", "double"),
+    ("min_retailprice", "double"),
+    ("max_retailprice", "double"),
+    ("avg_supplycost", "double"),
+    ("mean_supplycost", "double"),
+    ("min_supplycost", "double"),
+    ("max_supplycost", "double"),
+)
+
 PARTS = ReportSpec(
     name="parts",
     inputs=("partsupp", "part", "supplier", "nation"),
@@ -330,21 +365,7 @@ PARTS = ReportSpec(
         ),
         "partsupp": (("ps_partkey", KEY), ("ps_suppkey", KEY), ("ps_supplycost", MEASURE)),
     },
-    columns=(
-        ("n_name", "string"),
-        ("p_type", "string"),
-        ("p_container", "string"),
-        ("parts_count", "bigint"),
-        ("avg_retailprice", "double"),
-        ("size", "bigint"),
-        ("mean_retailprice", "double"),
-        ("min_retailprice", "double"),
-        ("max_retailprice", "double"),
-        ("avg_supplycost", "double"),
-        ("mean_supplycost", "double"),
-        ("min_supplycost", "double"),
-        ("max_supplycost", "double"),
-    ),
+    columns=PARTS_COLUMNS,
     order_by=("n_name", "p_type", "p_container"),
 )
 
