@@ -60,6 +60,7 @@ def grouped_profile(
     measures: Sequence[Column],
     medians: Sequence[tuple[str, str]] = (),
     order: Sequence[str] | None = None,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Per ``keys``: the distinct count of ``distinct_column``, ``measures`` and ``medians``.
 
@@ -69,8 +70,9 @@ def grouped_profile(
     cheap; the distinct count shuffles each (keys, value) pair once after a map-side
     de-duplication, which spreads even a single hot key over all reducers. The output is
     ``keys``, ``distinct_name``, then ``order`` if given, else the measures and medians.
+    ``hot_rows`` is passed to :func:`grouped_with_medians` (0 turns hot keys off).
     """
-    stats = grouped_with_medians(df, keys, measures, medians, order)
+    stats = grouped_with_medians(df, keys, measures, medians, order, hot_rows)
     distinct = distinct_count(df, keys, distinct_column, distinct_name)
     joined = join_on_keys(stats, distinct, keys)
     measure_names = [c for c in stats.columns if c not in keys]

@@ -63,6 +63,12 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
 
 BALANCE_PROFILE = ("avg_acctbal", "mean_acctbal", "min_acctbal", "max_acctbal")
 
+# The customer, supplier and parts reports have few groups, each large on large data, so
+# their median sketches are merged by as many reducers as there are groups, one sketch per
+# map task each. Looking for hot keys would sample the joined input, recomputing the
+# joins, for no gain; these reports leave the hot-key path off.
+FEW_GROUPS = {"hot_rows": 0}
+
 
 def balance_profile(c: str) -> dict:
     """Mean, median, minimum and maximum of a balance column, in mart naming, as
@@ -75,6 +81,7 @@ def balance_profile(c: str) -> dict:
         ],
         "medians": [("mean_acctbal", c)],
         "order": BALANCE_PROFILE,
+        **FEW_GROUPS,
     }
 
 
@@ -330,6 +337,7 @@ def parts_summary(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nat
         ],
         medians=[("mean_retailprice", "p_retailprice"), ("mean_supplycost", "ps_supplycost")],
         order=[c for c, _ in PARTS_COLUMNS[4:]],
+        **FEW_GROUPS,
     )
 
 
