@@ -22,7 +22,7 @@ marts) ends in the same state as one clean run.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -178,12 +178,15 @@ def refresh_marts(
     spark: SparkSession,
     raw_root: str,
     database: str | None = None,
-    max_files: int = 4,
+    max_files: int | Mapping[str, int] = 4,
     names: Sequence[str] = MART_NAMES,
     parallelism: int | None = None,
 ) -> DataFrame:
     """Rebuild and publish the marts ``names``; return each published table's row count.
 
+    ``max_files`` bounds the files of every mart, or of each mart named in a mapping (4 for
+    the others); the ``lineitems`` mart grows with the orders and wants more on large data.
+
     Each raw table is loaded once and the columns of all marts are checked before any
     mart is built. The marts are then published independently, as concurrent Spark jobs
     (``parallelism`` at a time, all at once by default), so one mart's small stages fill
@@ -198,7 +201,8 @@ def refresh_marts(
 
     def run(name: str) -> BaseException | None:
         try:
-            publish_mart(spark, raw_root, name, database=database, max_files=max_files, raw=raw)
+            files = max_files.get(name, 4) if isinstance(max_files, Mapping) else max_files
+            publish_mart(spark, raw_root, name, database=database, max_files=files, raw=raw)
         except Exception as e:  # a failed mart must not stop the others
             return e
         return None

@@ -50,11 +50,6 @@ class ReportSpec:
     def column_names(self) -> list[str]:
         return [c for c, _ in self.columns]
 
-    @property
-    def ddl(self) -> str:
-        """Output schema as a Spark DDL string, identifiers quoted."""
-        return ", ".join(f"`{c}` {t}" for c, t in self.columns)
-
 
 def conform(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """``df`` reduced to ``columns`` in that order, each cast to its declared type."""

@@ -156,3 +156,10 @@ def test_refresh_twice_gives_the_same_tables(spark, odd):
     assert first == second
     for n in MART_NAMES:
         assert canonical(spark.table(f"test_twice.{n}").collect()) == snapshot[n]
+
+
+def test_refresh_takes_file_counts_per_mart(spark, sf001):
+    refresh_marts(spark, sf001, database="test_files", max_files={"lineitems": 2, "suppliers": 1})
+    for name, most in (("lineitems", 2), ("suppliers", 1), ("orders", 4)):
+        files = spark.table(f"test_files.{name}").inputFiles()
+        assert 1 <= len(files) <= most
