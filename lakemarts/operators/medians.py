@@ -8,12 +8,15 @@ tens of gigabytes alone.
 :func:`grouped_with_medians` therefore treats *hot* keys - keys found in a seeded sample
 to hold at least ``hot_rows`` rows - separately:
 
-1. their non-NULL values are summarised by mergeable KLL sketches, one per key and group
-   of map tasks, merged in a second aggregation, giving a candidate median per hot key;
-2. each candidate's exact rank is counted (values below it and not above it, a plain
+1. their non-NULL values are summarised by small mergeable KLL sketches, one per key and
+   group of map tasks, merged in a second aggregation; two of its quantiles bracket the
+   median;
+2. a second pass counts the values below the bracket exactly and sketches only the values
+   inside it with a fine sketch, giving a candidate median per hot key;
+3. each candidate's exact rank is counted (values below it and not above it, a plain
    partial count per task) and accepted only if it is within ``n / 10,000`` of
    ``ceil(n / 2)``, and exactly the lower median when ``n < 10,000``;
-3. keys whose candidate misses fall back to ``percentile_approx`` over their rows.
+4. keys without an accepted candidate fall back to ``percentile_approx`` over their rows.
 
 Other keys keep ``percentile_approx`` in the main aggregation, with the hot keys' values
 masked out of it. Which keys the sample calls hot affects only speed, never the result.
@@ -38,8 +41,14 @@ HOT_ROWS_CONF = "lakemarts.median.hotRows"
 DEFAULT_HOT_ROWS = 1_000_000
 # Sample size, in expected rows per hot key, used to find hot keys.
 SAMPLED_ROWS_PER_HOT_KEY = 1_000
-# KLL sketch size: the largest the sketch library allows, about 1/20,000 rank error.
-KLL_K = 65_535
+# KLL sketch sizes: a coarse one (rank error about 1/500) brackets the median within
+# +/- BRACKET of the ranks, then the largest the sketch library allows (about 1/20,000)
+# sketches only the values inside the bracket.
+COARSE_K = 2_048
+BRACKET = 0.01
+FINE_K = 65_535
+# Ranks of the fine sketch read per key.
+GRID = 2_048
 # Map tasks are grouped into this many groups before sketches are merged per key.
 SKETCH_GROUPS = 256
 # Allowed rank error of a median: n / RANK_ERROR_DIVISOR.
@@ -71,23 +80,56 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame | N
     return found.checkpoint(eager=True)
 
 
+def _two_level(df: DataFrame, keys: Sequence[str], partials: Sequence[Column], merges) -> DataFrame:
+    """Aggregate per key and group of map tasks, then per key: a hot key's partial results
+    reach ``SKETCH_GROUPS`` reducers first instead of one. ``merges`` maps each partial
+    result's name to the aggregate that combines it."""
+    group = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("_g")
+    first = df.groupBy(*keys, group).agg(*partials)
+    return first.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in merges.items()])
+
+
 def _hot_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Verified medians of ``value`` for the keys of ``rows`` (all hot): ``keys..., name``.
 
-    Keys without any non-NULL value are absent from the result.
+    Three passes over the hot rows: a coarse sketch brackets the median between its
+    quantiles ``0.5 -/+ BRACKET``; one pass counts the values below the bracket and sketches
+    only those inside it finely; the last counts the candidate's exact rank. Keys without
+    any non-NULL value are absent from the result.
     """
     x = F.col(value).cast("double")
     values = rows.where(F.col(value).isNotNull())
-    group = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS))
-    partial = values.groupBy(*keys, group.alias("_g")).agg(F.kll_sketch_agg_double(x, KLL_K).alias("_s"))
-    merged = partial.groupBy(*keys).agg(F.kll_merge_agg_double("_s").alias("_s"))
-    candidates = F.broadcast(
-        merged.select(
-            *_renamed_keys(keys, "_ck"),
-            F.kll_sketch_get_quantile_double("_s", F.lit(0.5)).alias("_v"),
+    coarse = _two_level(
+        values, keys, [F.kll_sketch_agg_double(x, COARSE_K).alias("_s")], {"_s": F.kll_merge_agg_double}
+    )
+    bracket = F.broadcast(
+        coarse.select(
+            *_renamed_keys(keys, "_bk"),
+            F.kll_sketch_get_quantile_double("_s", F.lit(0.5 - BRACKET)).alias("_lo"),
+            F.kll_sketch_get_quantile_double("_s", F.lit(0.5 + BRACKET)).alias("_hi"),
         )
     )
+    inside = (x >= F.col("_lo")) & (x <= F.col("_hi"))
+    fine = _two_level(
+        values.join(bracket, _key_match(values, bracket, keys, "_bk"), "inner"),
+        keys,
+        [
+            F.count(x).alias("_n"),
+            F.count_if(x < F.col("_lo")).alias("_below"),
+            F.count_if(inside).alias("_inside"),
+            F.kll_sketch_agg_double(F.when(inside, x), FINE_K).alias("_s"),
+        ],
+        {"_n": F.sum, "_below": F.sum, "_inside": F.sum, "_s": F.kll_merge_agg_double},
+    )
     target = F.ceil(F.col("_n") / 2)
+    in_bracket = (F.col("_below") < target) & (target <= F.col("_below") + F.col("_inside"))
+    # Ranks must be constants, so each key takes the first point of a fixed grid of ranks at
+    # or above its own target within the bracket: at most inside / GRID + 1 ranks further.
+    grid = F.kll_sketch_get_quantile_double("_s", F.array(*[F.lit((i + 1) / GRID) for i in range(GRID)]))
+    point = F.least(F.lit(GRID), F.ceil((target - F.col("_below")) * GRID / F.col("_inside"))).cast("int")
+    candidates = F.broadcast(
+        fine.where(in_bracket).select(*_renamed_keys(keys, "_ck"), F.element_at(grid, point).alias("_v"))
+    )
     error = F.when((F.col("_lt") < target) & (target <= F.col("_le")), F.lit(0)).otherwise(
         F.least(F.abs(F.col("_lt") + 1 - target), F.abs(F.col("_le") - target))
     )
@@ -104,7 +146,9 @@ def _hot_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
         .checkpoint(eager=True)
     )
     good = checked.where("_ok").select(*keys, F.col("_v").cast(rows.schema[value].dataType).alias(name))
-    missed = checked.where(~F.col("_ok")).select(*_renamed_keys(keys, "_mk"))
+    found = good.select(*_renamed_keys(keys, "_gk"))
+    missed = values.select(*keys).distinct().join(F.broadcast(found), _key_match(values.select(*keys).distinct(), found, keys, "_gk"), "left_anti")
+    missed = missed.select(*_renamed_keys(keys, "_mk")).checkpoint(eager=True)
     if missed.limit(1).count() == 0:
         return good
     redo = values.join(F.broadcast(missed), _key_match(values, missed, keys, "_mk"), "left_semi")

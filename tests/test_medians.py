@@ -69,7 +69,9 @@ def test_missed_candidates_fall_back_to_the_sketch(spark, monkeypatch):
     hot = [float(rng.randrange(0, 10**9)) for _ in range(50_000)]
     df = spark.createDataFrame([(1, v) for v in hot] + [(2, 7.0)], "k bigint, x double").repartition(8)
     # A tiny sketch and a zero tolerance make the candidate miss.
-    monkeypatch.setattr(medians, "KLL_K", 8)
+    monkeypatch.setattr(medians, "COARSE_K", 8)
+    monkeypatch.setattr(medians, "FINE_K", 8)
+    monkeypatch.setattr(medians, "BRACKET", 0.0001)
     monkeypatch.setattr(medians, "RANK_ERROR_DIVISOR", 10**12)
     got = canonical(grouped_with_medians(df, ["k"], [], [("m", "x")], hot_rows=10_000).collect())
     plain = canonical(df.groupBy("k").agg(lower_median("x").alias("m")).collect())
