@@ -94,8 +94,9 @@ def _hot_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
 
     Three passes over the hot rows: a coarse sketch brackets the median between its
     quantiles ``0.5 -/+ BRACKET``; one pass counts the values below the bracket and sketches
-    only those inside it finely; the last counts the candidate's exact rank. Keys without
-    any non-NULL value are absent from the result.
+    only those inside it finely; the last counts the candidate's exact rank. The per-key
+    results of the last two are small and checkpointed, so nothing is computed twice. Keys
+    without any non-NULL value are absent from the result.
     """
     x = F.col(value).cast("double")
     values = rows.where(F.col(value).isNotNull())
@@ -120,7 +121,7 @@ def _hot_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
             F.kll_sketch_agg_double(F.when(inside, x), FINE_K).alias("_s"),
         ],
         {"_n": F.sum, "_below": F.sum, "_inside": F.sum, "_s": F.kll_merge_agg_double},
-    )
+    ).checkpoint(eager=True)
     target = F.ceil(F.col("_n") / 2)
     in_bracket = (F.col("_below") < target) & (target <= F.col("_below") + F.col("_inside"))
     # Ranks must be constants, so each key takes the first point of a fixed grid of ranks at
@@ -146,9 +147,12 @@ def _hot_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
         .checkpoint(eager=True)
     )
     good = checked.where("_ok").select(*keys, F.col("_v").cast(rows.schema[value].dataType).alias(name))
-    found = good.select(*_renamed_keys(keys, "_gk"))
-    missed = values.select(*keys).distinct().join(F.broadcast(found), _key_match(values.select(*keys).distinct(), found, keys, "_gk"), "left_anti")
-    missed = missed.select(*_renamed_keys(keys, "_mk")).checkpoint(eager=True)
+    missed = (
+        fine.where(~in_bracket)
+        .select(*keys)
+        .unionByName(checked.where(~F.col("_ok")).select(*keys))
+        .select(*_renamed_keys(keys, "_mk"))
+    )
     if missed.limit(1).count() == 0:
         return good
     redo = values.join(F.broadcast(missed), _key_match(values, missed, keys, "_mk"), "left_semi")
