@@ -21,6 +21,7 @@ stand-in never matches even if the dimension holds that value.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -175,8 +176,8 @@ def part_supply_plan(
     """
     suppliers = supplier_nations(supplier, nation)
     parts = part.select("p_partkey", *[c for c in part_columns if c != "p_partkey"])
-    part_small = fits_broadcast(parts)
-    supplier_small = fits_broadcast(suppliers)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        part_small, supplier_small = pool.map(fits_broadcast, [parts, suppliers])
     with_part = left_lookup(
         partsupp, parts, "ps_partkey", "p_partkey", list(part_columns), BROADCAST_ALWAYS if part_small else BROADCAST_NEVER
     )

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from lakemarts.plans.reports import REPORTS, ReportSpec, conform
 from lakemarts.sources.catalog import ensure_database, quote, register_parquet_table
 from lakemarts.sources.inputs import check_columns, column_check_table
-from lakemarts.sources.lake import RAW_TABLES, output_root, read_table, write_sorted
+from lakemarts.sources.lake import RAW_TABLES, output_root, read_tables, write_sorted
 
 MART_DATABASE_CONF = "lakemarts.mart.database"
 DEFAULT_DATABASE = "marts"
@@ -75,10 +75,7 @@ def required_raw_columns(specs: Iterable[ReportSpec]) -> dict[str, tuple[tuple[s
 
 def load_raw(spark: SparkSession, raw_root: str, tables: Iterable[str]) -> dict[str, DataFrame]:
     """The raw tables at ``raw_root`` as DataFrames, their footers read concurrently."""
-    tables = list(tables)
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        frames = list(pool.map(lambda t: read_table(spark, raw_root, t), tables))
-    return dict(zip(tables, frames))
+    return read_tables(spark, raw_root, list(tables))
 
 
 def input_checks(

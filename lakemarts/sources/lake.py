@@ -46,7 +46,11 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, root: str, tables: Sequence[str]) -> dict[str, DataFrame]:
-    return {t: read_table(spark, root, t) for t in tables}
+    """The tables as DataFrames; their footers are read concurrently (one small job each)."""
+    tables = list(tables)
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        frames = list(pool.map(lambda t: read_table(spark, root, t), tables))
+    return dict(zip(tables, frames))
 
 
 def output_root(spark: SparkSession) -> str:
