@@ -9,9 +9,10 @@ generated code, about three times cheaper than summing Spark decimals. Means div
 exact sum by the count of non-NULL values.
 
 Medians are Spark's Greenwald-Khanna sketch (``percentile_approx``), which is aggregated
-partially on each task, so a hot key ships one bounded sketch per task instead of its
-rows. The result is always one of the input values, never an interpolation: for 1, 2, 3, 4
-it is 2.
+partially on each task, so a key ships one bounded sketch per task instead of its rows
+(keys holding a large share of all rows are handled by
+:mod:`lakemarts.operators.medians`). The result is always one of the input values, never
+an interpolation: for 1, 2, 3, 4 it is 2.
 """
 
 from __future__ import annotations

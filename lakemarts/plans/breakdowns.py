@@ -7,7 +7,8 @@ count each time they occur.
 
 All aggregates combine partially on each task before the shuffle, so a key holding a
 large share of the rows (supplier 1, order 1) reaches its reducer as one small partial
-result per task. Each job has a SQL statement beside it that states the same result for
+result per task; its medians go through merged sketches instead
+(:mod:`lakemarts.operators.medians`). Each job has a SQL statement beside it that states the same result for
 any engine with the raw tables registered under their names.
 """
 
