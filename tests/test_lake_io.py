@@ -109,7 +109,9 @@ def test_copy_between_uris_leaves_the_source(spark, sf001, tmp_path):
 
 def test_land_tables_copies_every_raw_table(spark, odd, tmp_path):
     raw = str(tmp_path / "raw")
+    before = {t: os.path.getmtime(table_path(odd, t)) for t in RAW_TABLES}
     counts = {r.table_name: r.row_count for r in land_tables(spark, odd, raw).collect()}
+    assert {t: os.path.getmtime(table_path(odd, t)) for t in RAW_TABLES} == before
     assert set(counts) == set(RAW_TABLES)
     for t in RAW_TABLES:
         src = read_table(spark, odd, t)
