@@ -26,8 +26,17 @@ def rank_error(values, v):
 @pytest.fixture
 def low_hot_threshold(spark):
     spark.conf.set("lakemarts.median.hotRows", "1000")
+    spark.conf.set("lakemarts.median.hotMinTasks", "1")
     yield
     spark.conf.unset("lakemarts.median.hotRows")
+    spark.conf.unset("lakemarts.median.hotMinTasks")
+
+
+@pytest.fixture
+def any_task_count(spark):
+    spark.conf.set("lakemarts.median.hotMinTasks", "1")
+    yield
+    spark.conf.unset("lakemarts.median.hotMinTasks")
 
 
 def test_hot_order_found_by_the_sample(spark, sf001):
@@ -35,6 +44,8 @@ def test_hot_order_found_by_the_sample(spark, sf001):
     hot = hot_keys(lines, ["l_orderkey"], 1000)
     assert [r.l_orderkey for r in hot.collect()] == [1]
     assert hot_keys(lines, ["l_orderkey"], 1_000_000) is None
+    # The table is one file, so the order is in one map task: not worth the hot-key path.
+    assert hot_keys(lines, ["l_orderkey"], 1000, min_tasks=2) is None
 
 
 @pytest.mark.parametrize(
@@ -50,7 +61,7 @@ def test_hot_path_is_exact_below_ten_thousand_values(spark, sf001, low_hot_thres
     assert assert_matches_sql(job(spark, sf001), duck_for(sf001), sql) > 0
 
 
-def test_large_hot_key_is_within_the_rank_bound(spark):
+def test_large_hot_key_is_within_the_rank_bound(spark, any_task_count):
     rng = random.Random(11)
     hot = [float(rng.randrange(0, 10**9)) for _ in range(200_000)]
     small = [float(v) for v in (3, 1, 2, 4)]
@@ -64,7 +75,7 @@ def test_large_hot_key_is_within_the_rank_bound(spark):
     assert got[3] is None
 
 
-def test_missed_candidates_fall_back_to_the_sketch(spark, monkeypatch):
+def test_missed_candidates_fall_back_to_the_sketch(spark, monkeypatch, any_task_count):
     rng = random.Random(12)
     hot = [float(rng.randrange(0, 10**9)) for _ in range(50_000)]
     df = spark.createDataFrame([(1, v) for v in hot] + [(2, 7.0)], "k bigint, x double").repartition(8)
