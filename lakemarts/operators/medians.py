@@ -190,7 +190,7 @@ def grouped_with_medians(
     if hot_rows is None:
         hot_rows = int(conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
     min_tasks = int(conf.get(HOT_MIN_TASKS_CONF, str(DEFAULT_HOT_MIN_TASKS)))
-    hot = hot_keys(df, keys, hot_rows, min_tasks) if hot_rows > 0 else None
+    hot = hot_keys(df, keys, hot_rows, min_tasks) if hot_rows > 0 and medians else None
     if hot is None:
         out = df.groupBy(*keys).agg(*measures, *[lower_median(col).alias(name) for name, col in medians])
         return out.select(*keys, *order) if order else out
