@@ -37,7 +37,8 @@ def exact_sum(c: str | Column, scale: int = MONEY_SCALE) -> Column:
     """Sum of the non-NULL values, exact at ``scale`` decimals, as a double.
 
     Each value becomes a whole number of units of ``10 ** -scale``; the units are summed as
-    a 64-bit integer (an overflow raises an error) and divided by ``10 ** scale`` once.
+    a 64-bit integer (under ANSI mode an overflow raises an error) and divided by
+    ``10 ** scale`` once.
     NULL when the group has no value. Pass the scale of the data; values with more
     decimals are rounded to it before summing.
     """
