@@ -88,6 +88,7 @@ def test_failed_build_does_not_touch_the_published_table(spark, sf001, tmp_path)
     good = SUPPLIERS.build(raw["raw_supplier"], raw["raw_nation"], raw["raw_region"])
     publish_report(spark, good, SUPPLIERS, "test_marts3.suppliers", location)
     before = canonical(spark.table("test_marts3.suppliers").collect())
+    # Made up for the test: a column whose cast fails while the rows are written.
     broken = good.withColumn("unique_supplers_count", F.lit("not a number").cast("bigint"))
     with pytest.raises(Exception):
         publish_report(spark, broken, SUPPLIERS, "test_marts3.suppliers", str(tmp_path / "other"))
@@ -105,7 +106,7 @@ def test_input_checks_cover_every_read_column(spark, sf001):
 
 @pytest.fixture
 def broken_raw(spark, odd, tmp_path):
-    """A copy of the raw tables with one column dropped and one made text."""
+    """A copy of the raw tables with one column dropped and one made text (made up for the test)."""
     root = str(tmp_path / "raw")
     for t in RAW_TABLES:
         df = read_table(spark, odd, t)
@@ -136,7 +137,7 @@ def test_one_failing_mart_does_not_stop_the_others(spark, odd, tmp_path):
     for t in RAW_TABLES:
         df = read_table(spark, odd, t)
         if t == "raw_orders":
-            # A date column delivered as text with one unparseable value.
+            # Made up for the test: a date column delivered as text with one unparseable value.
             df = df.withColumn(
                 "o_orderdate",
                 F.when(F.col("o_orderkey") == 1, F.lit("garbage")).otherwise(F.col("o_orderdate").cast("string")),

@@ -132,6 +132,7 @@ def test_day_diff_ignores_time_of_day(spark):
 
 
 def test_malformed_date_text_raises(spark):
+    # Made up for the test: text that is not a date.
     df = spark.createDataFrame([("not a date",)], "s string")
     with pytest.raises(Exception):
         df.select(month_key("s")).collect()
