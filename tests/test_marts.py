@@ -164,3 +164,11 @@ def test_refresh_takes_file_counts_per_mart(spark, sf001):
     for name, most in (("lineitems", 2), ("suppliers", 1), ("orders", 4)):
         files = spark.table(f"test_files.{name}").inputFiles()
         assert 1 <= len(files) <= most
+
+
+def test_empty_report_publishes_an_empty_typed_table(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS test_empty")
+    empty = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in SUPPLIERS.columns))
+    table = publish_report(spark, empty, SUPPLIERS, "test_empty.suppliers", str(tmp_path / "suppliers"))
+    assert table.count() == 0
+    assert [(f.name, f.dataType.simpleString()) for f in table.schema.fields] == list(SUPPLIERS.columns)
