@@ -172,3 +172,11 @@ def test_empty_report_publishes_an_empty_typed_table(spark, tmp_path):
     table = publish_report(spark, empty, SUPPLIERS, "test_empty.suppliers", str(tmp_path / "suppliers"))
     assert table.count() == 0
     assert [(f.name, f.dataType.simpleString()) for f in table.schema.fields] == list(SUPPLIERS.columns)
+
+
+def test_concurrent_and_sequential_refresh_agree(spark, odd):
+    refresh_marts(spark, odd, database="test_serial", parallelism=1)
+    refresh_marts(spark, odd, database="test_parallel")
+    for name in MART_NAMES:
+        serial = canonical(spark.table(f"test_serial.{name}").collect())
+        assert canonical(spark.table(f"test_parallel.{name}").collect()) == serial
