@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import random
 
@@ -87,3 +89,12 @@ def test_missed_candidates_fall_back_to_the_sketch(spark, monkeypatch, any_task_
     got = canonical(grouped_with_medians(df, ["k"], [], [("m", "x")], hot_rows=10_000).collect())
     plain = canonical(df.groupBy("k").agg(lower_median("x").alias("m")).collect())
     assert got == plain
+
+
+def test_hot_keys_are_masked_out_of_the_main_sketch(spark, sf001, low_hot_threshold):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        breakdowns.median_line_value_per_order(spark, sf001).explain("formatted")
+    plan = out.getvalue()
+    assert "percentile_approx(CASE WHEN" in plan
+    assert "Scan ExistingRDD" in plan
