@@ -22,6 +22,8 @@ marts) ends in the same state as one clean run.
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -33,6 +35,8 @@ from lakemarts.sources.catalog import ensure_database, quote, register_parquet_t
 from lakemarts.sources.inputs import check_columns, column_check_table
 from lakemarts.sources.lake import RAW_TABLES, output_root, read_tables, write_sorted
 
+log = logging.getLogger(__name__)
+
 MART_DATABASE_CONF = "lakemarts.mart.database"
 DEFAULT_DATABASE = "marts"
 MART_NAMES = ("customers", "lineitems", "orders", "parts", "suppliers")
@@ -197,11 +201,14 @@ def refresh_marts(
     parallelism = parallelism or len(names)
 
     def run(name: str) -> BaseException | None:
+        started = time.perf_counter()
         try:
             files = max_files.get(name, 4) if isinstance(max_files, Mapping) else max_files
             publish_mart(spark, raw_root, name, database=database, max_files=files, raw=raw)
         except Exception as e:  # a failed mart must not stop the others
+            log.error("mart %s failed after %.1f s: %s", name, time.perf_counter() - started, e)
             return e
+        log.info("published mart %s.%s in %.1f s", database, name, time.perf_counter() - started)
         return None
 
     if parallelism > 1:
