@@ -13,6 +13,7 @@ failure.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -64,6 +65,7 @@ def run(spark: SparkSession, argv: Sequence[str]) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName("lakemarts").getOrCreate()
     try:
         return run(spark, sys.argv[1:] if argv is None else argv)
