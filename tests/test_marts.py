@@ -180,3 +180,17 @@ def test_concurrent_and_sequential_refresh_agree(spark, odd):
     for name in MART_NAMES:
         serial = canonical(spark.table(f"test_serial.{name}").collect())
         assert canonical(spark.table(f"test_parallel.{name}").collect()) == serial
+
+
+def test_upper_case_raw_columns_give_the_same_marts(spark, odd, tmp_path):
+    root = str(tmp_path / "raw")
+    for t in RAW_TABLES:
+        df = read_table(spark, odd, t)
+        df.select(*[F.col(c).alias(c.upper()) for c in df.columns]).write.parquet(table_path(root, t))
+    assert all(r.ok for r in input_checks(spark, root).collect())
+    refresh_marts(spark, odd, database="test_lower")
+    refresh_marts(spark, root, database="test_upper")
+    for name in MART_NAMES:
+        upper = spark.table(f"test_upper.{name}")
+        assert upper.columns == REPORTS[name].column_names
+        assert canonical(upper.collect()) == canonical(spark.table(f"test_lower.{name}").collect())
