@@ -61,13 +61,6 @@ def exact_duplicates(
     )
 
 
-def without_exact_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with one row of each text, the one with the smallest id; columns unchanged."""
-    kept = exact_duplicates(documents, doc_id, text).where("kept").select("doc_id", "text_sha256").distinct()
-    on = documents[doc_id].eqNullSafe(kept["doc_id"]) & (F.sha2(normalised(text), 256) == kept["text_sha256"])
-    return documents.join(kept, on, "left_semi").dropDuplicates([doc_id, text])
-
-
 def document_copies(spark: SparkSession, lake: str) -> DataFrame:
     """Exact duplicates among the documents of the lake."""
     return exact_duplicates(read_table(spark, lake, "documents"))

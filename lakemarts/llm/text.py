@@ -9,7 +9,9 @@ the operators therefore read texts as binary columns.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+import zlib
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,36 +40,12 @@ def as_bytes(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
-def word_hashes(tokens: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word, the same in every process."""
-    packed = b"".join(tokens)
-    if not tokens:
-        return np.zeros(0, np.uint64)
-    data = np.frombuffer(packed, np.uint8)
-    ends = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))
-    starts = np.concatenate(([0], ends[:-1]))
-    # A polynomial in the bytes: prefix sums of byte * P**i, scaled back to the word's start.
-    powers, inverses = _powers(len(packed))
-    with np.errstate(over="ignore"):
-        sums = np.concatenate(([np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(packed)])))
-        return mix((sums[ends] - sums[starts]) * inverses[starts])
-
-
-_POWERS: list[np.ndarray] = []
 BASE = 0x9E3779B97F4A7C15
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """``BASE ** i`` and its inverse modulo 2**64 for at least ``n`` exponents."""
-    if not _POWERS or len(_POWERS[0]) < n:
-        size = max(1 << 16, 1 << (n - 1).bit_length())
-        inverse = pow(BASE, -1, 1 << 64)
-        with np.errstate(over="ignore"):
-            _POWERS[:] = [
-                np.cumprod(np.concatenate(([1], np.full(size - 1, b, np.uint64))).astype(np.uint64), dtype=np.uint64)
-                for b in (BASE, inverse)
-            ]
-    return _POWERS[0], _POWERS[1]
+def word_hashes(tokens: list[bytes]) -> np.ndarray:
+    """A hash of each word, the same in every process."""
+    return mix(np.fromiter(map(zlib.crc32, tokens), np.uint64, len(tokens)))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -97,6 +75,28 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Re
             yield batch.slice(at, rows)
 
 
+def term_counts(rows: DataFrame, group: str, terms: Callable[[bytes], set[bytes]]) -> DataFrame:
+    """``group, term, n``: how many texts (column ``_text``) of a group have each of their ``terms``.
+
+    A row with a NULL term counts the texts themselves.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, Counter] = {}
+        for batch in slices(batches):
+            for key, text in zip(*[c.to_pylist() for c in batch.columns]):
+                totals.setdefault(key, Counter()).update(terms(text))
+                totals[key][None] += 1
+        for key, n in totals.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key] * len(n), pa.int32()), pa.array(list(n), pa.binary()), pa.array(list(n.values()), pa.int64())],
+                ["group", "term", "n"],
+            )
+
+    counted = rows.select(F.col(group).cast("int").alias("group"), "_text").mapInArrow(run, "group int, term binary, n long")
+    return counted.groupBy("group", "term").agg(F.sum("n").alias("n"))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new folder beside the session's checkpoints and read back.
 
