@@ -211,7 +211,8 @@ def near_duplicates(
         "pairs",
     )
     nodes = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    texts = saved(rows.join(nodes, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    # The ids grow with the documents, so they are not broadcast at any size.
+    texts = saved(rows.join(nodes.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     compared = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
