@@ -21,9 +21,9 @@ from lakemarts.sources.lake import read_table
 
 
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``documents`` without the ids in ``rejected``, which are saved first so that Spark knows how many there are."""
-    ids = saved(rejected.select("doc_id").where(F.col("doc_id").isNotNull()).distinct(), "rejected")
-    return documents.join(ids, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` without the ids in ``rejected``, which grow with the documents and are never broadcast."""
+    ids = rejected.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
+    return documents.join(ids.hint("merge"), "doc_id", "left_anti").select(*documents.columns)
 
 
 def good_documents(spark: SparkSession, documents: DataFrame, lake: str) -> DataFrame:

@@ -157,7 +157,7 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
     repeated = places.groupBy("hash").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("hash")
     wanted = places.join(repeated, "hash").groupBy("id").agg(F.collect_set("hash").alias("wanted"))
     context = f"hash long, after binary, before binary, id {id_type}, place long"
-    suffixes = saved(rows.join(wanted, "id").select("id", "text", "wanted").mapInArrow(with_context, context), "suffixes")
+    suffixes = saved(rows.join(wanted.hint("merge"), "id").select("id", "text", "wanted").mapInArrow(with_context, context), "suffixes")
 
     order = ["hash", "after", "before", "id", "place"]
     matches = f"{context}, start long, stop long, other {id_type}, rank long"
