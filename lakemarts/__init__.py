@@ -16,13 +16,12 @@ a typed catalog table:
 
 Layout:
 
-* :mod:`lakemarts.functions` - column builders (exact money sums, medians, category
+* :mod:`lakemarts.functions` - column builders (category
   counts, month keys, day differences);
-* :mod:`lakemarts.operators` - left lookups with size-checked broadcasts and grouped
-  aggregations that keep skewed keys cheap;
+* :mod:`lakemarts.operators` - left lookups, grouped
+  aggregations and medians that keep skewed keys cheap;
 * :mod:`lakemarts.sources` - lake reads and writes, catalog publication, input checks;
-* :mod:`lakemarts.plans` - the reports, the marts and the runnable jobs;
-* :mod:`lakemarts.streaming` - intentionally empty: every job is a batch rebuild.
+* :mod:`lakemarts.plans` - the reports, the marts and the runnable jobs.
 
 Everything is a lazy DataFrame until a sink runs; nothing collects table data to the
 driver.

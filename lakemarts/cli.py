@@ -1,6 +1,6 @@
 """Command line for scheduled runs.
 
-    python -m lakemarts refresh RAW_ROOT [--database marts] [--max-files lineitems=2000 ...]
+    python -m lakemarts refresh RAW_ROOT [--database NAME] [--max-files lineitems=2000 ...]
     python -m lakemarts land SOURCE_ROOT [--raw-dir RAW_ROOT]
     python -m lakemarts check RAW_ROOT
 
@@ -64,11 +64,26 @@ def run(spark: SparkSession, argv: Sequence[str]) -> int:
     return 0
 
 
+def catalog_lasts(spark: SparkSession) -> bool:
+    """Whether table names outlast the session: Spark's own in-memory catalog forgets them."""
+    own = spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory"
+    return not own or spark.conf.get("spark.sql.catalog.spark_catalog", "builtin") != "builtin"
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    argv = sys.argv[1:] if argv is None else argv
+    command = parser().parse_args(argv).command
     spark = SparkSession.builder.appName("lakemarts").getOrCreate()
     try:
-        return run(spark, sys.argv[1:] if argv is None else argv)
+        if command == "refresh" and not catalog_lasts(spark):
+            print(
+                "The session's catalog is in memory, so the marts' names would be gone when this command ends. "
+                "Configure a lasting one, such as spark.sql.catalogImplementation=hive.",
+                file=sys.stderr,
+            )
+            return 2
+        return run(spark, argv)
     finally:
         spark.stop()
 

@@ -1,33 +1,24 @@
 """Column builders used by every report.
 
 All of them return :class:`pyspark.sql.Column` expressions made of built-in Spark
-functions, so they run inside whole-stage code generation (except the median, which is a
-sketch aggregate) and never call Python per row.
+functions, so they run inside whole-stage code generation and never call Python per row.
 """
 
 from lakemarts.functions.measures import (
-    MEDIAN_ACCURACY,
     category_count,
     day_diff,
     equals,
-    exact_mean,
-    exact_sum,
     indicator,
-    lower_median,
     mean_day_diff,
     month_key,
     to_date,
 )
 
 __all__ = [
-    "MEDIAN_ACCURACY",
     "category_count",
     "day_diff",
     "equals",
-    "exact_mean",
-    "exact_sum",
     "indicator",
-    "lower_median",
     "mean_day_diff",
     "month_key",
     "to_date",

@@ -1,18 +1,8 @@
 """Measures and scalar expressions of the reports.
 
-Money is summed exactly, as a 64-bit count of its smallest unit (cents for two decimals),
-and converted to double once. A double sum depends on the order in which partial sums
-meet, so two runs over differently partitioned data could disagree in the last bits; the
-integer sum is exact, hence identical on every partitioning and equal to a fixed-point
-decimal sum in any SQL engine. It also stays a primitive ``long`` addition inside
-generated code, about three times cheaper than summing Spark decimals. Means divide that
-exact sum by the count of non-NULL values.
-
-Medians are Spark's Greenwald-Khanna sketch (``percentile_approx``), which is aggregated
-partially on each task, so a key ships one bounded sketch per task instead of its rows
-(keys holding a large share of all rows are handled by
-:mod:`lakemarts.operators.medians`). The result is always one of the input values, never
-an interpolation: for 1, 2, 3, 4 it is 2.
+Sums and means are Spark's own over the values as they are stored, so nothing is rounded. A sum
+of doubles may differ in its last bits between runs that partition the data differently.
+Medians are in :mod:`lakemarts.operators.medians`.
 """
 
 from __future__ import annotations
@@ -20,46 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sketch accuracy of the median. The rank error is at most n / MEDIAN_ACCURACY. At 20,000
-# a group of fewer than 10,000 values gets its exact lower median; Spark's default of
-# 10,000 is one rank off from about 5,000 values on.
-MEDIAN_ACCURACY = 20_000
-
-# Money and rates carry two decimals.
-MONEY_SCALE = 2
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_sum(c: str | Column, scale: int = MONEY_SCALE) -> Column:
-    """Sum of the non-NULL values, exact at ``scale`` decimals, as a double.
-
-    Each value becomes a whole number of units of ``10 ** -scale``; the units are summed as
-    a 64-bit integer (under ANSI mode an overflow raises an error) and divided by
-    ``10 ** scale`` once.
-    NULL when the group has no value. Pass the scale of the data; values with more
-    decimals are rounded to it before summing.
-    """
-    unit = 10**scale
-    return F.sum(F.rint(_col(c) * unit).cast("long")) / float(unit)
-
-
-def exact_mean(c: str | Column, scale: int = MONEY_SCALE) -> Column:
-    """Mean of the non-NULL values: the exact sum divided by their count; NULL if none."""
-    return F.try_divide(exact_sum(c, scale), F.count(_col(c)))
-
-
-def lower_median(c: str | Column, accuracy: int = MEDIAN_ACCURACY) -> Column:
-    """Median of the non-NULL values that never interpolates.
-
-    Returns the value ranked ceil(n / 2) in ascending order, within n / ``accuracy``
-    ranks; NULL when the group has no value. Keeps the input type.
-    """
-    return F.percentile_approx(_col(c), 0.5, accuracy)
-
-
 def equals(c: str | Column, other: object) -> Column:
     """Case-sensitive, three-valued equality: NULL when either side is NULL."""
     rhs = other if isinstance(other, Column) else F.lit(other)

@@ -1,53 +1,33 @@
 """Relational operators the reports are made of: lookups and grouped aggregations."""
 
-from lakemarts.operators.aggregates import (
-    distinct_count,
-    group_stats,
-    grouped_profile,
-    join_on_keys,
-)
-from lakemarts.operators.medians import grouped_with_medians, hot_keys
+from lakemarts.operators.aggregates import distinct_count, group_stats, grouped_profile
 from lakemarts.operators.joins import (
-    BROADCAST_ALWAYS,
-    BROADCAST_MAX_ROWS_CONF,
-    BROADCAST_NEVER,
-    DEFAULT_BROADCAST_MAX_ROWS,
-    NULL_KEY_SPREAD,
-    checked_broadcast,
     customer_geography,
-    fits_broadcast,
     geography,
+    join_on_keys,
     left_lookup,
     order_nation,
     orders_with_customer,
     part_supply,
-    part_supply_plan,
     supplier_geography,
     supplier_nations,
     with_geography,
 )
+from lakemarts.operators.medians import grouped_with_medians, lower_medians
 
 __all__ = [
-    "BROADCAST_ALWAYS",
-    "BROADCAST_MAX_ROWS_CONF",
-    "BROADCAST_NEVER",
-    "DEFAULT_BROADCAST_MAX_ROWS",
-    "NULL_KEY_SPREAD",
-    "checked_broadcast",
     "customer_geography",
     "distinct_count",
-    "fits_broadcast",
     "geography",
     "group_stats",
     "grouped_profile",
     "grouped_with_medians",
-    "hot_keys",
     "join_on_keys",
     "left_lookup",
+    "lower_medians",
     "order_nation",
     "orders_with_customer",
     "part_supply",
-    "part_supply_plan",
     "supplier_geography",
     "supplier_nations",
     "with_geography",

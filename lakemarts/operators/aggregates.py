@@ -2,27 +2,21 @@
 
 Spark aggregates in two phases: each task combines its own rows per key, and only those
 partial results are shuffled. Counts, sums, minima and maxima combine to a few bytes per
-key, and medians to one bounded sketch per key, so a key holding a large share of the
-rows costs its reducer one small record per map task rather than its rows.
+key, so a key holding a large share of the rows costs its reducer one small record per map
+task rather than its rows.
 
-Medians go through :func:`lakemarts.operators.medians.grouped_with_medians`, which
-takes keys holding a large share of the rows out of the one-sketch-per-task path.
-
-An exact distinct count is the exception: Spark computes it by grouping on the key *and*
-the counted column, and every other aggregate of the same ``agg`` is then buffered once
-per distinct value. With a median among them that means one sketch object per customer
-or part. :func:`grouped_profile` therefore computes the distinct count in its own
-aggregation and joins the two small per-group results.
+An exact distinct count and a median need the values of a group: both are computed in their
+own aggregation, spread over (key, value) pairs, and joined to the other measures on the keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemarts.operators.joins import join_on_keys
 from lakemarts.operators.medians import grouped_with_medians
 
 
@@ -36,22 +30,6 @@ def distinct_count(df: DataFrame, keys: Sequence[str], column: str, name: str) -
     return df.groupBy(*keys).agg(F.count_distinct(F.col(column)).alias(name))
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join of two results that share their group keys, NULL keys matching NULL.
-
-    The output has ``keys`` once, then the other columns of ``left`` and of ``right``.
-    """
-    renamed = right.select(
-        *[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)],
-        *[c for c in right.columns if c not in keys],
-    )
-    cond = reduce(
-        lambda a, b: a & b,
-        [left[k].eqNullSafe(renamed[f"_rk{i}"]) for i, k in enumerate(keys)],
-    )
-    return left.join(renamed, cond, "inner").drop(*[f"_rk{i}" for i in range(len(keys))])
-
-
 def grouped_profile(
     df: DataFrame,
     keys: Sequence[str],
@@ -60,19 +38,15 @@ def grouped_profile(
     measures: Sequence[Column],
     medians: Sequence[tuple[str, str]] = (),
     order: Sequence[str] | None = None,
-    hot_rows: int | None = None,
 ) -> DataFrame:
     """Per ``keys``: the distinct count of ``distinct_column``, ``measures`` and ``medians``.
 
-    Two aggregations over the same input, joined on the keys. The measures aggregate
-    partially per task, and the medians ``(name, column)`` go through
-    :func:`lakemarts.operators.medians.grouped_with_medians`, which keeps hot keys
-    cheap; the distinct count shuffles each (keys, value) pair once after a map-side
-    de-duplication, which spreads even a single hot key over all reducers. The output is
-    ``keys``, ``distinct_name``, then ``order`` if given, else the measures and medians.
-    ``hot_rows`` is passed to :func:`grouped_with_medians` (0 turns hot keys off).
+    The measures aggregate partially per task; the distinct count shuffles each (keys, value)
+    pair once after a map-side de-duplication, which spreads even a single hot key over all
+    reducers. The output is ``keys``, ``distinct_name``, then ``order`` if given, else the
+    measures and the medians.
     """
-    stats = grouped_with_medians(df, keys, measures, medians, order, hot_rows)
+    stats = grouped_with_medians(df, keys, measures, medians, order)
     distinct = distinct_count(df, keys, distinct_column, distinct_name)
     joined = join_on_keys(stats, distinct, keys)
     measure_names = [c for c in stats.columns if c not in keys]

@@ -4,12 +4,11 @@ Every join of the reports is a single-key left outer equi-join: each fact row is
 an unmatched or NULL key gives NULL dimension columns, and a key that occurs twice in the
 dimension returns the fact row twice.
 
-Broadcasting is decided per dimension behind a row-count check (:func:`checked_broadcast`):
-small dimensions such as nations and regions are shipped to every task and the fact
-table is never shuffled for them; a dimension that has grown past the bound is joined
-with Spark's sort-merge join instead, where adaptive execution splits hot fact keys
-(``spark.sql.adaptive.skewJoin.enabled``). Only the dimension columns that are asked for
-are read, so the Parquet scans stay pruned.
+Spark chooses how to join: a dimension whose size in bytes is below its broadcast threshold is
+shipped to every task and the fact table is not shuffled for it, any other is joined by
+shuffling, where adaptive execution splits hot fact keys
+(``spark.sql.adaptive.skewJoin.enabled``). Only the dimension columns that are asked for are
+read, so the Parquet scans stay pruned.
 
 In a shuffled join every fact row with a NULL key would hash to the same reducer, and
 NULL keys can be a sizeable share of a dirty fact table. Such rows are given one of
@@ -21,45 +20,28 @@ stand-in never matches even if the dimension holds that value.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast, unless the session sets
-# ``lakemarts.broadcast.maxRows``. A few narrow columns of a million rows stay in the tens
-# of megabytes on each executor.
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
-BROADCAST_MAX_ROWS_CONF = "lakemarts.broadcast.maxRows"
-
 # Number of stand-in keys NULL fact keys are spread over in a shuffled join.
 NULL_KEY_SPREAD = 1024
 
-# ``broadcast_max_rows`` values for a decision already taken by the caller.
-BROADCAST_ALWAYS = -1
-BROADCAST_NEVER = 0
-
-
-def broadcast_bound(dim: DataFrame) -> int:
-    """The session's broadcast bound in rows (``lakemarts.broadcast.maxRows``)."""
-    return int(dim.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join of two results that share their group keys, NULL keys matching NULL.
 
-
-def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``dim`` has at most ``max_rows`` rows; counts no more than ``max_rows + 1``.
-
-    ``max_rows`` defaults to the session's bound; 0 or less never broadcasts.
+    The output has ``keys`` once, then the other columns of ``left`` and of ``right``.
     """
-    if max_rows is None:
-        max_rows = broadcast_bound(dim)
-    if max_rows <= 0:
-        return False
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``dim`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    renamed = right.select(
+        *[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)],
+        *[c for c in right.columns if c not in keys],
+    )
+    cond = reduce(
+        lambda a, b: a & b,
+        [left[k].eqNullSafe(renamed[f"_rk{i}"]) for i, k in enumerate(keys)],
+    )
+    return left.join(renamed, cond, how).drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
 def left_lookup(
@@ -68,30 +50,16 @@ def left_lookup(
     fact_key: str,
     dim_key: str,
     columns: Sequence[str],
-    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Fact rows with ``columns`` of the dimension rows whose ``dim_key`` equals ``fact_key``.
 
     Left outer: every fact row is kept, unmatched or NULL keys give NULL ``columns``, and
     repeated dimension keys multiply the fact row. The output is the fact columns followed
     by ``columns``.
-
-    ``broadcast_max_rows`` bounds the dimension rows for a broadcast (the session's bound
-    when None); ``BROADCAST_ALWAYS`` and ``BROADCAST_NEVER`` pass a decision the caller
-    has already checked.
     """
-    wanted = [dim_key] + [c for c in columns if c != dim_key]
-    right = dim.select(*wanted)
-    if broadcast_max_rows is not None and broadcast_max_rows == BROADCAST_ALWAYS:
-        small = True
-    else:
-        small = fits_broadcast(right, broadcast_max_rows)
-    if small:
-        right = F.broadcast(right)
-        cond = fact[fact_key] == right[dim_key]
-    else:
-        stand_in = F.lit(-1) - F.pmod(F.xxhash64(*[fact[c] for c in fact.columns]), F.lit(NULL_KEY_SPREAD))
-        cond = (F.coalesce(fact[fact_key], stand_in) == right[dim_key]) & fact[fact_key].isNotNull()
+    right = dim.select(dim_key, *[c for c in columns if c != dim_key])
+    stand_in = F.lit(-1) - F.pmod(F.xxhash64(*[fact[c] for c in fact.columns]), F.lit(NULL_KEY_SPREAD))
+    cond = (F.coalesce(fact[fact_key], stand_in) == right[dim_key]) & fact[fact_key].isNotNull()
     joined = fact.join(right, cond, "left")
     return joined.select(*[fact[c] for c in fact.columns], *[right[c] for c in columns])
 
@@ -110,7 +78,6 @@ def with_geography(
     nation_key: str,
     nation: DataFrame,
     region: DataFrame,
-    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """``df`` plus ``n_name, n_regionkey, r_name`` of the nation in column ``nation_key``.
 
@@ -124,7 +91,6 @@ def with_geography(
         nation_key,
         "n_nationkey",
         ["n_name", "n_regionkey", "r_name"],
-        broadcast_max_rows,
     )
 
 
@@ -162,36 +128,6 @@ def supplier_nations(supplier: DataFrame, nation: DataFrame) -> DataFrame:
     return left_lookup(supplier.select("s_suppkey", "s_nationkey"), nation, "s_nationkey", "n_nationkey", ["n_name"])
 
 
-def part_supply_plan(
-    partsupp: DataFrame,
-    part: DataFrame,
-    supplier: DataFrame,
-    nation: DataFrame,
-    part_columns: Sequence[str] = ("p_type", "p_container", "p_size", "p_retailprice"),
-) -> tuple[DataFrame, bool]:
-    """:func:`part_supply`, and whether both lookups could be broadcast.
-
-    When they could not, the offers are joined by shuffling, and a caller that reads the
-    result more than once should materialise it rather than shuffle the offers again.
-    """
-    suppliers = supplier_nations(supplier, nation)
-    parts = part.select("p_partkey", *[c for c in part_columns if c != "p_partkey"])
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        part_small, supplier_small = pool.map(fits_broadcast, [parts, suppliers])
-    with_part = left_lookup(
-        partsupp, parts, "ps_partkey", "p_partkey", list(part_columns), BROADCAST_ALWAYS if part_small else BROADCAST_NEVER
-    )
-    offers = left_lookup(
-        with_part,
-        suppliers,
-        "ps_suppkey",
-        "s_suppkey",
-        ["s_nationkey", "n_name"],
-        BROADCAST_ALWAYS if supplier_small else BROADCAST_NEVER,
-    )
-    return offers, part_small and supplier_small
-
-
 def part_supply(
     partsupp: DataFrame,
     part: DataFrame,
@@ -205,4 +141,5 @@ def part_supply(
     Offers whose part or supplier is missing are kept with NULLs; parts without offers
     do not appear.
     """
-    return part_supply_plan(partsupp, part, supplier, nation, part_columns)[0]
+    with_part = left_lookup(partsupp, part, "ps_partkey", "p_partkey", list(part_columns))
+    return left_lookup(with_part, supplier_nations(supplier, nation), "ps_suppkey", "s_suppkey", ["s_nationkey", "n_name"])

@@ -1,174 +1,37 @@
-"""Grouped lower medians that stay cheap when one key holds a large share of the rows.
+"""Grouped lower medians, exact for groups of any size.
 
-Spark's ``percentile_approx`` combines a sketch per key on every task, so a key whose
-rows are spread over all input splits reaches one reducer as one sketch per map task -
-about 200 KB each at full size. With hundreds of thousands of splits that reducer merges
-tens of gigabytes alone.
-
-:func:`grouped_with_medians` therefore treats *hot* keys separately: keys that a seeded
-sample finds to hold at least ``hot_rows`` rows spread over at least ``hot_min_tasks`` map
-tasks. A key in few tasks, however large, costs its reducer only a few sketches, and the
-plain path is faster there (8 s against 20 s for 24M rows with a third in one key over 32
-tasks). For hot keys:
-
-1. their non-NULL values are summarised by small mergeable KLL sketches, one per key and
-   group of map tasks, merged in a second aggregation; two of its quantiles bracket the
-   median;
-2. a second pass counts the values below the bracket exactly and sketches only the values
-   inside it with a fine sketch, giving a candidate median per hot key;
-3. each candidate's exact rank is counted (values below it and not above it, a plain
-   partial count per task) and accepted only if it is within ``n / 10,000`` of
-   ``ceil(n / 2)``, and exactly the lower median when ``n < 10,000``;
-4. keys without an accepted candidate fall back to ``percentile_approx`` over their rows.
-
-Other keys keep ``percentile_approx`` in the main aggregation, with the hot keys' values
-masked out of it. Which keys the sample calls hot affects only speed, never the result.
-The hot keys and their checked candidates are small and are checkpointed to the
-session's checkpoint folder, so each is computed once and survives executor loss.
+The values of a group are counted first: one row per group and distinct value, combined on each
+task and spread over all reducers, so a group that holds a large share of the rows is never
+gathered. Of these counts a running sum is taken in the order of the values, and the median is
+the value at which it reaches half of the group. Only this last step has a group's distinct
+values in one task; measures with two decimals have few of them compared with rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemarts.functions.measures import lower_median
-from lakemarts.operators.joins import fits_broadcast
-from lakemarts.sources.lake import checkpoint_dir
-
-# Rows from which a key is treated as hot, unless the session sets ``lakemarts.median.hotRows``.
-HOT_ROWS_CONF = "lakemarts.median.hotRows"
-DEFAULT_HOT_ROWS = 1_000_000
-# Distinct map tasks a hot key's sampled rows must come from (``lakemarts.median.hotMinTasks``).
-HOT_MIN_TASKS_CONF = "lakemarts.median.hotMinTasks"
-DEFAULT_HOT_MIN_TASKS = 500
-# Sample size, in expected rows per hot key, used to find hot keys.
-SAMPLED_ROWS_PER_HOT_KEY = 1_000
-# KLL sketch sizes: a coarse one (rank error about 1/500) brackets the median within
-# +/- BRACKET of the ranks, then the largest the sketch library allows (about 1/20,000)
-# sketches only the values inside the bracket.
-COARSE_K = 2_048
-BRACKET = 0.01
-FINE_K = 65_535
-# Ranks of the fine sketch read per key.
-GRID = 2_048
-# Map tasks are grouped into this many groups before sketches are merged per key.
-SKETCH_GROUPS = 256
-# Allowed rank error of a median: n / RANK_ERROR_DIVISOR.
-RANK_ERROR_DIVISOR = 10_000
-
-HOT = "_hot"
-
+from lakemarts.operators.joins import join_on_keys
 
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"{prefix}{i}"]) for i, k in enumerate(keys)])
 
+def lower_medians(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """``keys`` and, as ``name``, the value ranked ceil(n / 2) among the n non-NULL values.
 
-def _renamed_keys(keys: Sequence[str], prefix: str) -> list[Column]:
-    return [F.col(k).alias(f"{prefix}{i}") for i, k in enumerate(keys)]
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int, min_tasks: int = 1) -> DataFrame | None:
-    """Keys that a seeded sample estimates to hold at least ``hot_rows`` rows, their
-    sampled rows coming from at least ``min_tasks`` distinct map tasks; or None.
-
-    Returns None when there are none, or too many to broadcast; otherwise the (small)
-    result is checkpointed, so every later use sees the same keys.
+    The median is one of the values, never between two: for 1, 2, 3, 4 it is 2. Groups
+    without a value have no row.
     """
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    sampled = df.select(*keys, F.spark_partition_id().alias("_task")).sample(fraction=fraction, seed=17)
-    found = (
-        sampled.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct("_task").alias("_tasks"))
-        .where((F.col("_rows") >= SAMPLED_ROWS_PER_HOT_KEY / 2) & (F.col("_tasks") >= min_tasks))
-        .select(*keys)
+    counts = (
+        df.where(F.col(column).isNotNull())
+        .groupBy(*keys, F.col(column).alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    if found.limit(1).count() == 0 or not fits_broadcast(found):
-        return None
-    checkpoint_dir(df.sparkSession)
-    return found.checkpoint(eager=True)
-
-
-def _two_level(df: DataFrame, keys: Sequence[str], partials: Sequence[Column], merges) -> DataFrame:
-    """Aggregate per key and group of map tasks, then per key: a hot key's partial results
-    reach ``SKETCH_GROUPS`` reducers first instead of one. ``merges`` maps each partial
-    result's name to the aggregate that combines it."""
-    group = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("_g")
-    first = df.groupBy(*keys, group).agg(*partials)
-    return first.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in merges.items()])
-
-
-def _hot_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Verified medians of ``value`` for the keys of ``rows`` (all hot): ``keys..., name``.
-
-    Three passes over the hot rows: a coarse sketch brackets the median between its
-    quantiles ``0.5 -/+ BRACKET``; one pass counts the values below the bracket and sketches
-    only those inside it finely; the last counts the candidate's exact rank. The per-key
-    results of the last two are small and checkpointed, so nothing is computed twice. Keys
-    without any non-NULL value are absent from the result.
-    """
-    x = F.col(value).cast("double")
-    values = rows.where(F.col(value).isNotNull())
-    coarse = _two_level(
-        values, keys, [F.kll_sketch_agg_double(x, COARSE_K).alias("_s")], {"_s": F.kll_merge_agg_double}
-    )
-    bracket = F.broadcast(
-        coarse.select(
-            *_renamed_keys(keys, "_bk"),
-            F.kll_sketch_get_quantile_double("_s", F.lit(0.5 - BRACKET)).alias("_lo"),
-            F.kll_sketch_get_quantile_double("_s", F.lit(0.5 + BRACKET)).alias("_hi"),
-        )
-    )
-    inside = (x >= F.col("_lo")) & (x <= F.col("_hi"))
-    fine = _two_level(
-        values.join(bracket, _key_match(values, bracket, keys, "_bk"), "inner"),
-        keys,
-        [
-            F.count(x).alias("_n"),
-            F.count_if(x < F.col("_lo")).alias("_below"),
-            F.count_if(inside).alias("_inside"),
-            F.kll_sketch_agg_double(F.when(inside, x), FINE_K).alias("_s"),
-        ],
-        {"_n": F.sum, "_below": F.sum, "_inside": F.sum, "_s": F.kll_merge_agg_double},
-    ).checkpoint(eager=True)
-    target = F.ceil(F.col("_n") / 2)
-    in_bracket = (F.col("_below") < target) & (target <= F.col("_below") + F.col("_inside"))
-    # Ranks must be constants, so each key takes the first point of a fixed grid of ranks at
-    # or above its own target within the bracket: at most inside / GRID + 1 ranks further.
-    grid = F.kll_sketch_get_quantile_double("_s", F.array(*[F.lit((i + 1) / GRID) for i in range(GRID)]))
-    point = F.least(F.lit(GRID), F.ceil((target - F.col("_below")) * GRID / F.col("_inside"))).cast("int")
-    candidates = F.broadcast(
-        fine.where(in_bracket).select(*_renamed_keys(keys, "_ck"), F.element_at(grid, point).alias("_v"))
-    )
-    error = F.when((F.col("_lt") < target) & (target <= F.col("_le")), F.lit(0)).otherwise(
-        F.least(F.abs(F.col("_lt") + 1 - target), F.abs(F.col("_le") - target))
-    )
-    checked = (
-        values.join(candidates, _key_match(values, candidates, keys, "_ck"), "inner")
-        .groupBy(*keys)
-        .agg(
-            F.first("_v").alias("_v"),
-            F.count(x).alias("_n"),
-            F.count_if(x < F.col("_v")).alias("_lt"),
-            F.count_if(x <= F.col("_v")).alias("_le"),
-        )
-        .withColumn("_ok", error <= F.floor(F.col("_n") / RANK_ERROR_DIVISOR))
-        .checkpoint(eager=True)
-    )
-    good = checked.where("_ok").select(*keys, F.col("_v").cast(rows.schema[value].dataType).alias(name))
-    missed = (
-        fine.where(~in_bracket)
-        .select(*keys)
-        .unionByName(checked.where(~F.col("_ok")).select(*keys))
-        .select(*_renamed_keys(keys, "_mk"))
-    )
-    if missed.limit(1).count() == 0:
-        return good
-    redo = values.join(F.broadcast(missed), _key_match(values, missed, keys, "_mk"), "left_semi")
-    return good.unionByName(redo.groupBy(*keys).agg(lower_median(value).alias(name)))
+    group = Window.partitionBy(*keys)
+    running = F.sum("_n").over(group.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.withColumn("_up_to", running).withColumn("_half", F.ceil(F.sum("_n").over(group) / 2))
+    return ranked.where("_up_to >= _half and _up_to - _n < _half").select(*keys, F.col("_value").alias(name))
 
 
 def grouped_with_medians(
@@ -177,39 +40,13 @@ def grouped_with_medians(
     measures: Sequence[Column],
     medians: Sequence[tuple[str, str]],
     order: Sequence[str] | None = None,
-    hot_rows: int | None = None,
 ) -> DataFrame:
-    """``df.groupBy(keys)`` with ``measures`` and lower medians ``(name, column)``.
+    """Per ``keys``: ``measures``, and for each ``(name, column)`` of ``medians`` the lower median.
 
-    The result is the same as aggregating ``lower_median(column)`` with the measures,
-    within the median's rank bound, but a hot key no longer funnels one sketch per map
-    task into one reducer. Output columns: ``keys``, then ``order`` if given (names of the
-    measures and medians), else the measures followed by the medians.
+    A group whose column is all NULL has a NULL median. The output is ``keys``, then ``order``
+    if given, else the measures and the medians.
     """
-    conf = df.sparkSession.conf
-    if hot_rows is None:
-        hot_rows = int(conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
-    min_tasks = int(conf.get(HOT_MIN_TASKS_CONF, str(DEFAULT_HOT_MIN_TASKS)))
-    hot = hot_keys(df, keys, hot_rows, min_tasks) if hot_rows > 0 and medians else None
-    if hot is None:
-        out = df.groupBy(*keys).agg(*measures, *[lower_median(col).alias(name) for name, col in medians])
-        return out.select(*keys, *order) if order else out
-
-    flags = F.broadcast(hot.select(*_renamed_keys(keys, "_hk"), F.lit(True).alias(HOT)))
-    flagged = df.join(flags, _key_match(df, flags, keys, "_hk"), "left").drop(*[f"_hk{i}" for i in range(len(keys))])
-    is_hot = F.coalesce(F.col(HOT), F.lit(False))
-    main = flagged.groupBy(*keys).agg(
-        *measures,
-        *[lower_median(F.when(~is_hot, F.col(col))).alias(name) for name, col in medians],
-    )
-    hot_part = flagged.where(is_hot)
-    for name, col in medians:
-        found = _hot_medians(hot_part, keys, col, name)
-        found = F.broadcast(found.select(*_renamed_keys(keys, "_fk"), F.col(name).alias("_hot_value")))
-        main = (
-            main.join(found, _key_match(main, found, keys, "_fk"), "left")
-            .withColumn(name, F.coalesce(F.col("_hot_value"), F.col(name)))
-            .drop("_hot_value", *[f"_fk{i}" for i in range(len(keys))])
-        )
-    names = list(order) if order else [c for c in main.columns if c not in keys]
-    return main.select(*keys, *names)
+    out = df.groupBy(*keys).agg(*measures) if measures else df.select(*keys).distinct()
+    for name, column in medians:
+        out = join_on_keys(out, lower_medians(df, keys, column, name), keys, "left")
+    return out.select(*keys, *order) if order else out

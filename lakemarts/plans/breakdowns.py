@@ -7,9 +7,9 @@ count each time they occur.
 
 All aggregates combine partially on each task before the shuffle, so a key holding a
 large share of the rows (supplier 1, order 1) reaches its reducer as one small partial
-result per task; its medians go through merged sketches instead
-(:mod:`lakemarts.operators.medians`). Each job has a SQL statement beside it that states the same result for
-any engine with the raw tables registered under their names.
+result per task; medians are taken from value counts (:mod:`lakemarts.operators.medians`).
+Each job has a SQL statement beside it that states the same result for any engine with the
+raw tables registered under their names.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from lakemarts.functions import (
     category_count,
-    exact_mean,
-    exact_sum,
     mean_day_diff,
 )
 from lakemarts.operators import (
@@ -42,14 +40,14 @@ def lines_per_supplier(spark: SparkSession, lake: str) -> DataFrame:
     return group_stats(
         lines,
         ["l_suppkey"],
-        [F.count(F.lit(1)).alias("line_count"), exact_sum("l_quantity").alias("sum_quantity")],
+        [F.count(F.lit(1)).alias("line_count"), F.sum("l_quantity").alias("sum_quantity")],
     )
 
 
 LINES_PER_SUPPLIER_SQL = """
 SELECT l_suppkey,
        count(*) AS line_count,
-       CAST(sum(CAST(l_quantity AS DECIMAL(18,2))) AS DOUBLE) AS sum_quantity
+       sum(l_quantity) AS sum_quantity
 FROM raw_lineitem
 GROUP BY l_suppkey
 """
@@ -61,14 +59,14 @@ def orders_by_priority_and_status(spark: SparkSession, lake: str) -> DataFrame:
     return group_stats(
         orders,
         ["o_orderpriority", "o_orderstatus"],
-        [F.count(F.lit(1)).alias("order_rows"), exact_sum("o_totalprice").alias("sum_totalprice")],
+        [F.count(F.lit(1)).alias("order_rows"), F.sum("o_totalprice").alias("sum_totalprice")],
     )
 
 
 ORDERS_BY_PRIORITY_AND_STATUS_SQL = """
 SELECT o_orderpriority, o_orderstatus,
        count(*) AS order_rows,
-       CAST(sum(CAST(o_totalprice AS DECIMAL(18,2))) AS DOUBLE) AS sum_totalprice
+       sum(o_totalprice) AS sum_totalprice
 FROM raw_orders
 GROUP BY o_orderpriority, o_orderstatus
 """
@@ -128,7 +126,7 @@ def supply_totals_per_supplier(spark: SparkSession, lake: str) -> DataFrame:
         ["ps_suppkey"],
         [
             F.sum(F.col("ps_availqty").cast("bigint")).alias("total_availqty"),
-            exact_sum("ps_supplycost").alias("total_supplycost"),
+            F.sum("ps_supplycost").alias("total_supplycost"),
         ],
     )
 
@@ -136,7 +134,7 @@ def supply_totals_per_supplier(spark: SparkSession, lake: str) -> DataFrame:
 SUPPLY_TOTALS_PER_SUPPLIER_SQL = """
 SELECT ps_suppkey,
        CAST(sum(ps_availqty) AS BIGINT) AS total_availqty,
-       CAST(sum(CAST(ps_supplycost AS DECIMAL(18,2))) AS DOUBLE) AS total_supplycost
+       sum(ps_supplycost) AS total_supplycost
 FROM raw_partsupp
 GROUP BY ps_suppkey
 """
@@ -145,12 +143,12 @@ GROUP BY ps_suppkey
 def mean_balance_by_segment(spark: SparkSession, lake: str) -> DataFrame:
     """Per ``c_mktsegment``: mean account balance, negative balances included."""
     customers = read_table(spark, lake, "raw_customer")
-    return group_stats(customers, ["c_mktsegment"], [exact_mean("c_acctbal").alias("avg_acctbal")])
+    return group_stats(customers, ["c_mktsegment"], [F.avg("c_acctbal").alias("avg_acctbal")])
 
 
 MEAN_BALANCE_BY_SEGMENT_SQL = """
 SELECT c_mktsegment,
-       CAST(sum(CAST(c_acctbal AS DECIMAL(18,2))) AS DOUBLE) / count(c_acctbal) AS avg_acctbal
+       avg(c_acctbal) AS avg_acctbal
 FROM raw_customer
 GROUP BY c_mktsegment
 """
@@ -207,8 +205,7 @@ GROUP BY l_shipmode
 def median_line_value_per_order(spark: SparkSession, lake: str) -> DataFrame:
     """Per ``l_orderkey``: median line value, never interpolated.
 
-    Exact lower median below 10,000 lines; above that the rank may be off by at most
-    lines / 10,000. The order holding a tenth of all lines is handled as a hot key.
+    The order holding a tenth of all lines is spread over its values.
     """
     lines = read_table(spark, lake, "raw_lineitem")
     return grouped_with_medians(lines, ["l_orderkey"], [], [("median_extendedprice", "l_extendedprice")])
@@ -281,7 +278,7 @@ def supply_cost_profile_per_supplier(spark: SparkSession, lake: str) -> DataFram
         "ps_partkey",
         "parts_count",
         [
-            exact_mean("ps_supplycost").alias("avg_supplycost"),
+            F.avg("ps_supplycost").alias("avg_supplycost"),
             F.min("ps_supplycost").alias("min_supplycost"),
             F.max("ps_supplycost").alias("max_supplycost"),
         ],
@@ -293,7 +290,7 @@ def supply_cost_profile_per_supplier(spark: SparkSession, lake: str) -> DataFram
 SUPPLY_COST_PROFILE_PER_SUPPLIER_SQL = """
 SELECT ps_suppkey,
        count(DISTINCT ps_partkey) AS parts_count,
-       CAST(sum(CAST(ps_supplycost AS DECIMAL(18,2))) AS DOUBLE) / count(ps_supplycost) AS avg_supplycost,
+       avg(ps_supplycost) AS avg_supplycost,
        quantile_disc(ps_supplycost, 0.5) AS mean_supplycost,
        min(ps_supplycost) AS min_supplycost,
        max(ps_supplycost) AS max_supplycost

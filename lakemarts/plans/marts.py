@@ -4,15 +4,15 @@ Publishing one mart:
 
 1. check that the raw tables carry every column the report reads (schema only);
 2. build the report and cast it to the mart's declared columns;
-3. write it as Parquet, replacing the mart folder's contents, range-partitioned and
-   sorted in output order into at most ``max_files`` files;
-4. only then drop any earlier definition of the table and register it again over the
-   new files, with the declared columns.
+3. write it as Parquet, range-partitioned and sorted in output order into at most
+   ``max_files`` files, to the one of the mart's two version folders that its name does not
+   point at;
+4. only then drop any earlier definition of the table and register it again over the new
+   files, with the declared columns.
 
-A failure in steps 1 to 3 raises before the catalog is touched, so the name keeps
-pointing at the last complete write. Between the start of an overwrite and the
-re-registration, readers of the old name see an empty or partial folder; this is the
-same guarantee as dropping and re-creating an external table after an in-place write.
+A failure in steps 1 to 3 leaves the name pointing at the last complete write, whose files
+are not touched. They stay until the next publication but one writes over them, so a mart
+takes up to twice its size.
 
 A refresh publishes all five. They are independent: each is attempted even when another
 fails, and the refresh then raises naming every failed mart. Every step replaces what an
@@ -25,20 +25,18 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemarts.plans.reports import REPORTS, ReportSpec, conform
-from lakemarts.sources.catalog import ensure_database, quote, register_parquet_table
+from lakemarts.sources.catalog import ensure_database, quote, register_parquet_table, table_location
 from lakemarts.sources.inputs import check_columns, column_check_table
-from lakemarts.sources.lake import RAW_TABLES, output_root, read_tables, write_sorted
+from lakemarts.sources.lake import RAW_TABLES, concurrently, output_root, read_tables, resolved, write_sorted
 
 log = logging.getLogger(__name__)
 
 MART_DATABASE_CONF = "lakemarts.mart.database"
-DEFAULT_DATABASE = "marts"
 MART_NAMES = ("customers", "lineitems", "orders", "parts", "suppliers")
 
 
@@ -57,7 +55,8 @@ def raw_table(logical: str) -> str:
 
 
 def mart_database(spark: SparkSession) -> str:
-    return spark.conf.get(MART_DATABASE_CONF, None) or DEFAULT_DATABASE
+    """Database of the marts: ``lakemarts.mart.database``, else the session's current one."""
+    return spark.conf.get(MART_DATABASE_CONF, None) or spark.catalog.currentDatabase()
 
 
 def mart_location(spark: SparkSession, name: str, database: str | None = None) -> str:
@@ -116,6 +115,28 @@ def mart_inputs(name: str) -> list[str]:
     return [raw_table(t) for t in REPORTS[name].inputs]
 
 
+def complete_version(spark: SparkSession, location: str) -> str | None:
+    """The version folder of ``location`` that was completed last; None if none is complete."""
+    done = []
+    for version in (f"{location}/v0", f"{location}/v1"):
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{version}/_SUCCESS")
+        files = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(marker):
+            done.append((files.getFileStatus(marker).getModificationTime(), version))
+    return max(done)[1] if done else None
+
+
+def free_version(spark: SparkSession, table: str, location: str) -> str:
+    """The version folder of ``location`` to write next: not the one that readers use.
+
+    That is the one ``table`` points at or, in a session that does not know the table, the one
+    that was completed last.
+    """
+    used = table_location(spark, table) or complete_version(spark, location)
+    first, second = f"{location}/v0", f"{location}/v1"
+    return second if used and resolved(spark, used) == resolved(spark, first) else first
+
+
 def publish_report(
     spark: SparkSession,
     report: DataFrame,
@@ -124,9 +145,10 @@ def publish_report(
     location: str,
     max_files: int = 4,
 ) -> DataFrame:
-    """Write ``report`` sorted to ``location``, then (re)register it as ``table``."""
-    write_sorted(conform(report, spec.columns), location, spec.order_by, max_files)
-    return register_parquet_table(spark, table, location, spec.columns)
+    """Write ``report`` sorted to a version folder of ``location``, then (re)register it as ``table``."""
+    version = free_version(spark, table, location)
+    write_sorted(conform(report, spec.columns), version, spec.order_by, max_files)
+    return register_parquet_table(spark, table, version, spec.columns)
 
 
 def publish_mart(
@@ -198,8 +220,6 @@ def refresh_marts(
     raw = load_raw(spark, raw_root, required_raw_columns(REPORTS[n] for n in names))
     require_inputs(raw, names)
     ensure_database(spark, database)
-    parallelism = parallelism or len(names)
-
     def run(name: str) -> BaseException | None:
         started = time.perf_counter()
         try:
@@ -211,12 +231,30 @@ def refresh_marts(
         log.info("published mart %s.%s in %.1f s", database, name, time.perf_counter() - started)
         return None
 
-    if parallelism > 1:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(run, names))
-    else:
-        results = [run(n) for n in names]
+    results = concurrently(run, names, parallelism)
     failures = {n: e for n, e in zip(names, results) if e is not None}
     if failures:
         raise MartRefreshError(failures)
     return mart_row_counts(spark, database, names)
+
+
+class IncompleteMartError(RuntimeError):
+    """Raised after attaching marts of which some have no complete files; names them."""
+
+
+def attach_marts(spark: SparkSession, database: str | None = None, names: Sequence[str] = MART_NAMES) -> dict[str, DataFrame]:
+    """Register the marts ``names`` from the files of their last complete publication.
+
+    Needs nothing but the output folder, so a session with a new catalog can read the marts of
+    an earlier one. The files are not changed. A mart without complete files does not stop the
+    others; :class:`IncompleteMartError` then names all such marts.
+    """
+    database = database or mart_database(spark)
+    ensure_database(spark, database)
+    found = {n: complete_version(spark, mart_location(spark, n, database)) for n in names}
+    attached = {
+        n: register_parquet_table(spark, f"{database}.{n}", version, REPORTS[n].columns) for n, version in found.items() if version
+    }
+    if missing := [n for n, version in found.items() if not version]:
+        raise IncompleteMartError(f"marts without complete files: {', '.join(missing)}")
+    return attached

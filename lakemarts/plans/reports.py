@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from lakemarts.functions import (
     category_count,
-    exact_mean,
-    exact_sum,
     mean_day_diff,
     month_key,
 )
@@ -28,11 +26,10 @@ from lakemarts.operators import (
     grouped_profile,
     grouped_with_medians,
     order_nation,
-    part_supply_plan,
+    part_supply,
     with_geography,
 )
 from lakemarts.sources.inputs import CATEGORY, DATE, KEY, MEASURE
-from lakemarts.sources.lake import checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -58,25 +55,17 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
 
 BALANCE_PROFILE = ("avg_acctbal", "mean_acctbal", "min_acctbal", "max_acctbal")
 
-# The customer, supplier and parts reports have few groups, each large on large data, so
-# their median sketches are merged by as many reducers as there are groups, one sketch per
-# map task each. Looking for hot keys would sample the joined input, recomputing the
-# joins, for no gain; these reports leave the hot-key path off.
-FEW_GROUPS = {"hot_rows": 0}
-
-
 def balance_profile(c: str) -> dict:
     """Mean, median, minimum and maximum of a balance column, in mart naming, as
     :func:`grouped_profile` arguments."""
     return {
         "measures": [
-            exact_mean(c).alias("avg_acctbal"),
+            F.avg(c).alias("avg_acctbal"),
             F.min(c).alias("min_acctbal"),
             F.max(c).alias("max_acctbal"),
         ],
         "medians": [("mean_acctbal", c)],
         "order": BALANCE_PROFILE,
-        **FEW_GROUPS,
     }
 
 
@@ -96,8 +85,8 @@ def lineitems_summary(lineitem: DataFrame) -> DataFrame:
         ["l_orderkey"],
         [
             F.count("l_orderkey").alias("count"),
-            exact_sum("l_extendedprice").alias("sum_extendprice"),
-            exact_mean("l_tax").alias("mean_tax"),
+            F.sum("l_extendedprice").alias("sum_extendprice"),
+            F.avg("l_tax").alias("mean_tax"),
             mean_day_diff("l_receiptdate", "l_shipdate").alias("delivery_days"),
             category_count("l_returnflag", "A").alias("a_return_flags"),
             category_count("l_returnflag", "R").alias("r_return_flags"),
@@ -157,8 +146,8 @@ def orders_summary(orders: DataFrame, customer: DataFrame, nation: DataFrame) ->
     joined = order_nation(base, customer, nation).withColumn("o_month", month_key("o_orderdate"))
     return joined.groupBy("o_month", "n_name", "o_orderpriority").agg(
         F.count("o_orderkey").alias("orders_count"),
-        exact_mean("o_totalprice").alias("avg_order_price"),
-        exact_sum("o_totalprice").alias("sum_order_price"),
+        F.avg("o_totalprice").alias("avg_order_price"),
+        F.sum("o_totalprice").alias("sum_order_price"),
         F.min("o_totalprice").alias("min_order_price"),
         F.max("o_totalprice").alias("max_order_price"),
         category_count("o_orderstatus", "F").alias("f_order_status"),
@@ -298,41 +287,30 @@ def parts_summary(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nat
     Rows are supply offers, so a part offered by two suppliers of one nation counts once
     in ``parts_count`` but twice in ``size`` and in the price statistics. Offers whose
     part is missing form groups with ``parts_count`` 0; parts nobody offers are absent.
-
-    The distinct part count and the other measures are two aggregations over the joined
-    offers. When parts or suppliers are too large to broadcast, the joined offers are
-    checkpointed once to the session's checkpoint folder, so the offers are shuffled for
-    the joins only once and both aggregations read the result.
     """
-    offers, broadcast = part_supply_plan(
+    offers = part_supply(
         partsupp.select("ps_partkey", "ps_suppkey", "ps_supplycost"),
         part,
         supplier,
         nation,
         part_columns=("p_partkey", "p_type", "p_container", "p_size", "p_retailprice"),
     )
-    if not broadcast:
-        checkpoint_dir(offers.sparkSession)
-        offers = offers.select(
-            "n_name", "p_type", "p_container", "p_partkey", "p_size", "p_retailprice", "ps_supplycost"
-        ).checkpoint(eager=True)
     return grouped_profile(
         offers,
         ["n_name", "p_type", "p_container"],
         "p_partkey",
         "parts_count",
         [
-            exact_mean("p_retailprice").alias("avg_retailprice"),
+            F.avg("p_retailprice").alias("avg_retailprice"),
             F.sum("p_size").alias("size"),
             F.min("p_retailprice").alias("min_retailprice"),
             F.max("p_retailprice").alias("max_retailprice"),
-            exact_mean("ps_supplycost").alias("avg_supplycost"),
+            F.avg("ps_supplycost").alias("avg_supplycost"),
             F.min("ps_supplycost").alias("min_supplycost"),
             F.max("ps_supplycost").alias("max_supplycost"),
         ],
         medians=[("mean_retailprice", "p_retailprice"), ("mean_supplycost", "ps_supplycost")],
         order=[c for c, _ in PARTS_COLUMNS[4:]],
-        **FEW_GROUPS,
     )
 
 
@@ -384,16 +362,14 @@ def build_report(spec: ReportSpec, tables: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------------------------------
 # The same reports in plain SQL, with the input table names as ``str.format`` fields.
-# Money is summed as DECIMAL(18,2) and converted to DOUBLE once, the same exact value the
-# DataFrame code computes; means divide it by the count; ``quantile_disc(x, 0.5)`` is the
-# lower median.
+# ``quantile_disc(x, 0.5)`` is the lower median.
 
 LINE_SUMMARY_PER_ORDER_SQL = """
 SELECT l_orderkey,
        count(l_orderkey) AS count,
-       CAST(sum(CAST(l_extendedprice AS DECIMAL(18,2))) AS DOUBLE) AS sum_extendprice,
+       sum(l_extendedprice) AS sum_extendprice,
        quantile_disc(l_discount, 0.5) AS mean_discount,
-       CAST(sum(CAST(l_tax AS DECIMAL(18,2))) AS DOUBLE) / count(l_tax) AS mean_tax,
+       avg(l_tax) AS mean_tax,
        CAST(sum(date_diff('day', CAST(l_shipdate AS DATE), CAST(l_receiptdate AS DATE))) AS DOUBLE)
          / count(date_diff('day', CAST(l_shipdate AS DATE), CAST(l_receiptdate AS DATE))) AS delivery_days,
        count(*) FILTER (WHERE l_returnflag = 'A') AS a_return_flags,
@@ -415,8 +391,8 @@ WITH joined AS (
 )
 SELECT o_month, n_name, o_orderpriority,
        count(o_orderkey) AS orders_count,
-       CAST(sum(CAST(o_totalprice AS DECIMAL(18,2))) AS DOUBLE) / count(o_totalprice) AS avg_order_price,
-       CAST(sum(CAST(o_totalprice AS DECIMAL(18,2))) AS DOUBLE) AS sum_order_price,
+       avg(o_totalprice) AS avg_order_price,
+       sum(o_totalprice) AS sum_order_price,
        min(o_totalprice) AS min_order_price,
        max(o_totalprice) AS max_order_price,
        count(*) FILTER (WHERE o_orderstatus = 'F') AS f_order_status,
@@ -436,7 +412,7 @@ WITH joined AS (
 )
 SELECT r_name, n_name, c_mktsegment,
        count(DISTINCT c_custkey) AS unique_customers_count,
-       CAST(sum(CAST(c_acctbal AS DECIMAL(18,2))) AS DOUBLE) / count(c_acctbal) AS avg_acctbal,
+       avg(c_acctbal) AS avg_acctbal,
        quantile_disc(c_acctbal, 0.5) AS mean_acctbal,
        min(c_acctbal) AS min_acctbal,
        max(c_acctbal) AS max_acctbal
@@ -454,7 +430,7 @@ WITH joined AS (
 )
 SELECT r_name, n_name,
        count(DISTINCT s_suppkey) AS unique_supplers_count,
-       CAST(sum(CAST(s_acctbal AS DECIMAL(18,2))) AS DOUBLE) / count(s_acctbal) AS avg_acctbal,
+       avg(s_acctbal) AS avg_acctbal,
        quantile_disc(s_acctbal, 0.5) AS mean_acctbal,
        min(s_acctbal) AS min_acctbal,
        max(s_acctbal) AS max_acctbal
@@ -473,12 +449,12 @@ WITH joined AS (
 )
 SELECT n_name, p_type, p_container,
        count(DISTINCT p_partkey) AS parts_count,
-       CAST(sum(CAST(p_retailprice AS DECIMAL(18,2))) AS DOUBLE) / count(p_retailprice) AS avg_retailprice,
+       avg(p_retailprice) AS avg_retailprice,
        CAST(sum(p_size) AS BIGINT) AS size,
        quantile_disc(p_retailprice, 0.5) AS mean_retailprice,
        min(p_retailprice) AS min_retailprice,
        max(p_retailprice) AS max_retailprice,
-       CAST(sum(CAST(ps_supplycost AS DECIMAL(18,2))) AS DOUBLE) / count(ps_supplycost) AS avg_supplycost,
+       avg(ps_supplycost) AS avg_supplycost,
        quantile_disc(ps_supplycost, 0.5) AS mean_supplycost,
        min(ps_supplycost) AS min_supplycost,
        max(ps_supplycost) AS max_supplycost

@@ -1,59 +1 @@
 """Lake I/O, catalog publication and input checks."""
-
-from lakemarts.sources.catalog import ensure_database, quote, register_parquet_table
-from lakemarts.sources.inputs import (
-    CATEGORY,
-    DATE,
-    KEY,
-    MEASURE,
-    InputColumnsError,
-    check_columns,
-    column_check_table,
-    column_checks,
-)
-from lakemarts.sources.lake import (
-    OUTPUT_DIR_CONF,
-    RAW_LAYER_CONF,
-    RAW_TABLES,
-    checkpoint_dir,
-    copy_table,
-    land_tables,
-    limit_rows,
-    output_root,
-    overwrite_parquet,
-    preview,
-    read_table,
-    read_tables,
-    sample_copy,
-    table_path,
-    write_sorted,
-)
-
-__all__ = [
-    "CATEGORY",
-    "DATE",
-    "KEY",
-    "MEASURE",
-    "OUTPUT_DIR_CONF",
-    "RAW_LAYER_CONF",
-    "RAW_TABLES",
-    "InputColumnsError",
-    "check_columns",
-    "checkpoint_dir",
-    "column_check_table",
-    "column_checks",
-    "copy_table",
-    "ensure_database",
-    "land_tables",
-    "limit_rows",
-    "output_root",
-    "overwrite_parquet",
-    "preview",
-    "quote",
-    "read_table",
-    "read_tables",
-    "register_parquet_table",
-    "sample_copy",
-    "table_path",
-    "write_sorted",
-]

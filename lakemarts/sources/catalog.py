@@ -13,6 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+class ManagedTableError(ValueError):
+    """Raised instead of replacing a table whose files would be deleted with it."""
+
+
 def quote(identifier: str) -> str:
     """Backquote every part of a possibly qualified name."""
     return ".".join(f"`{p.replace('`', '``')}`" for p in identifier.split("."))
@@ -27,12 +31,23 @@ def register_parquet_table(
 ) -> DataFrame:
     """Expose the Parquet files at ``location`` as table ``name`` with the declared ``columns``.
 
-    Any earlier definition of the name is dropped first; its files are left alone. Only
+    Any earlier definition of the name is dropped first; its files are left alone. A table whose
+    files the catalog owns would lose them, so such a name raises :class:`ManagedTableError`. Only
     the declared columns are exposed, in their order and with their types. Returns the
     table read by name.
     """
     ddl = ", ".join(f"{quote(c)} {t}" for c, t in columns)
     loc = location.replace("'", "\\'")
+    if spark.catalog.tableExists(quote(name)) and spark.catalog.getTable(quote(name)).tableType == "MANAGED":
+        raise ManagedTableError(f"{name} is a managed table; dropping it would delete its files")
     spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
     spark.sql(f"CREATE TABLE {quote(name)} ({ddl}) USING parquet LOCATION '{loc}'")
     return spark.table(name)
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Where the files of a registered table lie; None if there is no such table."""
+    if not spark.catalog.tableExists(quote(name)):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None

@@ -12,9 +12,11 @@ target, which is what a later reader will see.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,18 @@ RAW_TABLES = (
 )
 
 
+T = TypeVar("T")
+R = TypeVar("R")
+
+
+def concurrently(function: Callable[[T], R], items: Iterable[T], workers: int | None = None) -> list[R]:
+    """``function`` of every item, in threads whose Spark jobs belong to the caller's job group."""
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=workers or max(1, len(items))) as pool:
+        # Wrapped once per item, as each thread needs its own copy of the job's properties.
+        return [f.result() for f in [pool.submit(inheritable_thread_target(function), x) for x in items]]
+
+
 def table_path(root: str, table: str) -> str:
     """Location of ``table`` under a lake root."""
     return f"{root.rstrip('/')}/{table}.parquet"
@@ -48,16 +62,42 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 def read_tables(spark: SparkSession, root: str, tables: Sequence[str]) -> dict[str, DataFrame]:
     """The tables as DataFrames; their footers are read concurrently (one small job each)."""
     tables = list(tables)
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        frames = list(pool.map(lambda t: read_table(spark, root, t), tables))
-    return dict(zip(tables, frames))
+    return dict(zip(tables, concurrently(lambda t: read_table(spark, root, t), tables)))
+
+
+def resolved(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and without a trailing slash, so that equal places compare equal."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+    place = files.resolvePath(hadoop) if files.exists(hadoop) else files.makeQualified(hadoop)
+    return place.toString().rstrip("/")
+
+
+class OverlapError(ValueError):
+    """Raised when a copy's target equals, contains or lies inside its source."""
+
+
+def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
+    """Raise :class:`OverlapError` if writing ``target`` would touch ``source``."""
+    a, b = resolved(spark, source) + "/", resolved(spark, target) + "/"
+    if a.startswith(b) or b.startswith(a):
+        raise OverlapError(f"the target {target} overlaps the source {source}")
+
+
+def unshared(master: str, warehouse: str) -> bool:
+    """Whether ``warehouse`` is the folder Spark makes where it starts, on a cluster that cannot see it."""
+    is_local_file = "://" not in warehouse and warehouse.startswith(("/", "file:")) or warehouse.startswith("file:")
+    return not master.startswith("local") and is_local_file and warehouse.endswith("/spark-warehouse")
 
 
 def output_root(spark: SparkSession) -> str:
     """Folder for the jobs' output: ``lakemarts.output.dir``, else ``<warehouse>/lakemarts``."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/lakemarts"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if unshared(spark.sparkContext.master, warehouse):
+            raise ValueError(f"executors do not share {warehouse}: set {OUTPUT_DIR_CONF} or spark.sql.warehouse.dir")
+        root = f"{warehouse}/lakemarts"
     return root.rstrip("/")
 
 
@@ -99,7 +139,11 @@ def write_sorted(
 
 
 def copy_table(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Copy the Parquet table at URI ``source`` to URI ``target``; return the target's rows."""
+    """Copy the Parquet table at URI ``source`` to URI ``target``; return the target's rows.
+
+    Raises :class:`OverlapError`, with nothing written, if the target would touch the source.
+    """
+    refuse_overlap(spark, source, target)
     return overwrite_parquet(spark.read.parquet(source), target)
 
 
@@ -113,11 +157,10 @@ def land_tables(
     counted on what was written; the count runs as one Spark job over all landed folders.
     """
 
-    def land(t: str) -> DataFrame:
-        return copy_table(spark, table_path(source_root, t), table_path(raw_root, t))
-
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        landed = list(pool.map(land, tables))
+    places = {t: (table_path(source_root, t), table_path(raw_root, t)) for t in tables}
+    for source, target in places.values():
+        refuse_overlap(spark, source, target)
+    landed = concurrently(lambda t: copy_table(spark, *places[t]), tables)
     counts = [
         df.groupBy().count().select(F.lit(t).alias("table_name"), F.col("count").alias("row_count"))
         for t, df in zip(tables, landed)
@@ -148,8 +191,10 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
 def sample_copy(spark: SparkSession, source: str, target: str, n: int = 100, preview_rows: int = 20) -> DataFrame:
     """Copy at most ``n`` rows of the table at ``source`` to ``target`` and show them.
 
-    The preview is read from the target after the write, so it shows what was written.
+    The preview is read from the target after the write, so it shows what was written. Raises
+    :class:`OverlapError`, with nothing written, if the target would touch the source.
     """
+    refuse_overlap(spark, source, target)
     written = overwrite_parquet(spark.read.parquet(source).limit(n), target)
     written.show(preview_rows, truncate=False)
     return written

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, scratch folders, and a SQL comparison helper.
+"""Shared fixtures: one local Spark session and scratch folders.
 
 The folder holding the test tables (``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd``) comes
 from the ``TEST_DATA_DIR`` environment variable.
@@ -6,13 +6,10 @@ from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
-import math
 import os
-from collections.abc import Iterable
 
-import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def data_dir(name: str) -> str:
@@ -51,40 +48,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with each Parquet table of ``folder`` as a view of its name."""
-    con = duckdb.connect()
-    for f in sorted(os.listdir(folder)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
-    return con
-
-
-def _cell(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return None
-    if isinstance(v, float):
-        return repr(v)
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    return str(v)
-
-
-def canonical(rows: Iterable[Iterable]) -> list[tuple]:
-    """Rows as sorted tuples of text, floats compared exactly, NULL sorting first."""
-    out = [tuple(_cell(v) for v in r) for r in rows]
-    return sorted(out, key=lambda t: tuple((x is not None, x or "") for x in t))
-
-
-def assert_matches_sql(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """``df`` has the same column names and the same bag of values as ``sql``."""
-    cur = con.execute(sql)
-    names = [d[0] for d in cur.description]
-    expected = canonical(cur.fetchall())
-    assert df.columns == names
-    got = canonical(tuple(r) for r in df.collect())
-    assert len(got) == len(expected)
-    assert got == expected
-    return len(got)

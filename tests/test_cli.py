@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from lakemarts.cli import run
+from lakemarts.cli import catalog_lasts, run
 
 
 def test_refresh_command_publishes_the_marts(spark, odd):
@@ -38,3 +38,7 @@ def test_check_and_land_commands(spark, odd, tmp_path):
 def test_bad_file_counts_are_rejected(spark, odd):
     with pytest.raises(SystemExit):
         run(spark, ["refresh", odd, "--max-files", "lineitems"])
+
+
+def test_an_in_memory_catalog_does_not_last(spark):
+    assert not catalog_lasts(spark)

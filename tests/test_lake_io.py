@@ -7,11 +7,14 @@ import io
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import canonical
+from table_compare import canonical
 from lakemarts.sources.lake import (
     RAW_TABLES,
+    OverlapError,
+    concurrently,
     copy_table,
     land_tables,
     limit_rows,
@@ -120,3 +123,28 @@ def test_land_tables_copies_every_raw_table(spark, odd, tmp_path):
         assert landed.schema == src.schema
     again = {r.table_name: r.row_count for r in land_tables(spark, odd, raw).collect()}
     assert again == counts
+
+
+def test_copies_never_touch_their_source(spark, odd, tmp_path):
+    root = str(tmp_path / "lake")
+    for t in RAW_TABLES:
+        read_table(spark, odd, t).write.parquet(table_path(root, t))
+    table = table_path(root, "raw_region")
+    before = {t: part_files(table_path(root, t)) for t in RAW_TABLES}
+    for target in (table, f"file:{table}/", f"{table}/inside", root):
+        with pytest.raises(OverlapError):
+            copy_table(spark, table, target)
+        with pytest.raises(OverlapError):
+            sample_copy(spark, table, target)
+    with pytest.raises(OverlapError):
+        land_tables(spark, root, root + "/")
+    assert {t: part_files(table_path(root, t)) for t in RAW_TABLES} == before
+
+
+def test_threads_keep_the_job_group(spark):
+    spark.sparkContext.setJobGroup("together", "jobs of one caller")
+    try:
+        assert concurrently(lambda n: spark.range(n).count(), [3, 5]) == [3, 5]
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("together")) >= 2
+    finally:
+        spark.sparkContext._jsc.sc().clearJobGroup()

@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import canonical
+from table_compare import canonical
 from lakemarts.plans.marts import (
     MART_NAMES,
+    IncompleteMartError,
     MartRefreshError,
+    attach_marts,
     input_checks,
     load_raw,
     publish_mart,
@@ -19,15 +21,11 @@ from lakemarts.plans.marts import (
     refresh_marts,
 )
 from lakemarts.plans.reports import REPORTS, SUPPLIERS
-from lakemarts.sources.catalog import register_parquet_table
+from lakemarts.sources.catalog import ManagedTableError, register_parquet_table
 from lakemarts.sources.inputs import InputColumnsError
 from lakemarts.sources.lake import RAW_TABLES, read_table, table_path
 
 
-def part_files(folder):
-    return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
-
-
 def test_registered_table_exposes_only_declared_columns(spark, sf001):
     cols = [("ps_partkey", "bigint"), ("ps_suppkey", "bigint"), ("ps_supplycost", "double")]
     location = table_path(sf001, "raw_partsupp")
@@ -54,11 +52,11 @@ def test_published_mart_has_declared_types_and_sorted_files(spark, sf001, tmp_pa
     spec = REPORTS["lineitems"]
     table = spark.table("test_marts.lineitems")
     assert [(f.name, f.dataType.simpleString()) for f in table.schema.fields] == list(spec.columns)
-    files = part_files(location)
+    files = sorted(f.removeprefix("file://") for f in table.inputFiles())
     assert 1 <= len(files) <= 4
     last = None
     for f in files:
-        keys = pq.read_table(os.path.join(location, f), columns=["l_orderkey"]).column(0).to_pylist()
+        keys = pq.read_table(f, columns=["l_orderkey"]).column(0).to_pylist()
         assert keys == sorted(keys)
         assert last is None or keys[0] > last
         last = keys[-1]
@@ -78,21 +76,48 @@ def test_second_publish_with_fewer_rows_replaces_the_first(spark, sf001, tmp_pat
     table = spark.table("test_marts2.suppliers")
     assert table.count() < first
     assert canonical(table.collect()) == canonical(fewer.select(*SUPPLIERS.column_names).collect())
-    assert len(part_files(location)) <= 4
+    assert len(table.inputFiles()) <= 4
 
 
-def test_failed_build_does_not_touch_the_published_table(spark, sf001, tmp_path):
+def test_failure_inside_the_write_keeps_the_published_rows(spark, sf001, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS test_marts3")
     location = str(tmp_path / "suppliers")
     raw = load_raw(spark, sf001, ["raw_supplier", "raw_nation", "raw_region"])
     good = SUPPLIERS.build(raw["raw_supplier"], raw["raw_nation"], raw["raw_region"])
     publish_report(spark, good, SUPPLIERS, "test_marts3.suppliers", location)
     before = canonical(spark.table("test_marts3.suppliers").collect())
-    # Made up for the test: a column whose cast fails while the rows are written.
-    broken = good.withColumn("unique_supplers_count", F.lit("not a number").cast("bigint"))
-    with pytest.raises(Exception):
-        publish_report(spark, broken, SUPPLIERS, "test_marts3.suppliers", str(tmp_path / "other"))
-    assert canonical(spark.table("test_marts3.suppliers").collect()) == before
+    # Made up for the test: a row that fails while it is written.
+    fails = F.when(F.col("unique_supplers_count") > 0, F.raise_error(F.lit("broken row")).cast("bigint"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="broken row"):
+            publish_report(spark, good.withColumn("unique_supplers_count", fails), SUPPLIERS, "test_marts3.suppliers", location)
+        spark.catalog.refreshTable("test_marts3.suppliers")
+        assert canonical(spark.table("test_marts3.suppliers").collect()) == before
+    publish_report(spark, good.limit(2), SUPPLIERS, "test_marts3.suppliers", location)
+    assert spark.table("test_marts3.suppliers").count() == 2
+
+
+def test_marts_are_readable_by_their_plain_names(spark, odd):
+    assert publish_mart(spark, odd, "customers").count() == spark.table("customers").count()
+
+
+def test_marts_can_be_attached_again_from_their_files(spark, odd):
+    refresh_marts(spark, odd, database="test_again")
+    rows = {n: canonical(spark.table(f"test_again.{n}").collect()) for n in MART_NAMES}
+    for n in MART_NAMES:
+        spark.sql(f"DROP TABLE test_again.{n}")
+    assert set(attach_marts(spark, "test_again")) == set(MART_NAMES)
+    assert {n: canonical(spark.table(f"test_again.{n}").collect()) for n in MART_NAMES} == rows
+    with pytest.raises(IncompleteMartError, match="customers, lineitems, orders, parts, suppliers"):
+        attach_marts(spark, "test_never_published")
+
+
+def test_managed_tables_are_not_replaced(spark, tmp_path):
+    spark.range(3).write.saveAsTable("test_managed")
+    with pytest.raises(ManagedTableError):
+        register_parquet_table(spark, "test_managed", str(tmp_path), [("id", "bigint")])
+    assert spark.table("test_managed").count() == 3
+    spark.sql("DROP TABLE test_managed")
 
 
 def test_input_checks_cover_every_read_column(spark, sf001):

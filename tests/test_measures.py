@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
-import random
 
 import pytest
 
@@ -12,71 +10,12 @@ from lakemarts.functions import (
     category_count,
     day_diff,
     equals,
-    exact_mean,
-    exact_sum,
     indicator,
-    lower_median,
     mean_day_diff,
     month_key,
 )
 
 
-def rank_range(values, v):
-    """1-based ranks that value ``v`` occupies in ascending ``values``."""
-    s = sorted(values)
-    lo = s.index(v) + 1
-    hi = len(s) - s[::-1].index(v)
-    return lo, hi
-
-
-def test_lower_median_does_not_interpolate(spark):
-    df = spark.createDataFrame([(1, float(v)) for v in (1, 2, 3, 4)] + [(2, 5.0)] + [(3, None)], "k int, x double")
-    got = dict(df.groupBy("k").agg(lower_median("x").alias("m")).collect())
-    assert got == {1: 2.0, 2: 5.0, 3: None}
-
-
-@pytest.mark.parametrize("n", [2, 7, 4_999, 6_000, 9_999])
-def test_lower_median_is_exact_below_ten_thousand(spark, n):
-    rng = random.Random(n)
-    values = [float(rng.randrange(0, 1_000_000)) for _ in range(n)]
-    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(8)
-    m = df.agg(lower_median("x").alias("m")).first().m
-    lo, hi = rank_range(values, m)
-    target = math.ceil(n / 2)
-    assert lo <= target <= hi
-
-
-def test_lower_median_rank_error_is_bounded_on_large_groups(spark):
-    n = 60_000
-    rng = random.Random(7)
-    values = [float(rng.randrange(0, 10_000_000)) for _ in range(n)]
-    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(8)
-    m = df.agg(lower_median("x").alias("m")).first().m
-    lo, hi = rank_range(values, m)
-    target = math.ceil(n / 2)
-    err = 0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
-    assert err <= n / 10_000
-
-
-def test_exact_sum_and_mean_do_not_depend_on_partitioning(spark):
-    rng = random.Random(3)
-    cents = [rng.randrange(-10_000_000, 10_000_000) for _ in range(5_000)]
-    values = [c / 100 for c in cents]
-    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
-    expected_sum = sum(cents) / 100
-    expected_mean = (sum(cents) / 100) / len(cents)
-    for parts in (1, 3, 8):
-        row = df.repartition(parts).agg(exact_sum("x").alias("s"), exact_mean("x").alias("m")).first()
-        assert row.s == expected_sum
-        assert row.m == expected_mean
-
-
-def test_exact_sum_and_mean_of_no_values_are_null(spark):
-    df = spark.createDataFrame([(1, None), (1, None)], "k int, x double")
-    row = df.groupBy("k").agg(exact_sum("x").alias("s"), exact_mean("x").alias("m")).first()
-    assert row.s is None and row.m is None
-
-
 def test_category_counts_match_exactly_and_never_null(spark):
     rows = [("F",), ("f",), (" O",), ("O",), (None,), ("X",), ("F",)]
     df = spark.createDataFrame(rows, "s string")

@@ -1,100 +1,35 @@
-"""Grouped medians with hot keys taken through mergeable sketches and exact rank checks."""
+"""Grouped sums, means and lower medians against brute force."""
 
 from __future__ import annotations
 
-import contextlib
-import io
 import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, canonical, duck_for
-from lakemarts.functions import lower_median
-from lakemarts.operators import medians
-from lakemarts.operators.medians import grouped_with_medians, hot_keys
-from lakemarts.plans import breakdowns, mart_jobs
+from lakemarts.operators import grouped_with_medians
+from lakemarts.plans.reports import LINEITEMS
 
 
-def rank_error(values, v):
-    s = sorted(values)
-    lo = s.index(v) + 1
-    hi = len(s) - s[::-1].index(v)
-    target = math.ceil(len(s) / 2)
-    return 0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
-
-
-@pytest.fixture
-def low_hot_threshold(spark):
-    spark.conf.set("lakemarts.median.hotRows", "1000")
-    spark.conf.set("lakemarts.median.hotMinTasks", "1")
-    yield
-    spark.conf.unset("lakemarts.median.hotRows")
-    spark.conf.unset("lakemarts.median.hotMinTasks")
-
-
-@pytest.fixture
-def any_task_count(spark):
-    spark.conf.set("lakemarts.median.hotMinTasks", "1")
-    yield
-    spark.conf.unset("lakemarts.median.hotMinTasks")
-
-
-def test_hot_order_found_by_the_sample(spark, sf001):
-    lines = spark.read.parquet(f"{sf001}/raw_lineitem.parquet")
-    hot = hot_keys(lines, ["l_orderkey"], 1000)
-    assert [r.l_orderkey for r in hot.collect()] == [1]
-    assert hot_keys(lines, ["l_orderkey"], 1_000_000) is None
-    # The table is one file, so the order is in one map task: not worth the hot-key path.
-    assert hot_keys(lines, ["l_orderkey"], 1000, min_tasks=2) is None
-
-
-@pytest.mark.parametrize(
-    "job,sql",
-    [
-        (breakdowns.median_line_value_per_order, breakdowns.MEDIAN_LINE_VALUE_PER_ORDER_SQL),
-        (mart_jobs.publish_lineitems_mart, mart_jobs.LINEITEMS_MART_SQL),
-        (breakdowns.supply_cost_profile_per_supplier, breakdowns.SUPPLY_COST_PROFILE_PER_SUPPLIER_SQL),
-    ],
-    ids=["median_per_order", "lineitems_mart", "cost_profile"],
-)
-def test_hot_path_is_exact_below_ten_thousand_values(spark, sf001, low_hot_threshold, job, sql):
-    assert assert_matches_sql(job(spark, sf001), duck_for(sf001), sql) > 0
-
-
-def test_large_hot_key_is_within_the_rank_bound(spark, any_task_count):
+def test_hot_small_and_empty_groups_have_exact_lower_medians(spark):
     rng = random.Random(11)
     hot = [float(rng.randrange(0, 10**9)) for _ in range(200_000)]
-    small = [float(v) for v in (3, 1, 2, 4)]
-    # Made-up groups: key 1 is hot, key 2 small, key 3 has only NULLs.
-    rows = [(1, v) for v in hot] + [(2, v) for v in small] + [(3, None), (3, None)]
+    # Made-up groups: key 1 holds nearly all rows, key 3 only NULLs, and one key is NULL.
+    rows = [(1, v) for v in hot] + [(2, v) for v in (3.0, 1.0, 2.0, 4.0)] + [(3, None), (3, None), (None, 5.0)]
     df = spark.createDataFrame(rows, "k bigint, x double").repartition(8)
-    got = {r.k: r.m for r in grouped_with_medians(df, ["k"], [F.count("x").alias("n")], [("m", "x")], hot_rows=10_000).collect()}
-    assert got[1] in set(hot)
-    assert rank_error(hot, got[1]) <= len(hot) / 10_000
-    assert got[2] == 2.0
-    assert got[3] is None
-
-
-def test_missed_candidates_fall_back_to_the_sketch(spark, monkeypatch, any_task_count):
-    rng = random.Random(12)
-    hot = [float(rng.randrange(0, 10**9)) for _ in range(50_000)]
-    df = spark.createDataFrame([(1, v) for v in hot] + [(2, 7.0)], "k bigint, x double").repartition(8)
-    # A tiny sketch and a zero tolerance make the candidate miss.
-    monkeypatch.setattr(medians, "COARSE_K", 8)
-    monkeypatch.setattr(medians, "FINE_K", 8)
-    monkeypatch.setattr(medians, "BRACKET", 0.0001)
-    monkeypatch.setattr(medians, "RANK_ERROR_DIVISOR", 10**12)
-    got = canonical(grouped_with_medians(df, ["k"], [], [("m", "x")], hot_rows=10_000).collect())
-    plain = canonical(df.groupBy("k").agg(lower_median("x").alias("m")).collect())
-    assert got == plain
-
-
-def test_hot_keys_are_masked_out_of_the_main_sketch(spark, sf001, low_hot_threshold):
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        breakdowns.median_line_value_per_order(spark, sf001).explain("formatted")
-    plan = out.getvalue()
-    assert "percentile_approx(CASE WHEN" in plan
-    assert "Scan ExistingRDD" in plan
+    got = {r.k: (r.n, r.m) for r in grouped_with_medians(df, ["k"], [F.count("x").alias("n")], [("m", "x")]).collect()}
+    middle = sorted(hot)[math.ceil(len(hot) / 2) - 1]
+    assert got == {1: (200_000, middle), 2: (4, 2.0), 3: (0, None), None: (1, 5.0)}
+
+
+def test_sums_and_means_do_not_round_their_inputs(spark):
+    row = ("2024-01-01", "2024-01-03", "A")
+    lines = spark.createDataFrame(
+        [(1, 0.004, 0.1, 0.0825, *row), (1, 0.004, 0.2, 0.0825, *row), (1, 0.004, 0.3, 0.0825, *row)],
+        "l_orderkey bigint, l_extendedprice double, l_discount double, l_tax double, l_shipdate string, l_receiptdate string, l_returnflag string",
+    )
+    got = LINEITEMS.build(lines).first()
+    assert got.sum_extendprice == pytest.approx(0.012)
+    assert got.mean_tax == pytest.approx(0.0825)
+    assert got.mean_discount == 0.2

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lakemarts.operators import checked_broadcast, left_lookup
+from lakemarts.operators import left_lookup
 from lakemarts.plans import breakdowns, lookups, row_views
 from lakemarts.plans.marts import build_mart, load_raw, mart_inputs
 from lakemarts.plans.reports import REPORTS
@@ -58,23 +58,15 @@ def test_small_dimensions_are_broadcast(spark, sf001, name):
     assert "BroadcastExchange" in plan
 
 
-def test_large_dimension_falls_back_to_a_shuffle_join(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_building_a_report_starts_no_job(spark, sf001):
+    raw = {name: load_raw(spark, sf001, mart_inputs(name)) for name in REPORTS}
+    spark.sparkContext.setJobGroup("building", "reports are lazy")
     try:
-        facts = spark.range(100).select(F.col("id").alias("k"))
-        dim = spark.range(100).select(F.col("id").alias("d"), (F.col("id") * 2).alias("v"))
-        assert "BroadcastHashJoin" in plan_text(left_lookup(facts, dim, "k", "d", ["v"], broadcast_max_rows=1000))
-        assert "BroadcastHashJoin" not in plan_text(left_lookup(facts, dim, "k", "d", ["v"], broadcast_max_rows=10))
-        assert checked_broadcast(dim, 10) is dim
+        for name in REPORTS:
+            build_mart(raw[name], name)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-def test_distinct_count_is_not_planned_with_the_median(spark, sf001):
-    plan = plan_text(breakdowns.supply_cost_profile_per_supplier(spark, sf001))
-    for line in plan.splitlines():
-        if "percentile_approx" in line and line.strip().startswith("Functions"):
-            assert "distinct" not in line
+        spark.sparkContext._jsc.sc().clearJobGroup()
 
 
 def test_aggregations_combine_before_the_shuffle(spark, sf001):
@@ -102,7 +94,7 @@ def test_null_keys_spread_in_a_shuffled_join(spark):
             F.when(F.col("id") % 10 == 0, F.col("id") % 50).alias("k"), F.col("id").alias("v")
         )
         dim = spark.range(-2_000, 50).select(F.col("id").alias("d"), (F.col("id") * 2).alias("w"))
-        out = left_lookup(facts, dim, "k", "d", ["w"], broadcast_max_rows=10)
+        out = left_lookup(facts, dim, "k", "d", ["w"])
         plan = plan_text(out)
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
         got = sorted((r.v, r.k, r.w) for r in out.collect())
@@ -110,19 +102,3 @@ def test_null_keys_spread_in_a_shuffled_join(spark):
         assert got == want
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-def test_parts_joins_run_once_when_shuffled(spark, sf001):
-    raw = load_raw(spark, sf001, mart_inputs("parts"))
-    spark.conf.set("lakemarts.broadcast.maxRows", "0")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = plan_text(build_mart(raw, "parts"))
-    finally:
-        spark.conf.unset("lakemarts.broadcast.maxRows")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # Both aggregations read the checkpointed offers, so the only join left is the one
-    # that puts the two per-group results side by side.
-    assert plan.count("Scan parquet") == 0
-    assert len(re.findall(r"^\(\d+\) Scan ExistingRDD", plan, flags=re.M)) == 2
-    assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, flags=re.M)) == 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from lakemarts.plans.lake_jobs import raw_layer
 from lakemarts.plans.marts import mart_database, mart_location
-from lakemarts.sources.lake import checkpoint_dir, output_root, table_path
+from lakemarts.sources.lake import checkpoint_dir, output_root, table_path, unshared
 
 
 def test_output_root_defaults_under_the_warehouse(spark):
@@ -28,6 +28,13 @@ def test_settings_move_output_database_and_raw_layer(spark, tmp_path):
             spark.conf.unset(key)
 
 
+def test_a_cluster_does_not_write_to_the_folder_it_started_in():
+    assert unshared("yarn", "file:/home/user/spark-warehouse")
+    assert not unshared("local[4]", "file:/home/user/spark-warehouse")
+    assert not unshared("yarn", "hdfs://lake/spark-warehouse")
+    assert not unshared("yarn", "file:/shared/warehouse")
+
+
 def test_checkpoint_folder_is_kept_when_set(spark):
     before = spark.sparkContext.getCheckpointDir()
     assert checkpoint_dir(spark) == before
