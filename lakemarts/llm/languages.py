@@ -69,7 +69,8 @@ def learn(training: DataFrame, text: str = "text", language: str = "lang") -> La
     table = counted.toPandas()
     names = tuple(sorted(table["language"].unique()))
     counts = np.full((FEATURES, len(names)), SMOOTHING)
-    counts[table["feature"], [names.index(x) for x in table["language"]]] += table["n"]
+    languages = np.array([names.index(x) for x in table["language"]], np.int64)
+    counts[table["feature"].to_numpy(np.int64), languages] += table["n"]
     return LanguageModel(names, counts / counts.sum(axis=0))
 
 

@@ -93,7 +93,10 @@ def learn(
     documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
     training_rows: int = TRAINING_ROWS,
 ) -> np.ndarray:
-    """Classifier weights from at most ``training_rows`` labelled documents; needs both labels."""
+    """Classifier weights from at most ``training_rows`` labelled documents.
+
+    If these do not hold both labels, every text gets the same odds, even ones without any label.
+    """
     chosen = (
         labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
         .select(F.col(doc_id).alias("_id"), F.col(label).cast("double").alias("good"))
@@ -101,10 +104,12 @@ def learn(
         .limit(training_rows)
     )
     # At most training_rows pairs of numbers.
-    labelled = documents.join(F.broadcast(chosen), documents[doc_id] == chosen["_id"])
-    rows = with_properties(labelled, [F.col("good")], text).toPandas()
+    texts = documents.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_content"))
+    labelled = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id"))
+    rows = with_properties(labelled, [F.col("good")], "_content").toPandas()
     if rows["good"].nunique() < 2:
-        raise ValueError("the labelled documents must hold good and bad ones")
+        good = rows["good"].sum()
+        return np.append(np.zeros(PROPERTIES), np.log((good + 0.5) / (len(rows) - good + 0.5)))
     return fit_logistic(np.array(rows["properties"].tolist()), rows["good"].to_numpy())
 
 
