@@ -43,10 +43,10 @@ R = TypeVar("R")
 
 def concurrently(function: Callable[[T], R], items: Iterable[T], workers: int | None = None) -> list[R]:
     """``function`` of every item, in threads whose Spark jobs belong to the caller's job group."""
-    items = list(items)
+    items, session = list(items), SparkSession.active()
     with ThreadPoolExecutor(max_workers=workers or max(1, len(items))) as pool:
         # Wrapped once per item, as each thread needs its own copy of the job's properties.
-        return [f.result() for f in [pool.submit(inheritable_thread_target(function), x) for x in items]]
+        return [f.result() for f in [pool.submit(inheritable_thread_target(session)(function), x) for x in items]]
 
 
 def table_path(root: str, table: str) -> str:
