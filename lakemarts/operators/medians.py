@@ -17,21 +17,25 @@ from pyspark.sql import functions as F
 from lakemarts.operators.joins import join_on_keys
 
 
-def lower_medians(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """``keys`` and, as ``name``, the value ranked ceil(n / 2) among the n non-NULL values.
+def lower_medians(df: DataFrame, keys: Sequence[str], medians: Sequence[tuple[str, str]]) -> DataFrame:
+    """``keys`` and for each ``(name, column)`` the value ranked ceil(n / 2) among the n non-NULL values.
 
-    The median is one of the values, never between two: for 1, 2, 3, 4 it is 2. Groups
-    without a value have no row.
+    The median is one of the values, never between two: for 1, 2, 3, 4 it is 2. Groups without
+    any value have no row. All columns are counted in one pass over ``df``, so they take their
+    common type.
     """
+    values = F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).alias("value")) for i, (_, c) in enumerate(medians)])
     counts = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(*keys, F.col(column).alias("_value"))
+        df.select(*keys, F.explode(values).alias("_m"))
+        .where("_m.value is not null")
+        .groupBy(*keys, F.col("_m.i").alias("_i"), F.col("_m.value").alias("_value"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    group = Window.partitionBy(*keys)
+    group = Window.partitionBy(*keys, "_i")
     running = F.sum("_n").over(group.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = counts.withColumn("_up_to", running).withColumn("_half", F.ceil(F.sum("_n").over(group) / 2))
-    return ranked.where("_up_to >= _half and _up_to - _n < _half").select(*keys, F.col("_value").alias(name))
+    middle = ranked.where("_up_to >= _half and _up_to - _n < _half")
+    return middle.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, F.col("_value"))).alias(n) for i, (n, _) in enumerate(medians)])
 
 
 def grouped_with_medians(
@@ -47,6 +51,6 @@ def grouped_with_medians(
     if given, else the measures and the medians.
     """
     out = df.groupBy(*keys).agg(*measures) if measures else df.select(*keys).distinct()
-    for name, column in medians:
-        out = join_on_keys(out, lower_medians(df, keys, column, name), keys, "left")
+    if medians:
+        out = join_on_keys(out, lower_medians(df, keys, medians), keys, "left")
     return out.select(*keys, *order) if order else out
