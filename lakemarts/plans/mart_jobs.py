@@ -24,7 +24,7 @@ from lakemarts.plans.reports import (
     build_report,
     report_sql,
 )
-from lakemarts.sources.lake import read_tables
+from lakemarts.sources.lake import RAW_TABLES, read_tables
 
 
 def publish_customers_mart(spark: SparkSession, lake: str) -> DataFrame:
@@ -78,6 +78,17 @@ def raw_input_checks(spark: SparkSession, lake: str) -> DataFrame:
     return input_checks(spark, lake)
 
 
+def raw_column_types(spark: SparkSession, lake: str) -> DataFrame:
+    """``table_name, column_name, data_type`` of every raw column, from the files' schemas alone.
+
+    Types have Spark's short names (``bigint``, ``string``, ``timestamp_ntz``, ...), as in
+    :func:`raw_input_checks`.
+    """
+    tables = read_tables(spark, lake, RAW_TABLES)
+    rows = [(t, f.name.lower(), f.dataType.simpleString()) for t, df in tables.items() for f in df.schema.fields]
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string")
+
+
 def _shared_report(spark: SparkSession, lake: str, spec: ReportSpec) -> DataFrame:
     return build_report(spec, read_tables(spark, lake, spec.inputs))
 

@@ -25,6 +25,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -238,6 +239,25 @@ def refresh_marts(
     return mart_row_counts(spark, database, names)
 
 
+def mart_columns(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """``mart, position, column_name, data_type, value_count`` (non-NULL values) of each mart's columns."""
+    parts = []
+    for name, df in marts.items():
+        counted = df.agg(*[F.count(c).alias(c) for c in df.columns])
+        columns = [
+            F.struct(
+                F.lit(name).alias("mart"),
+                F.lit(i).alias("position"),
+                F.lit(f.name.lower()).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.col(f.name).alias("value_count"),
+            )
+            for i, f in enumerate(df.schema.fields, 1)
+        ]
+        parts.append(counted.select(F.inline(F.array(*columns))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 class IncompleteMartError(RuntimeError):
     """Raised after attaching marts of which some have no complete files; names them."""
 

@@ -16,10 +16,12 @@ from lakemarts.plans.marts import (
     attach_marts,
     input_checks,
     load_raw,
+    mart_columns,
     publish_mart,
     publish_report,
     refresh_marts,
 )
+from lakemarts.plans.mart_jobs import raw_column_types
 from lakemarts.plans.reports import REPORTS, SUPPLIERS
 from lakemarts.sources.catalog import ManagedTableError, register_parquet_table
 from lakemarts.sources.inputs import InputColumnsError
@@ -219,3 +221,14 @@ def test_upper_case_raw_columns_give_the_same_marts(spark, odd, tmp_path):
         upper = spark.table(f"test_upper.{name}")
         assert upper.columns == REPORTS[name].column_names
         assert canonical(upper.collect()) == canonical(spark.table(f"test_lower.{name}").collect())
+
+
+def test_every_raw_column_has_a_type(spark, odd):
+    rows = raw_column_types(spark, odd).collect()
+    assert len(rows) == 63
+    assert {r.data_type for r in rows} == {"bigint", "int", "double", "string", "date", "timestamp_ntz"}
+
+
+def test_mart_columns_count_their_values(spark):
+    df = spark.createDataFrame([(1, None), (2, "x")], "k bigint, s string")
+    assert [tuple(r) for r in mart_columns({"m": df}).collect()] == [("m", 1, "k", "bigint", 2), ("m", 2, "s", "string", 1)]
