@@ -1,6 +1,7 @@
 """Command line for scheduled runs.
 
     python -m lakemarts refresh RAW_ROOT [--database NAME] [--max-files lineitems=2000 ...]
+    python -m lakemarts update RAW_ROOT --since "2025-01-01 00:00:00" [--database NAME] [--max-files FILES]
     python -m lakemarts land SOURCE_ROOT [--raw-dir RAW_ROOT]
     python -m lakemarts check RAW_ROOT
 
@@ -20,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from lakemarts.plans.lake_jobs import land_raw_layer
-from lakemarts.plans.marts import input_checks, refresh_marts
+from lakemarts.plans.marts import input_checks, refresh_marts, update_lineitems_mart
 from lakemarts.sources.lake import RAW_LAYER_CONF
 
 
@@ -40,6 +41,11 @@ def parser() -> argparse.ArgumentParser:
     refresh.add_argument(
         "--max-files", nargs="*", type=_file_count, default=[], metavar="MART=FILES", help="files per mart"
     )
+    update = sub.add_parser("update", help="bring the lineitems mart up to date with newly loaded lines")
+    update.add_argument("raw_root", help="lake root holding the raw_* tables")
+    update.add_argument("--since", required=True, help="load time of the earliest new line")
+    update.add_argument("--database", default=None, help="catalog database of the marts")
+    update.add_argument("--max-files", type=int, default=4, help="files of the mart")
     land = sub.add_parser("land", help="copy the eight raw tables into the raw layer")
     land.add_argument("source_root", help="where the raw tables are delivered")
     land.add_argument("--raw-dir", default=None, help="raw layer root (else lakemarts.raw.dir)")
@@ -54,6 +60,8 @@ def run(spark: SparkSession, argv: Sequence[str]) -> int:
     if args.command == "refresh":
         files = dict(args.max_files)
         result = refresh_marts(spark, args.raw_root, database=args.database, max_files=files or 4)
+    elif args.command == "update":
+        result = update_lineitems_mart(spark, args.raw_root, args.since, args.database, args.max_files)
     elif args.command == "land":
         if args.raw_dir:
             spark.conf.set(RAW_LAYER_CONF, args.raw_dir)
@@ -76,7 +84,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = parser().parse_args(argv).command
     spark = SparkSession.builder.appName("lakemarts").getOrCreate()
     try:
-        if command == "refresh" and not catalog_lasts(spark):
+        if command in ("refresh", "update") and not catalog_lasts(spark):
             print(
                 "The session's catalog is in memory, so the marts' names would be gone when this command ends. "
                 "Configure a lasting one, such as spark.sql.catalogImplementation=hive.",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemarts.plans.marts import input_checks, publish_mart, refresh_marts
+from lakemarts.plans.marts import input_checks, mart_files, publish_mart, refresh_marts
 from lakemarts.plans.reports import (
     CUSTOMER_BALANCES_BY_SEGMENT_SQL,
     CUSTOMERS,
@@ -73,6 +73,12 @@ UNION ALL SELECT 'suppliers', count(*) FROM ({SUPPLIERS_MART_SQL})
 """
 
 
+def mart_file_layout(spark: SparkSession, lake: str) -> DataFrame:
+    """Rebuild and publish all five marts; the files of each and their key ranges."""
+    refresh_marts(spark, lake)
+    return mart_files(spark)
+
+
 def raw_input_checks(spark: SparkSession, lake: str) -> DataFrame:
     """Each raw column the marts read, its stored type, and whether the type is usable."""
     return input_checks(spark, lake)

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from lakemarts.plans.reports import REPORTS, ReportSpec, conform
 from lakemarts.sources.catalog import ensure_database, quote, register_parquet_table, table_location
+from lakemarts.sources.footers import file_range
 from lakemarts.sources.inputs import check_columns, column_check_table
 from lakemarts.sources.lake import RAW_TABLES, concurrently, output_root, read_tables, resolved, write_sorted
 
@@ -183,6 +184,52 @@ def publish_mart(
     return published.orderBy(*spec.order_by)
 
 
+def update_lineitems_mart(
+    spark: SparkSession, raw_root: str, since: str, database: str | None = None, max_files: int = 4
+) -> DataFrame:
+    """Bring the published ``lineitems`` mart up to date with the lines loaded at or after ``since``.
+
+    Orders with such lines are summarised anew from all their lines, as medians cannot be
+    continued from earlier ones; all other rows are taken over. The result is what a full build
+    gives, is published like one, and running the update again changes nothing. Returns the
+    published rows of the orders with new lines.
+    """
+    spec = REPORTS["lineitems"]
+    database = database or mart_database(spark)
+    table = f"{database}.lineitems"
+    raw = load_raw(spark, raw_root, ["raw_lineitem"])
+    lines = raw["raw_lineitem"]
+    loaded = F.col("l_loaded_at") >= F.lit(since).cast(lines.schema["l_loaded_at"].dataType)
+    changed = lines.where(loaded).select(F.col("l_orderkey").alias("_changed")).distinct()
+    is_changed = F.col("l_orderkey").eqNullSafe(F.col("_changed"))
+    anew = build_mart({"raw_lineitem": lines.join(changed, is_changed, "left_semi")}, "lineitems")
+    others = spark.table(table).join(changed, is_changed, "left_anti")
+    published = publish_report(spark, others.unionByName(anew), spec, table, mart_location(spark, "lineitems", database), max_files)
+    return published.join(changed, is_changed, "left_semi").orderBy(*spec.order_by)
+
+
+def mart_files(spark: SparkSession, database: str | None = None, names: Sequence[str] = MART_NAMES) -> DataFrame:
+    """The data files of the published marts, with the rows and the range of the first sort column of each.
+
+    One row per file: ``mart, file_number, file_count, row_count, null_keys, min_key, max_key``,
+    numbered by ascending ``min_key``, NULL first. Everything comes from the files' footers, so
+    sorted and bounded output can be checked without reading rows.
+    """
+    database = database or mart_database(spark)
+
+    def layout(name: str) -> list[tuple]:
+        key = REPORTS[name].order_by[0]
+        files = [file_range(spark, path, key) for path in spark.table(f"{quote(database)}.{quote(name)}").inputFiles()]
+        files.sort(key=lambda f: (f.least is not None, f.least))
+        as_text = lambda v: None if v is None else str(v)
+        return [(name, i, len(files), f.rows, f.nulls, as_text(f.least), as_text(f.greatest)) for i, f in enumerate(files, 1)]
+
+    rows = [row for found in concurrently(layout, names) for row in found]
+    return spark.createDataFrame(
+        rows, "mart string, file_number int, file_count int, row_count long, null_keys long, min_key string, max_key string"
+    )
+
+
 def mart_row_counts(spark: SparkSession, database: str, names: Sequence[str]) -> DataFrame:
     """``mart, row_count`` of the published tables, counted as one job."""
     parts = [

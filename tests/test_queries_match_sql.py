@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from table_compare import assert_matches_sql, duck_for
-from lakemarts.plans import breakdowns, lake_jobs, lookups, mart_jobs, row_views
+from lakemarts.plans import breakdowns, current_layer, lake_jobs, lookups, mart_jobs, references, row_views, trade
 
 JOBS = [
     (breakdowns.lines_per_supplier, breakdowns.LINES_PER_SUPPLIER_SQL),
@@ -50,6 +50,10 @@ JOBS = [
     (mart_jobs.publish_parts_mart, mart_jobs.PARTS_MART_SQL),
     (mart_jobs.publish_suppliers_mart, mart_jobs.SUPPLIERS_MART_SQL),
     (mart_jobs.refresh_all_marts, mart_jobs.MART_ROW_COUNTS_SQL),
+    (references.audit_references, references.REFERENCE_AUDIT_SQL),
+    (current_layer.build_current_layer, current_layer.CURRENT_LAYER_SQL),
+    (trade.nation_trade_flows, trade.NATION_TRADE_FLOWS_SQL),
+    (trade.suppliers_delaying_orders, trade.SUPPLIERS_DELAYING_ORDERS_SQL),
     (mart_jobs.orders_report, mart_jobs.ORDERS_REPORT_SQL),
     (mart_jobs.customers_report, mart_jobs.CUSTOMERS_REPORT_SQL),
     (mart_jobs.suppliers_report, mart_jobs.SUPPLIERS_REPORT_SQL),
