@@ -8,7 +8,7 @@ documents, so a passage that many documents share counts less.
 1. Texts with the same words are collapsed to the one with the smallest id.
 2. Improved consistent weighted sampling draws ``BANDS * ROWS`` shingles of each text such that
    two texts draw the same with a probability equal to their similarity. Texts that agree in all
-   draws of a band meet in a bucket; at 0.8 that happens with probability 0.9999.
+   draws of a band meet in a bucket; at 0.8 that happens with probability 0.998.
 3. In each bucket every text is compared with two members: the one with the smallest id, and one
    that differs from bucket to bucket. The number of pairs is thus linear however large a bucket
    is, and a link that is missed in one bucket is found through another.
@@ -33,7 +33,7 @@ from lakemarts.sources.lake import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 FEATURES = 1 << 18
-BANDS, ROWS = 24, 5
+BANDS, ROWS = 16, 5
 # Weights are rounded to this many steps per doubling when shingles are drawn.
 STEPS, LEVELS = 8, 128
 SLOTS = 1 << 13
