@@ -3,12 +3,16 @@
 The similarity of two texts is the weighted Jaccard similarity of their shingles, each weighted
 by TF-IDF; texts are near duplicates from :data:`SIMILARITY`, and so are texts linked through
 others. The document frequencies are those of hashed shingles (:data:`FEATURES` values) over all
-documents, so a passage that many documents share counts less.
+documents, so a passage that many documents share counts less. In a large group of near copies,
+though, what the copies share is common only because of the group. So the IDF lies between 1 and
+2, and texts whose shingles are as similar without any weights are near duplicates too. How often a
+shingle occurs in its text counts by its logarithm: a line repeated a hundred times doesn't make
+texts similar that share nothing else.
 
 1. Texts with the same words are collapsed to the one with the smallest id.
 2. Improved consistent weighted sampling draws ``BANDS * ROWS`` shingles of each text such that
    two texts draw the same with a probability equal to their similarity. Texts that agree in all
-   draws of a band meet in a bucket; at 0.8 that happens with probability 0.998.
+   draws of a band meet in a bucket; at 0.8 that happens with probability 0.9999.
 3. In each bucket every text is compared with two members: the one with the smallest id, and one
    that differs from bucket to bucket. The number of pairs is thus linear however large a bucket
    is, and a link that is missed in one bucket is found through another.
@@ -33,9 +37,9 @@ from lakemarts.sources.lake import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 FEATURES = 1 << 18
-BANDS, ROWS = 16, 5
-# Weights are rounded to this many steps per doubling when shingles are drawn.
-STEPS, LEVELS = 8, 128
+BANDS, ROWS = 24, 5
+# Weights, which are at least 1, are rounded to this many steps per doubling when shingles are drawn.
+STEPS, LEVELS = 24, 128
 SLOTS = 1 << 13
 
 
@@ -59,13 +63,18 @@ def count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def inverse_frequency(texts: DataFrame) -> np.ndarray:
-    """The IDF of every hashed shingle over the column ``text``: one number per feature."""
+    """The IDF of every hashed shingle over the column ``text``, from 1 (in all texts) to 2 (in none)."""
     counts = texts.select("text").mapInArrow(count_features, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
     table = counts.toPandas().set_index("feature")["n"]
     n = np.zeros(FEATURES)
     total = table.pop(-1) if -1 in table.index else 0
     n[table.index.to_numpy(np.int64)] = table.to_numpy()
-    return np.log((total + 1) / (n + 1)) + 1
+    return np.log((total + 2) / (n + 1)) / np.log(total + 2) + 1
+
+
+def tf_idf(h: np.ndarray, n: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Weights of shingles that occur ``n`` times in a text."""
+    return (1 + np.log(n)) * idf[feature(h)]
 
 
 @lru_cache(maxsize=1)
@@ -77,7 +86,7 @@ def draw_table() -> np.ndarray:
     """
     random = np.random.default_rng(20_240_229)
     r, c, b = random.gamma(2, 1, SLOTS), random.gamma(2, 1, SLOTS), random.random(SLOTS)
-    weight = (np.arange(LEVELS)[:, None] / STEPS - 2) * np.log(2)
+    weight = np.arange(LEVELS)[:, None] / STEPS * np.log(2)
     t = np.floor(weight / r + b)
     value = (np.log(c) - r * (t - b) - r).ravel()
     order = np.empty(value.size, np.uint64)
@@ -97,7 +106,7 @@ def band_keys(per_text: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
     at = np.flatnonzero(first)
     h, owner, n = h[order][at], owner[order][at], np.diff(np.append(at, len(h)))
     starts = np.searchsorted(owner, np.arange(len(per_text)))
-    level = np.clip(np.rint((np.log2(n * idf[feature(h)]) + 2) * STEPS), 0, LEVELS - 1).astype(np.int64) * SLOTS
+    level = np.clip(np.rint(np.log2(tf_idf(h, n, idf)) * STEPS), 0, LEVELS - 1).astype(np.int64) * SLOTS
     table, low = draw_table(), h & np.uint64(0xFFFFFFFF)
     shift = np.uint64(64 - SLOTS.bit_length() + 1)
     odd = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -132,15 +141,15 @@ def sign(idf) -> callable:
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two texts given as sorted shingles and their weights."""
+    """Jaccard similarity of two texts given as sorted shingles and their weights, with or without these."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
     shared = np.minimum(a[1][i], b[1][j]).sum()
-    return float(shared / (a[1].sum() + b[1].sum() - shared))
+    return max(float(shared / (a[1].sum() + b[1].sum() - shared)), len(i) / (len(a[0]) + len(b[0]) - len(i)))
 
 
 def weighted(text: bytes, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     h, n = np.unique(shingles(text), return_counts=True)
-    return h, n * idf[feature(h)]
+    return h, tf_idf(h, n, idf)
 
 
 def verify(idf, least: float) -> callable:

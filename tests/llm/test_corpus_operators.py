@@ -51,6 +51,24 @@ def test_near_duplicates_are_grouped_and_others_left_alone(spark):
         assert [groups[base + i] for i in range(4)] == [(base, 3, True), (base, 3, False), (base, 3, False), (base + 3, 1, True)]
 
 
+def test_large_group_of_near_copies_stays_together(spark):
+    """What the copies share is common, what each changed is rare; the weights alone would part them."""
+    base, texts = prose(5), {}
+    for i in range(60):
+        words = list(base)
+        for at in (20 + i, 110 + i):
+            words[at] = f"changed{i}at{at}"
+        texts[i] = " ".join(words)
+    texts |= {100 + i: " ".join(prose(2000 + i)) for i in range(100)}
+    groups = {r.doc_id: r.group_id for r in near_duplicates(table(spark, texts)).collect()}
+    assert groups == {i: 0 if i < 60 else i for i in texts}
+
+
+def test_a_line_repeated_many_times_does_not_make_texts_similar(spark):
+    texts = {i: " ".join(prose(3000 + i, 60)) + "\nread on here." * 300 for i in range(20)}
+    assert all(r.group_id == r.doc_id for r in near_duplicates(table(spark, texts)).collect())
+
+
 def test_weighted_similarity_of_equal_weights_is_jaccard():
     a, b = prose(1), prose(1)[:150] + prose(2, 50)
     sets = [{tuple(x[i : i + 5]) for i in range(len(x) - 4)} for x in (a, b)]
