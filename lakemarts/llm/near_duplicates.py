@@ -15,9 +15,14 @@ texts similar that share nothing else.
    draws of a band meet in a bucket; at 0.8 that happens with probability 0.9999.
 3. In each bucket every text is compared with two members: the one with the smallest id, and one
    that differs from bucket to bucket. The number of pairs is thus linear however large a bucket
-   is, and a link that is missed in one bucket is found through another.
-4. The exact similarity of each pair is computed from the texts, and linked texts are joined to
-   groups by repeatedly pointing every text at the smallest one it is linked to.
+   is. The exact similarity of each pair is computed from the texts, and linked texts are joined
+   to groups by repeatedly pointing every text at the smallest one it is linked to.
+4. Texts that share a template may meet without being near duplicates, and then two that are may
+   both be compared with strangers only. So the texts of buckets that still hold several groups
+   are searched exactly: with the shingles of every text in one order, rare ones first, two similar
+   texts must share one near the beginning of both (:func:`leading_shingles`). What a template
+   gives to all its texts comes late in that order, so strangers seldom meet there. Pairs that do,
+   and are in different groups, are compared as well.
 """
 
 from __future__ import annotations
@@ -168,6 +173,60 @@ def verify(idf, least: float) -> callable:
     return run
 
 
+def leading_shingles(idf, rarity, least: float) -> callable:
+    """``hash, id, root, short`` of the shingles of which two similar texts share at least one.
+
+    The first shingle that two texts share, in an order common to all texts, has everything they
+    share behind it. That is at least ``least`` of the larger text's weight and
+    ``2 * least / (1 + least)`` of the smaller one's, so later shingles are left out; ``short``
+    marks those that are early enough for the smaller text.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, short = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+            for text in batch.column(2).to_pylist():
+                h, weights = weighted(text, idf.value)
+                order = np.lexsort((h, -rarity.value[feature(h)]))
+                # The share of the text from each shingle on, with and without weights.
+                left = [1 - (np.cumsum(w) - w) / w.sum() + 1e-9 for w in (weights[order], np.ones(len(h)))]
+                rest = np.maximum(*left)
+                hashes.append(h[order][rest >= least])
+                short.append(rest[rest >= least] >= 2 * least / (1 + least))
+            owner = pa.array(np.repeat(np.arange(batch.num_rows), [len(x) for x in hashes[1:]]))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate(hashes).view(np.int64)),
+                    batch.column(0).take(owner),
+                    batch.column(1).take(owner),
+                    pa.array(np.concatenate(short)),
+                ],
+                ["hash", "id", "root", "short"],
+            )
+
+    return run
+
+
+def pairs_between_groups(texts: DataFrame, idf, least: float) -> DataFrame:
+    """``a, b``: all pairs of ``texts`` (``id, root, text``) with different roots that may be similar enough."""
+    rarity = texts.sparkSession.sparkContext.broadcast(inverse_frequency(texts))
+    id_type = texts.schema["id"].dataType.simpleString()
+    leading = saved(
+        texts.select("id", "root", "text").mapInArrow(
+            leading_shingles(idf, rarity, least), f"hash long, id {id_type}, root {id_type}, short boolean"
+        ),
+        "shingles",
+    )
+    several = leading.groupBy("hash").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("hash")
+    met = saved(leading.join(several, "hash"), "shared")
+    one = met.where("short").select("hash", F.col("id").alias("x"), F.col("root").alias("root_x"))
+    other = met.select("hash", F.col("id").alias("y"), F.col("root").alias("root_y"))
+    # Groups are paired before their texts, so the texts of a large group never meet each other.
+    groups = one.select("hash", "root_x").distinct().join(other.select("hash", "root_y").distinct(), "hash").where("root_x != root_y")
+    found = one.join(groups, ["hash", "root_x"]).join(other, ["hash", "root_y"])
+    return found.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, root`` for every id in ``links`` (columns ``a``, ``b``): the smallest id it is connected to.
 
@@ -224,9 +283,20 @@ def near_duplicates(
     texts = saved(rows.join(nodes.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    compared = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    links = compared.mapInArrow(verify(idf, least), f"a {id_type}, b {id_type}")
-    roots = saved(components(links), "groups")
+
+    def similar(candidates: DataFrame) -> DataFrame:
+        compared = candidates.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+        return compared.mapInArrow(verify(idf, least), f"a {id_type}, b {id_type}")
+
+    linked = saved(components(similar(pairs)), "groups")
+    placed = members.join(linked, "id", "left").select("id", "band", "key", F.coalesce("root", "id").alias("root"))
+    # Of two texts in a bucket both are leaders; only larger buckets can hold a pair not compared.
+    mixed = placed.groupBy("band", "key").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.count("*").alias("n"))
+    mixed = mixed.where("r < s and n > 2").select("band", "key")
+    unsettled = placed.join(mixed, ["band", "key"]).select("id", "root").distinct()
+    searched = saved(texts.join(unsettled.hint("merge"), "id").select("id", "root", "text"), "unsettled")
+    further = similar(pairs_between_groups(searched, idf, least).join(pairs, ["a", "b"], "left_anti"))
+    roots = saved(components(linked.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(further)), "groups")
 
     grouped = signed.join(same, "content", "left").join(roots.withColumnRenamed("id", "first"), "first", "left")
     found = grouped.select("id", F.coalesce("root", "first", "id").alias("group_id"))

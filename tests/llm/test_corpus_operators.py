@@ -64,6 +64,20 @@ def test_large_group_of_near_copies_stays_together(spark):
     assert groups == {i: 0 if i < 60 else i for i in texts}
 
 
+def test_pairs_within_a_large_template_family_are_found(spark):
+    """All texts share a template but are too different; only planted pairs share enough of the rest."""
+    template, texts = prose(6, 174), {}
+    for i in range(0, 400, 2):
+        common = prose(5000 + i, 8) if i % 10 == 0 else []
+        for j in (i, i + 1):
+            texts[j] = " ".join(template + common + prose(7000 + j, 26 - len(common)))
+    shingled = {i: weighted(t.encode(), np.ones(FEATURES))[0] for i, t in texts.items()}
+    jaccard = lambda a, b: len(np.intersect1d(shingled[a], shingled[b])) / len(np.union1d(shingled[a], shingled[b]))
+    assert jaccard(0, 1) >= 0.8 > 0.78 > jaccard(0, 2)
+    groups = {r.doc_id: r.group_id for r in near_duplicates(table(spark, texts)).collect()}
+    assert groups == {i: i - 1 if i % 10 == 1 else i for i in texts}
+
+
 def test_a_line_repeated_many_times_does_not_make_texts_similar(spark):
     texts = {i: " ".join(prose(3000 + i, 60)) + "\nread on here." * 300 for i in range(20)}
     assert all(r.group_id == r.doc_id for r in near_duplicates(table(spark, texts)).collect())
