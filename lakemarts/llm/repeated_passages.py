@@ -1,17 +1,15 @@
 """Passages of many words that occur in several documents.
 
-A suffix array of all texts would hold one entry per word. A sparse one holds only the places
-that the content selects: in every run of :data:`RUN` word groups, the one with the smallest
-hash. Any passage of :data:`PASSAGE` words contains such a place, and the same one wherever the
-passage occurs.
-
-1. The word group at each selected place is hashed, and hashes found in one document only are
-   left out; that removes nearly all places before any text is moved.
-2. The remaining places are sorted by the words that follow, across the cluster, so a place
-   shared by a large part of the documents is spread over many tasks. Neighbours are compared,
-   the last place of a task with the first of the next one included.
-3. Each match is extended to the left and to the right word by word. Matches of at least
-   :data:`PASSAGE` words are reported, overlapping ones as one passage.
+A passage of :data:`PASSAGE` words or more is a run of windows of exactly that many words, each of
+which another document has too. To compare windows, not texts, they are hashed, and most are left
+out first: every window selects the word group with the smallest hash in it, the same one wherever
+the window occurs.
+
+1. The selected word groups are counted; those found in one document only are left out, and with
+   them every window that selects them.
+2. The remaining windows are grouped by their hash, wherever in a document they lie. Those that
+   several documents have are the shared ones.
+3. Shared windows of a document that overlap or touch are reported as one passage.
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,108 +27,52 @@ from lakemarts.sources.lake import read_table
 PASSAGE = 50
 GROUP = 10
 RUN = PASSAGE - GROUP + 1
-# Words kept on either side of a group: with it, enough to tell whether a match is long enough.
-CONTEXT = PASSAGE - GROUP
 
 
-def selected_places(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the selected word groups, each once, and where each begins first."""
-    if len(tokens) < PASSAGE:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    groups = shingle_hashes(word_hashes(tokens), GROUP)
-    runs = np.lib.stride_tricks.sliding_window_view(groups, RUN)
-    places = np.unique(runs.argmin(axis=1) + np.arange(len(runs)))
-    hashes, first = np.unique(groups[places].view(np.int64), return_index=True)
-    return hashes, places[first]
+def selected_groups(hashes: np.ndarray) -> np.ndarray:
+    """For each window of a text, given as word hashes, the hash of the word group that it selects."""
+    if len(hashes) < PASSAGE:
+        return np.zeros(0, np.int64)
+    return np.lib.stride_tricks.sliding_window_view(shingle_hashes(hashes, GROUP), RUN).min(axis=1).view(np.int64)
 
 
 def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``id, hash`` of every selected place."""
+    """``id, hash`` of every selected word group, once per text."""
     for batch in slices(batches):
-        found = [selected_places(words(t))[0] for t in batch.column(1).to_pylist()]
+        found = [np.unique(selected_groups(word_hashes(words(t)))) for t in batch.column(1).to_pylist()]
         owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
         yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(np.concatenate(found))], ["id", "hash"])
 
 
-def with_context(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``hash, after, before, id, place`` of the places whose hashes are listed with the text."""
+def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``hash, id, place`` of all windows that select a word group listed with the text."""
     for batch in slices(batches):
-        rows: list[tuple] = []
-        for i, (text, wanted) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
-            tokens = words(text)
-            hashes, places = selected_places(tokens)
-            chosen = np.isin(hashes, np.array(wanted, np.int64))
-            for h, at in zip(hashes[chosen].tolist(), places[chosen].tolist()):
-                after, before = tokens[at : at + GROUP + CONTEXT], tokens[max(0, at - CONTEXT) : at]
-                rows.append((h, b" ".join(after), b" ".join(before), i, at))
-        h, after, before, owner, at = zip(*rows) if rows else ([],) * 5
+        found, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for text, wanted in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            hashes = word_hashes(words(text))
+            at = np.flatnonzero(np.isin(selected_groups(hashes), np.array(wanted, np.int64)))
+            found.append(shingle_hashes(hashes, PASSAGE)[at].view(np.int64))
+            places.append(at)
+        owner = np.repeat(np.arange(batch.num_rows), [len(x) for x in places[1:]])
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(h, pa.int64()),
-                pa.array(after, pa.binary()),
-                pa.array(before, pa.binary()),
-                batch.column(0).take(pa.array(owner, pa.int64())),
-                pa.array(at, pa.int64()),
-            ],
-            ["hash", "after", "before", "id", "place"],
+            [pa.array(np.concatenate(found)), batch.column(0).take(pa.array(owner)), pa.array(np.concatenate(places))],
+            ["hash", "id", "place"],
         )
 
 
-def shared(a: Iterable[bytes], b: Iterable[bytes]) -> int:
-    """How many leading words are the same."""
-    n = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        n += 1
-    return n
-
-
-def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches between neighbours of a sorted partition, then its first and last place.
-
-    A match is a row with ``start`` and ``stop``; the two places carry their columns and their
-    order instead.
-    """
-    columns = ["hash", "after", "before", "id", "place"]
-    first = last = schema = None
-    task = TaskContext.get().partitionId()
-
-    def result(rows: list[dict]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist(rows, schema)
-
-    for batch in slices(batches, 4096):
-        if schema is None:
-            kinds = {n: batch.schema.field(n).type for n in columns}
-            extra = {"start": pa.int64(), "stop": pa.int64(), "other": kinds["id"], "rank": pa.int64()}
-            schema = pa.schema(list((kinds | extra).items()))
-        found = []
-        for values in zip(*[batch.column(n).to_pylist() for n in columns]):
-            row = (*values, values[1].split(), values[2].split()[::-1])
-            if last and last[0] == row[0] and last[3] != row[3]:
-                right, left = shared(last[5], row[5]), shared(last[6], row[6])
-                if right >= GROUP and left + right >= PASSAGE:
-                    for one, other in ((last, row), (row, last)):
-                        found.append({"id": one[3], "start": one[4] - left, "stop": one[4] + right, "other": other[3]})
-            first, last = first or row, row
-        yield result(found)
-    if first:
-        yield result([dict(zip(columns, row), rank=2 * task + i) for i, row in enumerate((first, last))])
-
-
 def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Overlapping matches of a document as one passage, with a document that has part of it."""
+    """Overlapping windows of a document as one passage, with a document that has part of it."""
     for batch in slices(batches):
         owner, start, stop, other = [], [], [], []
-        for i, matches in enumerate(batch.column(1).to_pylist()):
+        for i, shared in enumerate(batch.column(1).to_pylist()):
             end = -1
-            for m in sorted(matches, key=lambda m: (m["start"], m["stop"], m["other"])):
-                if m["start"] > end:
+            for m in sorted(shared, key=lambda m: (m["place"], m["other"])):
+                if m["place"] > end:
                     owner.append(i)
-                    start.append(m["start"])
-                    stop.append(m["stop"])
+                    start.append(m["place"])
+                    stop.append(m["place"])
                     other.append(m["other"])
-                end = stop[-1] = max(end, m["stop"])
+                end = stop[-1] = m["place"] + PASSAGE
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0).take(pa.array(owner, pa.int64())),
@@ -147,26 +88,22 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
     """One row per passage that another document has too: ``doc_id, start_word, stop_word, other_id``.
 
     Words count from 0 and ``stop_word`` is exclusive. ``other_id`` is one of the other documents.
-    A passage that a document itself repeats is reported at its first place. Documents without
+    A passage that a document itself repeats is reported at each of its places. Documents without
     such a passage have no row, nor have those with a NULL id; rows with the same id are one
     document.
     """
     rows = documents.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), as_bytes(text).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    places = saved(rows.mapInArrow(select, f"id {id_type}, hash long"), "places")
-    repeated = places.groupBy("hash").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("hash")
-    wanted = places.join(repeated, "hash").groupBy("id").agg(F.collect_set("hash").alias("wanted"))
-    context = f"hash long, after binary, before binary, id {id_type}, place long"
-    suffixes = saved(rows.join(wanted.hint("merge"), "id").select("id", "text", "wanted").mapInArrow(with_context, context), "suffixes")
-
-    order = ["hash", "after", "before", "id", "place"]
-    matches = f"{context}, start long, stop long, other {id_type}, rank long"
-    found = saved(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, matches), "matches")
-    # Two places per task, so few rows however many places there are.
-    edges = found.where(F.col("rank").isNotNull()).coalesce(1).sortWithinPartitions("rank").select(*order)
-    across = edges.mapInArrow(compare, matches)
-    both = found.where(F.col("start").isNotNull()).unionByName(across.where(F.col("start").isNotNull()))
-    by_document = both.groupBy("id").agg(F.collect_set(F.struct("start", "stop", "other")).alias("matches"))
+    groups = saved(rows.mapInArrow(select, f"id {id_type}, hash long"), "places")
+    repeated = groups.groupBy("hash").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("hash")
+    wanted = groups.join(repeated, "hash").groupBy("id").agg(F.collect_set("hash").alias("wanted"))
+    listed = rows.join(wanted.hint("merge"), "id").select("id", "text", "wanted")
+    found = saved(listed.mapInArrow(windows, f"hash long, id {id_type}, place long"), "windows")
+
+    several = found.groupBy("hash").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
+    other = F.when(F.col("id") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("other")
+    shared = found.join(several, "hash").select("id", F.struct("place", other).alias("window"))
+    by_document = shared.groupBy("id").agg(F.collect_set("window").alias("windows"))
     return by_document.mapInArrow(merge, f"doc_id {id_type}, start_word long, stop_word long, other_id {id_type}")
 
 

@@ -99,6 +99,20 @@ def test_passages_shared_by_documents_are_found_exactly(spark):
     assert all(r.other_id != r.doc_id and r.other_id < 30 for r in found)
 
 
+def test_passages_ending_in_a_common_line_are_found(spark):
+    """Texts with the same closing line and more of what follows it lie between the two that share the passage."""
+    line, texts, expected = prose(8, 20), {}, []
+    for i in range(0, 40, 2):
+        passage = prose(8000 + i, 30) + line
+        for j in (i, i + 1):
+            texts[j] = " ".join(prose(8100 + j, 60) + passage + prose(8200 + j, 60))
+            expected.append((j, 60, 110))
+    texts |= {i: " ".join(prose(20_000 + i, 60) + line + prose(30_000 + i, 60)) for i in range(100, 400)}
+    found = repeated_passages(table(spark, texts)).collect()
+    assert sorted((r.doc_id, r.start_word, r.stop_word) for r in found) == expected
+    assert all(r.other_id == r.doc_id ^ 1 for r in found)
+
+
 def test_windows_of_items_are_found_as_by_brute_force():
     rng = random.Random(5)
     for _ in range(200):
