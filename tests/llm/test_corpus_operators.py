@@ -113,6 +113,15 @@ def test_passages_ending_in_a_common_line_are_found(spark):
     assert all(r.other_id == r.doc_id ^ 1 for r in found)
 
 
+def test_passages_are_found_at_every_place_of_a_document(spark):
+    """A line of the passage occurs earlier in each text, and the first text has the passage twice."""
+    passage = prose(9, 50)
+    texts = {i: " ".join(passage[:25] + prose(9100 + i, 60) + passage[25:] + prose(9200 + i, 60) + passage) for i in range(2)}
+    texts[0] += " " + " ".join(prose(9300, 60) + passage)
+    found = repeated_passages(table(spark, texts)).collect()
+    assert sorted((r.doc_id, r.start_word, r.stop_word) for r in found) == [(0, 170, 220), (0, 280, 330), (1, 170, 220)]
+
+
 def test_windows_of_items_are_found_as_by_brute_force():
     rng = random.Random(5)
     for _ in range(200):
