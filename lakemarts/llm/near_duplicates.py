@@ -18,11 +18,9 @@ texts similar that share nothing else.
    is. The exact similarity of each pair is computed from the texts, and linked texts are joined
    to groups by repeatedly pointing every text at the smallest one it is linked to.
 4. Texts that share a template may meet without being near duplicates, and then two that are may
-   both be compared with strangers only. So the texts of buckets that still hold several groups
-   are searched exactly: with the shingles of every text in one order, rare ones first, two similar
-   texts must share one near the beginning of both (:func:`leading_shingles`). What a template
-   gives to all its texts comes late in that order, so strangers seldom meet there. Pairs that do,
-   and are in different groups, are compared as well.
+   both be compared with strangers only. So in buckets that still hold several groups every text is
+   compared with all others that it isn't connected with yet. A task does this for a whole bucket and returns
+   only who is connected; large buckets are dealt out in blocks.
 """
 
 from __future__ import annotations
@@ -36,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemarts.llm.groups import components, connected, different_groups, in_blocks, whole_groups
 from lakemarts.llm.text import as_bytes, mix, saved, shingle_hashes, slices, word_hashes, words
 from lakemarts.sources.lake import read_table
 
@@ -46,6 +45,8 @@ BANDS, ROWS = 24, 5
 # Weights, which are at least 1, are rounded to this many steps per doubling when shingles are drawn.
 STEPS, LEVELS = 24, 128
 SLOTS = 1 << 13
+# The most texts that one block of a bucket holds.
+BUCKET = 1024
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -173,81 +174,45 @@ def verify(idf, least: float) -> callable:
     return run
 
 
-def leading_shingles(idf, rarity, least: float) -> callable:
-    """``hash, id, root, short`` of the shingles of which two similar texts share at least one.
-
-    The first shingle that two texts share, in an order common to all texts, has everything they
-    share behind it. That is at least ``least`` of the larger text's weight and
-    ``2 * least / (1 + least)`` of the smaller one's, so later shingles are left out; ``short``
-    marks those that are early enough for the smaller text.
-    """
+def search_buckets(idf, least: float) -> callable:
+    """``a, b``: texts connected within a bucket (rows ``band, key, i, j, id, text``)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashes, short = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
-            for text in batch.column(2).to_pylist():
-                h, weights = weighted(text, idf.value)
-                order = np.lexsort((h, -rarity.value[feature(h)]))
-                # The share of the text from each shingle on, with and without weights.
-                left = [1 - (np.cumsum(w) - w) / w.sum() + 1e-9 for w in (weights[order], np.ones(len(h)))]
-                rest = np.maximum(*left)
-                hashes.append(h[order][rest >= least])
-                short.append(rest[rest >= least] >= 2 * least / (1 + least))
-            owner = pa.array(np.repeat(np.arange(batch.num_rows), [len(x) for x in hashes[1:]]))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate(hashes).view(np.int64)),
-                    batch.column(0).take(owner),
-                    batch.column(1).take(owner),
-                    pa.array(np.concatenate(short)),
-                ],
-                ["hash", "id", "root", "short"],
-            )
+        for table, starts in whole_groups(batches, 4):
+            ids = table.column("id").combine_chunks()
+            for start, stop in zip(starts, starts[1:]):
+                texts = [weighted(t, idf.value) for t in table.column("text").slice(start, stop - start).to_pylist()]
+                member, first = connected(len(texts), alike(texts, least))
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(start + member)), ids.take(pa.array(start + first))], ["a", "b"])
 
     return run
 
 
-def pairs_between_groups(texts: DataFrame, idf, least: float) -> DataFrame:
-    """``a, b``: all pairs of ``texts`` (``id, root, text``) with different roots that may be similar enough."""
-    rarity = texts.sparkSession.sparkContext.broadcast(inverse_frequency(texts))
-    id_type = texts.schema["id"].dataType.simpleString()
-    leading = saved(
-        texts.select("id", "root", "text").mapInArrow(
-            leading_shingles(idf, rarity, least), f"hash long, id {id_type}, root {id_type}, short boolean"
-        ),
-        "shingles",
-    )
-    several = leading.groupBy("hash").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("hash")
-    met = saved(leading.join(several, "hash"), "shared")
-    one = met.where("short").select("hash", F.col("id").alias("x"), F.col("root").alias("root_x"))
-    other = met.select("hash", F.col("id").alias("y"), F.col("root").alias("root_y"))
-    # Groups are paired before their texts, so the texts of a large group never meet each other.
-    groups = one.select("hash", "root_x").distinct().join(other.select("hash", "root_y").distinct(), "hash").where("root_x != root_y")
-    found = one.join(groups, ["hash", "root_x"]).join(other, ["hash", "root_y"])
-    return found.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``id, root`` for every id in ``links`` (columns ``a``, ``b``): the smallest id it is connected to.
-
-    Each round points all neighbours of an id at the smallest of them, first among the larger
-    ones and then among the smaller, which keeps the connections and shortens the paths; it ends
-    when every id points at its root. The links are written to shared storage after each round.
-    """
-    edges = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).distinct()
-        before = state
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        smallest = large.groupBy("a").agg(F.min("b").alias("m"))
-        moved = large.join(smallest, "a")
-        small = moved.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(moved.select("a", F.col("m").alias("b")))
-        edges = saved(small.where("a != b").distinct(), "links")
+def alike(texts: list[tuple[np.ndarray, np.ndarray]], least: float) -> callable:
+    """For one of the ``texts``, which of the others have a :func:`similarity` of ``least`` or more."""
+    sizes = np.array([len(h) for h, _ in texts])
+    starts = np.cumsum(sizes) - sizes
+    shingle = np.unique(np.concatenate([h for h, _ in texts]), return_inverse=True)[1]
+    weight = np.concatenate([w for _, w in texts])
+    totals = np.add.reduceat(weight, starts)
+    own = np.zeros(len(shingle))
+
+    def near(i: int, free: np.ndarray) -> np.ndarray:
+        mine = slice(starts[i], starts[i] + sizes[i])
+        own[shingle[mine]] = weight[mine]
+        at = np.flatnonzero(free)
+        # Places of the shingles of all free texts, one text after the other.
+        ends = np.cumsum(sizes[at])
+        places = np.arange(ends[-1] if len(at) else 0) + np.repeat(starts[at] - ends + sizes[at], sizes[at])
+        shared = np.minimum(own[shingle[places]], weight[places])
+        own[shingle[mine]] = 0
+        if not len(at):
+            return at
+        common = np.add.reduceat(shared, ends - sizes[at])
+        both = np.add.reduceat(shared > 0, ends - sizes[at], dtype=np.int64)
+        return at[np.maximum(common / (totals[i] + totals[at] - common), both / (sizes[i] + sizes[at] - both)) >= least]
+
+    return near
 
 
 def near_duplicates(
@@ -291,11 +256,10 @@ def near_duplicates(
     linked = saved(components(similar(pairs)), "groups")
     placed = members.join(linked, "id", "left").select("id", "band", "key", F.coalesce("root", "id").alias("root"))
     # Of two texts in a bucket both are leaders; only larger buckets can hold a pair not compared.
-    mixed = placed.groupBy("band", "key").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.count("*").alias("n"))
-    mixed = mixed.where("r < s and n > 2").select("band", "key")
-    unsettled = placed.join(mixed, ["band", "key"]).select("id", "root").distinct()
-    searched = saved(texts.join(unsettled.hint("merge"), "id").select("id", "root", "text"), "unsettled")
-    further = similar(pairs_between_groups(searched, idf, least).join(pairs, ["a", "b"], "left_anti"))
+    buckets = different_groups(placed, ["band", "key"], F.min("root").alias("r"), F.max("root").alias("s")).where("r < s and members > 2")
+    unsettled = placed.select("id", "band", "key").join(buckets.select("band", "key", "members"), ["band", "key"])
+    dealt = in_blocks(unsettled.join(texts, "id"), ["band", "key"], F.ceil(F.col("members") / BUCKET))
+    further = dealt.select("band", "key", "i", "j", "id", "text").mapInArrow(search_buckets(idf, least), f"a {id_type}, b {id_type}")
     roots = saved(components(linked.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(further)), "groups")
 
     grouped = signed.join(same, "content", "left").join(roots.withColumnRenamed("id", "first"), "first", "left")

@@ -6,11 +6,13 @@ Every link counts, so the search must not miss one, and yet compare few pairs:
 2. The shingles of each set are ordered, rare ones first. Two sets that link share one of the
    leading shingles of both, so sets meet in cells, one for each such shingle; cells with the same
    members are one cell.
-3. Within a cell an R-tree of count vectors finds who may be linked. Shingles are hashed into groups, and a set is
-   the point of its counts per group. The sum of the smaller counts of two points is at least
-   their overlap, and taken with the largest counts in a node it rules out all points of that node.
-4. The sets that may be connected through others form a family. A second tree with more groups
-   picks pairs from each family, and their true overlap is counted on the whole texts.
+3. Within a cell an R-tree of count vectors finds who may be linked. Shingles are hashed into
+   groups, and a set is the point of its counts per group. The sum of the smaller counts of two
+   points is at least their overlap, and taken with the largest counts in a node it rules out all
+   points of that node. Larger sets need more groups to be told apart, so there is a cell for each
+   level of size, and a set that may be linked with one of the next level is in both.
+4. The sets that may be connected through others form a family. A tree of the whole family picks
+   pairs, and their true overlap is counted on the whole texts.
 
 Only which sets are connected is handed on, never all pairs of a cell or family. Cells and families
 larger than one task should hold are cut into blocks, and each pair of blocks is a task's work.
@@ -24,10 +26,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemarts.llm.near_duplicates import components
+from lakemarts.llm.groups import components, connected, different_groups, in_blocks, whole_groups
 from lakemarts.llm.text import as_bytes, mix, saved, shingle_hashes, slices
 from lakemarts.sources.lake import read_table
 
@@ -35,8 +37,8 @@ SHINGLE = 4
 PERCENT = 85
 # Counters for how common a shingle is; they only order the shingles, so sharing one does no harm.
 COUNTERS = 1 << 18
-# Groups of the count vectors in cells and in families.
-GROUPS, FINE_GROUPS = 64, 512
+# A count vector has a group for every 4 to 8 shingles, and this many groups at least.
+GROUPS = 64
 NODE = 64
 # The most that one block of a cell (sets) or of a family (shingles) holds.
 CELL, FAMILY = 4096, 1 << 21
@@ -72,14 +74,19 @@ def frequencies(texts: DataFrame) -> np.ndarray:
     return n
 
 
-def points(sets: list[np.ndarray], groups: int) -> np.ndarray:
-    """How many shingles of each set fall into each group."""
-    shift = np.uint64(64 - groups.bit_length() + 1)
-    return np.array([np.bincount((s >> shift).astype(np.int64), minlength=groups) for s in sets]).reshape(-1, groups)
+def level(size: int) -> int:
+    """The level of size of a set; each holds sets up to twice as large as the one before."""
+    return max(0, (int(size) // (8 * GROUPS)).bit_length())
+
+
+def point(hashes: np.ndarray, at_level: int) -> np.ndarray:
+    """How many of the shingles fall into each group. At 8 or fewer on average, 255 are never reached."""
+    groups = GROUPS << at_level
+    return np.bincount((hashes >> np.uint64(65 - groups.bit_length())).astype(np.int64), minlength=groups).clip(max=255).astype(np.uint8)
 
 
 def described(common, percent: int) -> Callable:
-    """``id, n, content, leading, counts``: a text's set, by its size, digest, leading shingles and point.
+    """``id, n, content, leading, points``: a text's set, by its size, digest, leading shingles and points.
 
     What two linked sets share is at least ``percent`` of each. So when both are ordered alike, the
     first shingle that they share has at least so many behind it, itself included.
@@ -92,17 +99,19 @@ def described(common, percent: int) -> Callable:
             for s in sets:
                 order = np.lexsort((s, common.value[counter(s)]))
                 leading.append(s[order[: len(s) + (-percent * len(s) // 100) + 1]].view(np.int64) if len(s) else None)
-            # 255 stands for 255 and more.
-            counts = np.minimum(points(sets, GROUPS), 255).astype(np.uint8)
+            points = []
+            for s in sets:
+                least, most = level(len(s)), level(100 * len(s) // percent)
+                points.append([{"level": k, "counts": point(s, k).tobytes()} for k in range(least, most + 1)])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.sha256(s.tobytes()).digest()[:16] if len(s) else None for s in sets], pa.binary()),
                     pa.array(leading, pa.list_(pa.int64())),
-                    pa.array([c.tobytes() for c in counts], pa.binary()),
+                    pa.array(points, pa.list_(pa.struct([("level", pa.int32()), ("counts", pa.binary())]))),
                 ],
-                ["id", "n", "content", "leading", "counts"],
+                ["id", "n", "content", "leading", "points"],
             )
 
     return run
@@ -113,6 +122,7 @@ class CountTree:
 
     def __init__(self, counts: np.ndarray, sizes: np.ndarray, percent: int):
         self.counts, self.sizes, self.percent = counts, sizes, percent
+        # Nodes hold sets of similar size, and among them those alike in the group that varies most.
         widest = counts[:, np.argmax(np.ptp(counts, axis=0))]
         self.order = np.lexsort((widest, np.log2(sizes) // 0.25))
         starts = np.arange(0, len(sizes), NODE)
@@ -124,61 +134,30 @@ class CountTree:
 
     def near(self, i: int, free: np.ndarray) -> np.ndarray:
         """The ``free`` points that may be linked with point ``i``."""
-        nodes = np.flatnonzero(self.enough(np.minimum(self.most, self.counts[i]).sum(axis=1), i, self.least))
+        nodes = np.flatnonzero(self.enough(np.minimum(self.most, self.counts[i]).sum(axis=1, dtype=np.int64), i, self.least))
         places = (nodes[:, None] * NODE + np.arange(NODE)).ravel()
         at = self.order[places[places < len(self.order)]]
         at = at[free[at]]
-        return at[self.enough(np.minimum(self.counts[at], self.counts[i]).sum(axis=1), i, self.sizes[at])]
-
-
-def connected(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """``member, first``: each of ``count`` things that is connected with an earlier one, and the earliest."""
-    free, first = np.ones(count, bool), np.arange(count)
-    for start in range(count):
-        todo = [start] if free[start] else []
-        free[start] = False
-        while todo and free[start:].any():
-            found = near(todo.pop(), free)
-            free[found], first[found] = False, start
-            todo.extend(found.tolist())
-    member = np.flatnonzero(first != np.arange(count))
-    return member, first[member]
-
-
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """The rows, sorted by their first ``keys`` columns, in tables that cut no group, with where groups start."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if held is None else pa.concat_tables([held, table]).combine_chunks()
-        columns = [table.column(k).to_numpy() for k in range(keys)]
-        changed = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-        if len(changed):
-            yield table.slice(0, changed[-1]), np.append(0, changed)
-            table = table.slice(changed[-1])
-        held = table
-    if held is not None and held.num_rows:
-        yield held, np.array([0, held.num_rows])
+        return at[self.enough(np.minimum(self.counts[at], self.counts[i]).sum(axis=1, dtype=np.int64), i, self.sizes[at])]
 
 
 def candidates(percent: int) -> Callable:
-    """``a, b``: sets that may be connected within a cell (rows ``hash, i, j, id, n, counts``)."""
+    """``a, b``: sets that may be connected within a cell (rows ``level, hash, i, j, id, n, counts``)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, 3):
-            ids, sizes = table.column("id").to_numpy(), table.column("n").to_numpy()
-            counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int32)
-            counts[counts == 255] = 1 << 20
-            # Most cells hold two sets and are compared at once.
-            two = starts[:-1][np.diff(starts) == 2]
-            shared = np.minimum(counts[two], counts[two + 1]).sum(axis=1)
-            two = two[(100 + percent) * shared >= percent * (sizes[two] + sizes[two + 1])]
-            a, b = [ids[two + 1]], [ids[two]]
-            for k in np.flatnonzero(np.diff(starts) > 2):
-                cell = slice(starts[k], starts[k + 1])
-                member, first = connected(starts[k + 1] - starts[k], CountTree(counts[cell], sizes[cell], percent).near)
-                a.append(ids[cell][member])
-                b.append(ids[cell][first])
+        for table, starts in whole_groups(batches, 4):
+            ids, sizes, counts = table.column("id").to_numpy(), table.column("n").to_numpy(), table.column("counts")
+            a, b = [], []
+            for start, stop in zip(starts, starts[1:]):
+                points = np.frombuffer(b"".join(counts.slice(start, stop - start).to_pylist()), np.uint8).reshape(stop - start, -1)
+                if stop - start == 2:
+                    shared = int(np.minimum(points[0], points[1]).sum(dtype=np.int64))
+                    may = (100 + percent) * shared >= percent * (sizes[start] + sizes[start + 1])
+                    member, first = (np.array([1]), np.array([0])) if may else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+                else:
+                    member, first = connected(stop - start, CountTree(points, sizes[start:stop], percent).near)
+                a.append(ids[start + member])
+                b.append(ids[start + first])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
     return run
@@ -187,7 +166,7 @@ def candidates(percent: int) -> Callable:
 def overlapping(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """:func:`connected` by the true overlap of the sets, none of which is empty."""
     sizes = np.array([len(s) for s in sets])
-    tree = CountTree(points(sets, FINE_GROUPS), sizes, percent)
+    tree = CountTree(np.array([point(s, level(sizes.max())) for s in sets]), sizes, percent)
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     stops = np.cumsum(sizes)
     own = np.zeros(len(codes), bool)
@@ -219,18 +198,6 @@ def links(percent: int) -> Callable:
     return run
 
 
-def in_blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
-    """``rows`` dealt out for comparing all rows with the same ``key``, sorted by ``key, i, j, id``.
-
-    A key with one block is dealt out once. With more, each row goes to every pair ``i, j`` of blocks
-    with its own among them.
-    """
-    block = F.pmod(F.xxhash64("id"), blocks)
-    paired = rows.select("*", block.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
-    paired = paired.select(key, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), *[c for c in rows.columns if c != key])
-    return paired.repartition(key, "i", "j").sortWithinPartitions(key, "i", "j", "id")
-
-
 def similar_sets(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """One row per row of ``documents``: ``doc_id, n_shingles, component_id``.
 
@@ -241,27 +208,27 @@ def similar_sets(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("id"), as_bytes(text).alias("text"))
     common = documents.sparkSession.sparkContext.broadcast(frequencies(rows))
-    schema = "id long, n long, content binary, leading array<long>, counts binary"
+    schema = "id long, n long, content binary, leading array<long>, points array<struct<level int, counts binary>>"
     sets = saved(rows.mapInArrow(described(common, percent), schema), "sets")
 
     same = sets.where("content is not null and id is not null").groupBy("content").agg(F.min("id").alias("first"))
     # The sets grow with the documents, so they are not broadcast at any size.
     firsts = same.select(F.col("first").alias("id"), F.col("content").alias("same")).hint("merge")
     distinct = sets.join(firsts, "id").where("content = same").dropDuplicates(["id", "content"])
-    distinct = saved(distinct.select("id", "n", "leading", "counts"), "distinct")
+    distinct = saved(distinct.select("id", "n", "leading", "points"), "distinct")
 
-    met = distinct.select("id", F.explode("leading").alias("hash"))
-    cells = met.groupBy("hash").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.hash("id")).alias("y"))
-    cells = cells.where("members > 1").groupBy("members", "x", "y").agg(F.min("hash").alias("hash"))
-    placed = met.join(cells.select("hash", "members"), "hash").join(distinct.select("id", "n", "counts"), "id")
-    dealt = in_blocks(placed, "hash", F.ceil(F.col("members") / CELL)).select("hash", "i", "j", "id", "n", "counts")
+    met = distinct.select("id", "leading", F.explode("points.level").alias("level")).select("level", F.explode("leading").alias("hash"), "id")
+    placed = met.join(different_groups(met, ["level", "hash"]), ["level", "hash"])
+    points = distinct.select("id", "n", F.inline("points"))
+    dealt = in_blocks(placed.join(points, ["id", "level"]), ["level", "hash"], F.ceil(F.col("members") / CELL))
+    dealt = dealt.select("level", "hash", "i", "j", "id", "n", "counts")
     families = saved(components(dealt.mapInArrow(candidates(percent), "a long, b long")), "families")
 
     families = families.unionByName(families.select(F.col("root").alias("id"), "root")).distinct()
     sizes = families.join(distinct.select("id", "n"), "id").groupBy("root").agg(F.sum("n").alias("shingles"))
     chosen = families.join(sizes, "root").withColumnRenamed("id", "member").hint("merge")
     read = rows.join(chosen, F.col("id") == F.col("member"))
-    dealt = in_blocks(read.select("root", "id", "text", "shingles"), "root", F.ceil(F.col("shingles") / FAMILY))
+    dealt = in_blocks(read.select("root", "id", "text", "shingles"), ["root"], F.ceil(F.col("shingles") / FAMILY))
     linked = components(dealt.select("root", "i", "j", "id", "text").mapInArrow(links(percent), "a long, b long"))
 
     roots = same.join(linked.withColumnRenamed("id", "first"), "first", "left")

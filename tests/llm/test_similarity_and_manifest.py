@@ -63,7 +63,7 @@ def test_count_tree_rules_out_no_linked_set():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 2**64, 400, np.uint64)) for _ in range(40)]
     sets += [np.unique(np.append(s[:-20], rng.integers(0, 2**64, 20, np.uint64))) for s in sets]
-    tree = joining.CountTree(joining.points(sets, 64), np.array([len(s) for s in sets]), 85)
+    tree = joining.CountTree(np.array([joining.point(s, 0) for s in sets]), np.array([len(s) for s in sets]), 85)
     for i, s in enumerate(sets):
         linked = {j for j, t in enumerate(sets) if 100 * len(np.intersect1d(s, t)) >= 85 * len(np.union1d(s, t))}
         assert linked <= set(tree.near(i, np.ones(len(sets), bool))) and len(linked) > 1
