@@ -13,7 +13,7 @@ from lakemarts.operators.joins import (
     supplier_nations,
     with_geography,
 )
-from lakemarts.operators.medians import grouped_with_medians, lower_medians
+from lakemarts.operators.medians import mark_median
 
 __all__ = [
     "customer_geography",
@@ -21,10 +21,9 @@ __all__ = [
     "geography",
     "group_stats",
     "grouped_profile",
-    "grouped_with_medians",
     "join_on_keys",
     "left_lookup",
-    "lower_medians",
+    "mark_median",
     "order_nation",
     "orders_with_customer",
     "part_supply",

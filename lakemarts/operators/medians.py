@@ -1,56 +1,28 @@
-"""Grouped lower medians, exact for groups of any size.
+"""The lower median, exact for groups of any size, from the counts of a group's values.
 
-The values of a group are counted first: one row per group and distinct value, combined on each
-task and spread over all reducers, so a group that holds a large share of the rows is never
-gathered. Of these counts a running sum is taken in the order of the values, and the median is
-the value at which it reaches half of the group. Only this last step has a group's distinct
-values in one task; measures with two decimals have few of them compared with rows.
+Counts are combined on each task and spread over all reducers by group and value, so a group that
+holds a large share of the rows is never gathered. Of these counts a running sum is taken in the
+order of the values, and the median is the value at which it reaches half of the group. Only this
+last step has a group's distinct values in one task; measures with two decimals have few of them
+compared with rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemarts.operators.joins import join_on_keys
 
+def mark_median(counts: DataFrame, group: Sequence[str], value: str, count: str, name: str) -> DataFrame:
+    """``counts`` with ``name``: the row's ``value`` if it is ranked ceil(n / 2) among the group's n values, else NULL.
 
-def lower_medians(df: DataFrame, keys: Sequence[str], medians: Sequence[tuple[str, str]]) -> DataFrame:
-    """``keys`` and for each ``(name, column)`` the value ranked ceil(n / 2) among the n non-NULL values.
-
-    The median is one of the values, never between two: for 1, 2, 3, 4 it is 2. Groups without
-    any value have no row. All columns are counted in one pass over ``df``, so they take their
-    common type.
-    """
-    values = F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).alias("value")) for i, (_, c) in enumerate(medians)])
-    counts = (
-        df.select(*keys, F.explode(values).alias("_m"))
-        .where("_m.value is not null")
-        .groupBy(*keys, F.col("_m.i").alias("_i"), F.col("_m.value").alias("_value"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    group = Window.partitionBy(*keys, "_i")
-    running = F.sum("_n").over(group.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = counts.withColumn("_up_to", running).withColumn("_half", F.ceil(F.sum("_n").over(group) / 2))
-    middle = ranked.where("_up_to >= _half and _up_to - _n < _half")
-    return middle.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, F.col("_value"))).alias(n) for i, (n, _) in enumerate(medians)])
-
-
-def grouped_with_medians(
-    df: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[Column],
-    medians: Sequence[tuple[str, str]],
-    order: Sequence[str] | None = None,
-) -> DataFrame:
-    """Per ``keys``: ``measures``, and for each ``(name, column)`` of ``medians`` the lower median.
-
-    A group whose column is all NULL has a NULL median. The output is ``keys``, then ``order``
-    if given, else the measures and the medians.
+    ``count`` is how often a value occurs, 0 for NULL. The median is one of the values, never
+    between two: for 1, 2, 3, 4 it is 2.
     """
-    out = df.groupBy(*keys).agg(*measures) if measures else df.select(*keys).distinct()
-    if medians:
-        out = join_on_keys(out, lower_medians(df, keys, medians), keys, "left")
-    return out.select(*keys, *order) if order else out
+    rows = Window.partitionBy(*group)
+    running = F.sum(count).over(rows.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.withColumn("_up_to", running).withColumn("_half", F.ceil(F.sum(count).over(rows) / 2))
+    middle = (F.col("_up_to") >= F.col("_half")) & (F.col("_up_to") - F.col(count) < F.col("_half"))
+    return ranked.withColumn(name, F.when(middle, F.col(value))).drop("_up_to", "_half")

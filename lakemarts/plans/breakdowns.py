@@ -25,7 +25,6 @@ from lakemarts.operators import (
     distinct_count,
     group_stats,
     grouped_profile,
-    grouped_with_medians,
     join_on_keys,
 )
 from lakemarts.sources.lake import read_table
@@ -208,7 +207,7 @@ def median_line_value_per_order(spark: SparkSession, lake: str) -> DataFrame:
     The order holding a tenth of all lines is spread over its values.
     """
     lines = read_table(spark, lake, "raw_lineitem")
-    return grouped_with_medians(lines, ["l_orderkey"], [], [("median_extendedprice", "l_extendedprice")])
+    return grouped_profile(lines, ["l_orderkey"], [("median_extendedprice", "median", "l_extendedprice")])
 
 
 MEDIAN_LINE_VALUE_PER_ORDER_SQL = """
@@ -275,15 +274,13 @@ def supply_cost_profile_per_supplier(spark: SparkSession, lake: str) -> DataFram
     return grouped_profile(
         offers,
         ["ps_suppkey"],
-        "ps_partkey",
-        "parts_count",
         [
-            F.avg("ps_supplycost").alias("avg_supplycost"),
-            F.min("ps_supplycost").alias("min_supplycost"),
-            F.max("ps_supplycost").alias("max_supplycost"),
+            ("avg_supplycost", "mean", "ps_supplycost"),
+            ("mean_supplycost", "median", "ps_supplycost"),
+            ("min_supplycost", "min", "ps_supplycost"),
+            ("max_supplycost", "max", "ps_supplycost"),
         ],
-        medians=[("mean_supplycost", "ps_supplycost")],
-        order=["avg_supplycost", "mean_supplycost", "min_supplycost", "max_supplycost"],
+        distinct=("parts_count", "ps_partkey"),
     )
 
 

@@ -5,14 +5,13 @@ Publishing one mart:
 1. check that the raw tables carry every column the report reads (schema only);
 2. build the report and cast it to the mart's declared columns;
 3. write it as Parquet, range-partitioned and sorted in output order into at most
-   ``max_files`` files, to the one of the mart's two version folders that its name does not
-   point at;
+   ``max_files`` files, which take the place of the earlier ones when all are complete;
 4. only then drop any earlier definition of the table and register it again over the new
    files, with the declared columns.
 
-A failure in steps 1 to 3 leaves the name pointing at the last complete write, whose files
-are not touched. They stay until the next publication but one writes over them, so a mart
-takes up to twice its size.
+A failure in steps 1 to 3 leaves the earlier rows as they were, and afterwards a mart has no files
+but its current ones. Queries that are reading the old files at that moment fail and have to be
+run again.
 
 A refresh publishes all five. They are independent: each is attempted even when another
 fails, and the refresh then raises naming every failed mart. Every step replaces what an
@@ -31,10 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemarts.plans.reports import REPORTS, ReportSpec, conform
-from lakemarts.sources.catalog import ensure_database, quote, register_parquet_table, table_location
+from lakemarts.sources.catalog import ensure_database, quote, register_parquet_table
 from lakemarts.sources.footers import file_range
 from lakemarts.sources.inputs import check_columns, column_check_table
-from lakemarts.sources.lake import RAW_TABLES, concurrently, output_root, read_tables, resolved, write_sorted
+from lakemarts.sources.lake import CURRENT, RAW_TABLES, concurrently, output_root, path_exists, read_tables, replace_sorted
 
 log = logging.getLogger(__name__)
 
@@ -117,28 +116,6 @@ def mart_inputs(name: str) -> list[str]:
     return [raw_table(t) for t in REPORTS[name].inputs]
 
 
-def complete_version(spark: SparkSession, location: str) -> str | None:
-    """The version folder of ``location`` that was completed last; None if none is complete."""
-    done = []
-    for version in (f"{location}/v0", f"{location}/v1"):
-        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{version}/_SUCCESS")
-        files = marker.getFileSystem(spark._jsc.hadoopConfiguration())
-        if files.exists(marker):
-            done.append((files.getFileStatus(marker).getModificationTime(), version))
-    return max(done)[1] if done else None
-
-
-def free_version(spark: SparkSession, table: str, location: str) -> str:
-    """The version folder of ``location`` to write next: not the one that readers use.
-
-    That is the one ``table`` points at or, in a session that does not know the table, the one
-    that was completed last.
-    """
-    used = table_location(spark, table) or complete_version(spark, location)
-    first, second = f"{location}/v0", f"{location}/v1"
-    return second if used and resolved(spark, used) == resolved(spark, first) else first
-
-
 def publish_report(
     spark: SparkSession,
     report: DataFrame,
@@ -147,10 +124,9 @@ def publish_report(
     location: str,
     max_files: int = 4,
 ) -> DataFrame:
-    """Write ``report`` sorted to a version folder of ``location``, then (re)register it as ``table``."""
-    version = free_version(spark, table, location)
-    write_sorted(conform(report, spec.columns), version, spec.order_by, max_files)
-    return register_parquet_table(spark, table, version, spec.columns)
+    """Write ``report`` sorted to ``location`` in place of the earlier rows, then (re)register it as ``table``."""
+    files = replace_sorted(conform(report, spec.columns), location, spec.order_by, max_files)
+    return register_parquet_table(spark, table, files, spec.columns)
 
 
 def publish_mart(
@@ -310,18 +286,19 @@ class IncompleteMartError(RuntimeError):
 
 
 def attach_marts(spark: SparkSession, database: str | None = None, names: Sequence[str] = MART_NAMES) -> dict[str, DataFrame]:
-    """Register the marts ``names`` from the files of their last complete publication.
+    """Register the marts ``names`` from the files of their last publication, which are always complete.
 
     Needs nothing but the output folder, so a session with a new catalog can read the marts of
-    an earlier one. The files are not changed. A mart without complete files does not stop the
+    an earlier one. The files are not changed. A mart without files does not stop the
     others; :class:`IncompleteMartError` then names all such marts.
     """
     database = database or mart_database(spark)
     ensure_database(spark, database)
-    found = {n: complete_version(spark, mart_location(spark, n, database)) for n in names}
+    places = {n: f"{mart_location(spark, n, database)}/{CURRENT}" for n in names}
+    missing = [n for n, files in places.items() if not path_exists(spark, files)]
     attached = {
-        n: register_parquet_table(spark, f"{database}.{n}", version, REPORTS[n].columns) for n, version in found.items() if version
+        n: register_parquet_table(spark, f"{database}.{n}", files, REPORTS[n].columns) for n, files in places.items() if n not in missing
     }
-    if missing := [n for n, version in found.items() if not version]:
+    if missing:
         raise IncompleteMartError(f"marts without complete files: {', '.join(missing)}")
     return attached

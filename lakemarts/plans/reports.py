@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from lakemarts.functions import (
     category_count,
-    mean_day_diff,
+    day_diff,
     month_key,
 )
 from lakemarts.operators import (
     grouped_profile,
-    grouped_with_medians,
+    mark_median,
     order_nation,
     part_supply,
     with_geography,
@@ -53,20 +53,14 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns])
 
 
-BALANCE_PROFILE = ("avg_acctbal", "mean_acctbal", "min_acctbal", "max_acctbal")
-
-def balance_profile(c: str) -> dict:
-    """Mean, median, minimum and maximum of a balance column, in mart naming, as
-    :func:`grouped_profile` arguments."""
-    return {
-        "measures": [
-            F.avg(c).alias("avg_acctbal"),
-            F.min(c).alias("min_acctbal"),
-            F.max(c).alias("max_acctbal"),
-        ],
-        "medians": [("mean_acctbal", c)],
-        "order": BALANCE_PROFILE,
-    }
+def balance_profile(column: str) -> list[tuple[str, str, str]]:
+    """Mean, median, minimum and maximum of a balance column, in mart naming."""
+    return [
+        ("avg_acctbal", "mean", column),
+        ("mean_acctbal", "median", column),
+        ("min_acctbal", "min", column),
+        ("max_acctbal", "max", column),
+    ]
 
 
 # ---------------------------------------------------------------------------------------
@@ -80,20 +74,30 @@ def lineitems_summary(lineitem: DataFrame) -> DataFrame:
     the mean of receipt minus ship date over lines that have both. The flag counts match
     ``A``, ``R`` and ``N`` exactly; anything else, NULL included, counts in none.
     """
-    return grouped_with_medians(
-        lineitem,
-        ["l_orderkey"],
-        [
-            F.count("l_orderkey").alias("count"),
-            F.sum("l_extendedprice").alias("sum_extendprice"),
-            F.avg("l_tax").alias("mean_tax"),
-            mean_day_diff("l_receiptdate", "l_shipdate").alias("delivery_days"),
-            category_count("l_returnflag", "A").alias("a_return_flags"),
-            category_count("l_returnflag", "R").alias("r_return_flags"),
-            category_count("l_returnflag", "N").alias("n_return_flags"),
-        ],
-        [("mean_discount", "l_discount")],
-        order=[c for c, _ in LINEITEMS_COLUMNS[1:]],
+    days = day_diff("l_receiptdate", "l_shipdate")
+    # The lines of each discount first, as their number gives the median; what they add up to goes along.
+    discounts = lineitem.groupBy("l_orderkey", "l_discount").agg(
+        F.count("l_discount").alias("_n"),
+        F.count("l_orderkey").alias("count"),
+        F.sum("l_extendedprice").alias("sum_extendprice"),
+        F.sum("l_tax").alias("_tax"),
+        F.count("l_tax").alias("_taxed"),
+        F.sum(days).alias("_days"),
+        F.count(days).alias("_timed"),
+        category_count("l_returnflag", "A").alias("a_return_flags"),
+        category_count("l_returnflag", "R").alias("r_return_flags"),
+        category_count("l_returnflag", "N").alias("n_return_flags"),
+    )
+    total = lambda c: F.sum(c).alias(c)
+    return mark_median(discounts, ["l_orderkey"], "l_discount", "_n", "_median").groupBy("l_orderkey").agg(
+        total("count"),
+        total("sum_extendprice"),
+        F.max("_median").alias("mean_discount"),
+        F.try_divide(F.sum("_tax"), F.sum("_taxed")).alias("mean_tax"),
+        F.try_divide(F.sum("_days"), F.sum("_timed")).alias("delivery_days"),
+        total("a_return_flags"),
+        total("r_return_flags"),
+        total("n_return_flags"),
     )
 
 
@@ -204,9 +208,8 @@ def customers_summary(customer: DataFrame, nation: DataFrame, region: DataFrame)
     return grouped_profile(
         geo,
         ["r_name", "n_name", "c_mktsegment"],
-        "c_custkey",
-        "unique_customers_count",
-        **balance_profile("c_acctbal"),
+        balance_profile("c_acctbal"),
+        distinct=("unique_customers_count", "c_custkey"),
     )
 
 
@@ -249,9 +252,8 @@ def suppliers_summary(supplier: DataFrame, nation: DataFrame, region: DataFrame)
     return grouped_profile(
         geo,
         ["r_name", "n_name"],
-        "s_suppkey",
-        "unique_supplers_count",
-        **balance_profile("s_acctbal"),
+        balance_profile("s_acctbal"),
+        distinct=("unique_supplers_count", "s_suppkey"),
     )
 
 
@@ -298,19 +300,18 @@ def parts_summary(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nat
     return grouped_profile(
         offers,
         ["n_name", "p_type", "p_container"],
-        "p_partkey",
-        "parts_count",
         [
-            F.avg("p_retailprice").alias("avg_retailprice"),
-            F.sum("p_size").alias("size"),
-            F.min("p_retailprice").alias("min_retailprice"),
-            F.max("p_retailprice").alias("max_retailprice"),
-            F.avg("ps_supplycost").alias("avg_supplycost"),
-            F.min("ps_supplycost").alias("min_supplycost"),
-            F.max("ps_supplycost").alias("max_supplycost"),
+            ("avg_retailprice", "mean", "p_retailprice"),
+            ("size", "sum", "p_size"),
+            ("mean_retailprice", "median", "p_retailprice"),
+            ("min_retailprice", "min", "p_retailprice"),
+            ("max_retailprice", "max", "p_retailprice"),
+            ("avg_supplycost", "mean", "ps_supplycost"),
+            ("mean_supplycost", "median", "ps_supplycost"),
+            ("min_supplycost", "min", "ps_supplycost"),
+            ("max_supplycost", "max", "ps_supplycost"),
         ],
-        medians=[("mean_retailprice", "p_retailprice"), ("mean_supplycost", "ps_supplycost")],
-        order=[c for c, _ in PARTS_COLUMNS[4:]],
+        distinct=("parts_count", "p_partkey"),
     )
 
 

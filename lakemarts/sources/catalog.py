@@ -43,11 +43,3 @@ def register_parquet_table(
     spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
     spark.sql(f"CREATE TABLE {quote(name)} ({ddl}) USING parquet LOCATION '{loc}'")
     return spark.table(name)
-
-
-def table_location(spark: SparkSession, name: str) -> str | None:
-    """Where the files of a registered table lie; None if there is no such table."""
-    if not spark.catalog.tableExists(quote(name)):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None

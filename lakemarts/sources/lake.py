@@ -138,6 +138,28 @@ def write_sorted(
     return overwrite_parquet(ranged, path)
 
 
+# The one partition of a folder written by :func:`replace_sorted`.
+CURRENT = "state=current"
+
+
+def replace_sorted(df: DataFrame, folder: str, order_by: Sequence[str], max_files: int = 4) -> str:
+    """Write ``df`` as :func:`write_sorted` does, and replace the earlier rows only when all is written.
+
+    The rows are the one partition of ``folder``. Spark writes a partition aside and puts it in the
+    place of the old one when the job is committed, so a failed write changes nothing, no older files
+    are left, and ``df`` may read the rows that it replaces. Returns the partition's folder.
+    """
+    name, value = CURRENT.split("=")
+    ranged = df.withColumn(name, F.lit(value)).repartitionByRange(max_files, *order_by).sortWithinPartitions(name, *order_by)
+    ranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(name).parquet(folder)
+    return f"{folder}/{CURRENT}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def copy_table(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy the Parquet table at URI ``source`` to URI ``target``; return the target's rows.
 

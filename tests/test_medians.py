@@ -6,9 +6,8 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from lakemarts.operators import grouped_with_medians
+from lakemarts.operators import grouped_profile
 from lakemarts.plans.reports import LINEITEMS
 
 
@@ -18,7 +17,7 @@ def test_hot_small_and_empty_groups_have_exact_lower_medians(spark):
     # Made-up groups: key 1 holds nearly all rows, key 3 only NULLs, and one key is NULL.
     rows = [(1, v) for v in hot] + [(2, v) for v in (3.0, 1.0, 2.0, 4.0)] + [(3, None), (3, None), (None, 5.0)]
     df = spark.createDataFrame(rows, "k bigint, x double").repartition(8)
-    got = {r.k: (r.n, r.m) for r in grouped_with_medians(df, ["k"], [F.count("x").alias("n")], [("m", "x")]).collect()}
+    got = {r.k: (r.n, r.m) for r in grouped_profile(df, ["k"], [("n", "count", "x"), ("m", "median", "x")]).collect()}
     middle = sorted(hot)[math.ceil(len(hot) / 2) - 1]
     assert got == {1: (200_000, middle), 2: (4, 2.0), 3: (0, None), None: (1, 5.0)}
 

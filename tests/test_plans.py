@@ -58,6 +58,13 @@ def test_small_dimensions_are_broadcast(spark, sf001, name):
     assert "BroadcastExchange" in plan
 
 
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_reports_read_and_join_their_facts_once(spark, sf001, name):
+    raw = load_raw(spark, sf001, mart_inputs(name))
+    fact = {"parts": "partsupp", "lineitems": "lineitem"}.get(name, name.removesuffix("s") if name != "orders" else name)
+    assert len(re.findall(rf"Location: InMemoryFileIndex \[[^\]]*/raw_{fact}\.parquet\]", plan_text(build_mart(raw, name)))) == 1
+
+
 def test_building_a_report_starts_no_job(spark, sf001):
     raw = {name: load_raw(spark, sf001, mart_inputs(name)) for name in REPORTS}
     spark.sparkContext.setJobGroup("building", "reports are lazy")
