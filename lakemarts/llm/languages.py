@@ -9,7 +9,6 @@ Bayesian information criterion), so a few chance trigrams add no language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ FEATURES = 1 << 15
 SMOOTHING = 0.5
 ROUNDS = 12
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII letters and the bytes of all other characters stay; the rest separates words.
 LETTER_BYTES = bytes(b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
 
@@ -85,7 +83,7 @@ def _fit(counts: np.ndarray, likelihood: np.ndarray) -> tuple[np.ndarray, float]
 
 def mixture(text: str, model: LanguageModel) -> dict[str, float]:
     """The languages of a text with their shares, largest first; none if it has no letter."""
-    if not model.names or not LETTER.search(text):
+    if not model.names or not any(map(str.isalpha, text)):
         return {}
     grams, counts = np.unique(trigrams(text), return_counts=True)
     chosen = np.arange(len(model.names))

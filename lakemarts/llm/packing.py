@@ -16,14 +16,18 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,19 +43,33 @@ WORD_PENALTY = 12
 STRIDE = 24
 CHUNK_TOKENS = 1 << 20
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
+RANKS, MODEL = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# White space far shorter than what the pattern fails on.
+LONG_SPACE = re.compile(r"(?<!\s)\s{50000}")
 
 PIECES = (
     "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
 
 
+class Vocabulary(NamedTuple):
+    """The same vocabulary as a tiktoken rank file and as a model file of the tokenizers library."""
+
+    ranks: bytes
+    model: bytes
+
+
 class Tokenizer:
-    """Token ids of texts under the ranks of a rank file, and which ids end a sentence."""
+    """Token ids of texts, and which ids end a sentence.
 
-    def __init__(self, ranks: bytes):
+    The rank file gives them about five times faster, but its pattern can't be matched on very long
+    white space. Such texts are left to the model file, which gives the same ids.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        ranks, self.model = vocabulary
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
         self.ends = np.zeros(len(table) + 1, bool)
@@ -59,13 +77,19 @@ class Tokenizer:
             self.ends[rank] = token.rstrip(b"\"')").endswith((b".", b"!", b"?", b"\n"))
 
     def ids(self, text: str) -> np.ndarray:
+        if LONG_SPACE.search(text):
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)
         return self.encoding.encode_to_numpy(text, allowed_special="all")
 
+    @cached_property
+    def patient(self) -> tokenizers.Tokenizer:
+        return tokenizers.Tokenizer.from_buffer(self.model)
+
 
 @lru_cache(maxsize=1)
-def tokenizer(ranks: bytes) -> Tokenizer:
-    """The tokenizer of a rank file's content, built once per process."""
-    return Tokenizer(ranks)
+def tokenizer(vocabulary: Vocabulary) -> Tokenizer:
+    """The tokenizer of a vocabulary, built once per process."""
+    return Tokenizer(vocabulary)
 
 
 def cut_places(sentence_end: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +151,7 @@ def pack(documents: list[np.ndarray], ends: np.ndarray, length: int = SEQUENCE_T
 
 def packed(
     documents: DataFrame,
-    ranks: bytes,
+    vocabulary: Vocabulary,
     doc_id: str = "doc_id",
     text: str = "text",
     length: int = SEQUENCE_TOKENS,
@@ -138,16 +162,16 @@ def packed(
     One row per piece: ``doc_id``, ``start`` (ids of the document before it), ``length``,
     ``ids_crc32`` (of the ids as little-endian 32-bit numbers), ``doc_tokens`` (the document's
     ids with its end id), ``sequence_id``, ``offset`` (place in the sequence, gapless from 0)
-    and, with ``with_ids``, ``ids``. ``ranks`` is the content of a tiktoken rank file. A NULL
+    and, with ``with_ids``, ``ids``. A NULL
     or empty text is its end id alone; repeated rows are packed each time.
     """
-    if len(ranks) < 1:
+    if not vocabulary.ranks:
         raise ValueError("the rank file is empty")
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {PIECES}" + ", ids array<int>" * with_ids
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(ranks)
+        encoder = tokenizer(vocabulary)
         next_id = TaskContext.get().partitionId() << 33
         held: list[np.ndarray] = []
         ids: list = []
@@ -182,12 +206,12 @@ def packed(
     return rows.mapInArrow(run, schema)
 
 
-def read_ranks(folder: str | None = None) -> bytes:
-    """The rank file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as f:
-        return f.read()
+def read_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The vocabulary's files in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return Vocabulary(*[Path(folder, name).read_bytes() for name in (RANKS, MODEL)])
 
 
 def packed_documents(spark: SparkSession, lake: str) -> DataFrame:
     """The documents of the lake packed into sequences, without the ids themselves."""
-    return packed(read_table(spark, lake, "documents"), read_ranks(), with_ids=False)
+    return packed(read_table(spark, lake, "documents"), read_vocabulary(), with_ids=False)

@@ -15,7 +15,7 @@ from lakemarts.llm.exact_duplicates import DOCUMENT_COPIES_SQL, document_copies
 from lakemarts.llm.languages import identified, learn
 from lakemarts.llm.licenses import licenses
 from lakemarts.llm.near_duplicates import near_duplicates, similarity, weighted, FEATURES
-from lakemarts.llm.packing import best_cuts, packed, read_ranks, tokenizer
+from lakemarts.llm.packing import best_cuts, packed, read_vocabulary, tokenizer
 from lakemarts.llm.quality import quality
 from lakemarts.llm.repeated_passages import repeated_passages
 from lakemarts.llm.secrets import secret_spans
@@ -161,7 +161,7 @@ def test_cuts_are_the_cheapest():
 
 def test_packed_pieces_give_back_the_texts(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id % 10 = 0")
-    ranks = read_ranks(os.environ["TOKENIZER_DIR"])
+    ranks = read_vocabulary(os.environ["TOKENIZER_DIR"])
     pieces = sorted(packed(documents, ranks).collect(), key=lambda r: (r.doc_id, r.start))
     ids: dict[int, list[int]] = {}
     for p in pieces:
@@ -186,6 +186,24 @@ def test_languages_and_mixtures_are_recognised(spark):
     assert [len(found[i].languages) for i in (1, 2, 3, 4)] == [1, 1, 2, 0]
 
 
+def test_texts_with_very_long_white_space_are_packed(spark):
+    """Both ways to the ids agree, and the one for long white space takes over where the other fails."""
+    vocabulary = read_vocabulary(os.environ["TOKENIZER_DIR"])
+    encoder = tokenizer(vocabulary)
+    for text in ("It's  2 o'clock.\n\n\tYes  ", " " * 3000 + "x", "é ½\u3000\u3000 <|endoftext|>", ""):
+        assert encoder.ids(text).tolist() == encoder.patient.encode(text, add_special_tokens=False).ids
+    texts = {1: " " * 2_000_000 + "a", 2: "\n" * 1_000_000, 3: "short"}
+    found = packed(table(spark, texts), vocabulary, with_ids=False).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    expected = {i: len(encoder.patient.encode(t, add_special_tokens=False).ids) + 1 for i, t in texts.items()}
+    assert {r.doc_id: r.n for r in found} == expected
+
+
+def test_number_signs_are_no_letters(spark):
+    learned = learn(table(spark, {1: "the quick brown fox"}))
+    found = identified(table(spark, {1: "½ ²", 2: "① ②", 3: "12_!", 4: "ª"}), learned, [F.col("doc_id")]).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "und", 4: "en"}
+
+
 def test_held_out_toxicity_and_quality(spark, sf001):
     documents, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     held = toxicity.held_out()

@@ -12,7 +12,7 @@ from lakemarts.llm.exact_duplicates import exact_duplicates
 from lakemarts.llm.languages import identified, learn
 from lakemarts.llm.licenses import licenses
 from lakemarts.llm.near_duplicates import near_duplicates
-from lakemarts.llm.packing import packed, read_ranks
+from lakemarts.llm.packing import packed, read_vocabulary
 from lakemarts.llm.quality import quality
 from lakemarts.llm.repeated_passages import repeated_passages
 from lakemarts.llm.secrets import secret_spans
@@ -80,7 +80,7 @@ def test_defined_results_of_odd_texts(documents, benchmark):
 
 
 def test_packing_and_passages_of_odd_texts(spark, documents, nothing):
-    ranks = read_ranks(os.environ["TOKENIZER_DIR"])
+    ranks = read_vocabulary(os.environ["TOKENIZER_DIR"])
     pieces = packed(documents, ranks).collect()
     assert sum(p.length for p in pieces if p.doc_id == 1) == 1
     assert all(len(p.ids) == p.length <= 1024 for p in pieces)
