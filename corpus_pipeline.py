@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakemarts.llm.contamination import contamination
 from lakemarts.llm.exact_duplicates import exact_duplicates
 from lakemarts.llm.near_duplicates import near_duplicates
-from lakemarts.llm.packing import packed, read_ranks
+from lakemarts.llm.packing import packed, read_vocabulary
 from lakemarts.llm.quality import quality
 from lakemarts.llm.text import saved
 from lakemarts.sources.lake import read_table
@@ -51,7 +51,7 @@ def uncontaminated_documents(spark: SparkSession, documents: DataFrame, lake: st
 
 def training_sequences(spark: SparkSession, documents: DataFrame, lake: str) -> DataFrame:
     """The documents' token ids, packed into sequences."""
-    return packed(documents, read_ranks())
+    return packed(documents, read_vocabulary())
 
 
 STAGES = [

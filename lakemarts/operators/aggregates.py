@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakemarts.operators.medians import mark_median
 
 # Parts in which the distinct ids of one group are counted.
-ID_PARTS = 64
+ID_PARTS = 16
 
 
 def group_stats(df: DataFrame, keys: Sequence[str], measures: Sequence[Column]) -> DataFrame:
