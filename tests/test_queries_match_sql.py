@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from table_compare import assert_matches_sql, duck_for
-from lakemarts.plans import breakdowns, current_layer, lake_jobs, lookups, mart_jobs, references, row_views, trade
+from lakemarts.plans import breakdowns, buyers, conformed, current_layer, lake_jobs, lookups, mart_jobs, offers, references, row_views, shipments, trade
 
 JOBS = [
     (breakdowns.lines_per_supplier, breakdowns.LINES_PER_SUPPLIER_SQL),
@@ -54,6 +54,14 @@ JOBS = [
     (current_layer.build_current_layer, current_layer.CURRENT_LAYER_SQL),
     (trade.nation_trade_flows, trade.NATION_TRADE_FLOWS_SQL),
     (trade.suppliers_delaying_orders, trade.SUPPLIERS_DELAYING_ORDERS_SQL),
+    (shipments.order_state_at_shipment, shipments.ORDER_STATE_AT_SHIPMENT_SQL),
+    (shipments.lines_in_transit, shipments.LINES_IN_TRANSIT_SQL),
+    (buyers.order_value_subtotals, buyers.ORDER_VALUE_SUBTOTALS_SQL),
+    (buyers.customer_retention, buyers.CUSTOMER_RETENTION_SQL),
+    (offers.cheapest_offers, offers.CHEAPEST_OFFERS_SQL),
+    (offers.parts_ordered_together, offers.PARTS_ORDERED_TOGETHER_SQL),
+    (conformed.conform_categories, conformed.CONFORMED_CATEGORIES_SQL),
+    (conformed.compare_orders_marts, conformed.CHANGED_ORDERS_MART_SQL),
     (mart_jobs.orders_report, mart_jobs.ORDERS_REPORT_SQL),
     (mart_jobs.customers_report, mart_jobs.CUSTOMERS_REPORT_SQL),
     (mart_jobs.suppliers_report, mart_jobs.SUPPLIERS_REPORT_SQL),
