@@ -2,24 +2,23 @@
 
 The examples are labelled documents. A term is a word or the beginning of one, since insults
 are inflected and compounded, and how densely it occurs: ``scum*`` is in a text that has
-``scum`` twice per :data:`DENSITY` words. Only terms that tell toxic examples from others say
-anything, so those that occur in clearly more of the toxic ones make up the vocabulary;
-everything else in a long text would drown them. Texts and examples are TF-IDF vectors over
-it, with document frequencies counted over all documents. A text's score is the vote of the
-examples with the highest cosine, each weighted by it, together with the toxic share among
-examples without any such term, which counts as one vote and is all that a text without such
-terms has.
-
-The examples lie in an inverted index in blocks, each with the greatest weight of every term
-in it. The products of these with a text's weights bound the cosine of all examples in a
-block, so blocks that cannot hold one of the nearest are skipped and the result is exact.
+``scum`` twice per :data:`DENSITY` words. Texts and examples are TF-IDF vectors over the terms that
+tell toxic examples from others, however rare they are, with document frequencies counted over
+all documents. A term also weighs by how surely it tells toxic examples
+apart (:func:`telling_terms`), so that in a long text the many chance ones don't drown those that
+matter. A text's score is the vote of the examples with the highest cosine, each weighted by its
+square, together with the toxic share among examples without any such term, which counts as half a vote
+and is all that a text without such terms has.
+
+The examples lie in an inverted index: for each term the blocks of examples that have it, each with
+the term's greatest weight there. The products of these with a text's weights bound the cosine of all
+examples in a block, so blocks that cannot hold one of the nearest are skipped and the result is exact.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -32,67 +31,108 @@ from lakemarts.sources.lake import read_table
 
 # At most so many labelled documents are examples, those with the smallest hash of their id.
 EXAMPLES = 20_000
-VOCABULARY = 1_000
-# A term must be this significant (twice the log-likelihood ratio) and in this share of the toxic examples.
-SIGNIFICANCE = 30.0
-LEAST_SHARE = 0.02
 BEGINNINGS = (4, 6)
 DENSITY = 300
 MOST_DENSE = 4
 NEIGHBOURS = 15
+# What the toxic share among examples without terms counts as; an example that equals the text is one vote.
+PRIOR_VOTES = 0.5
 BLOCK = 64
 
 
-def terms_of(text: bytes, vocabulary: frozenset[bytes] | None = None) -> set[bytes]:
+def stems(word: bytes) -> set[bytes]:
+    """A word and its beginnings."""
+    return {word, *[word[:k] for k in BEGINNINGS]}
+
+
+class Vocabulary(dict):
+    """For each word the ``terms`` among its stems. Words that have been asked for are remembered."""
+
+    def __init__(self, terms: Iterable[bytes]):
+        super().__init__()
+        self.terms = frozenset(terms)
+
+    def __missing__(self, word: bytes) -> tuple[bytes, ...]:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = found = tuple(self.terms.intersection(stems(word)))
+        return found
+
+    def __reduce__(self) -> tuple:
+        return Vocabulary, (self.terms,)
+
+
+def terms_of(text: bytes, vocabulary: Vocabulary | None = None) -> set[bytes]:
     """The terms of a text, or those in ``vocabulary``, which must hold the plain form of every dense one."""
     tokens = words(text)
-    stems: Counter = Counter()
+    counts: dict[bytes, int] = {}
     for word, n in Counter(tokens).items():
-        for stem in {word, *[word[:k] for k in BEGINNINGS]}:
-            if vocabulary is None or stem in vocabulary:
-                stems[stem] += n
+        for stem in stems(word) if vocabulary is None else vocabulary[word]:
+            counts[stem] = counts.get(stem, 0) + n
     per = max(1.0, len(tokens) / DENSITY)
-    found = {stem + b"*" * i for stem, n in stems.items() for i in range(max(1, min(MOST_DENSE, int(n / per))))}
-    return found if vocabulary is None else found & vocabulary
+    found = {stem + b"*" * i for stem, n in counts.items() for i in range(max(1, min(MOST_DENSE, int(n / per))))}
+    return found if vocabulary is None else found & vocabulary.terms
+
 
+def unit_vector(found: Iterable[bytes], terms: Mapping[bytes, int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vector of a text's terms, of length 1: their places and weights. How often a term occurs is in the terms themselves."""
+    at = np.array(sorted(terms[t] for t in found), np.int64)
+    w = weights[at]
+    return at, w / max(float(np.linalg.norm(w)), 1e-9)
 
-def unit_vector(found: Iterable[bytes], terms: Mapping[bytes, int], idf: np.ndarray) -> np.ndarray:
-    """The TF-IDF vector of a text's terms, of length 1; how often a term occurs is in the terms themselves."""
-    v = np.zeros(len(idf), np.float32)
-    at = [terms[t] for t in found]
-    v[at] = idf[at]
-    return v / max(float(np.linalg.norm(v)), 1e-9)
+
+def places_in(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """All places of the ranges from ``starts`` to ``stops``, one range after the other."""
+    sizes = stops - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-@dataclass
 class ExampleIndex:
-    """Unit vectors of the examples that have a term, in blocks, with each block's greatest weights."""
-
-    terms: dict[bytes, int]
-    idf: np.ndarray
-    ids: np.ndarray
-    labels: np.ndarray
-    vectors: np.ndarray
-    prior: float
-    known: dict = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        self.vocabulary = frozenset(self.terms)
-        starts = np.arange(0, len(self.ids), BLOCK)
-        self.greatest = np.maximum.reduceat(self.vectors, starts, axis=0) if len(starts) else self.vectors
-
-    def nearest(self, v: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+    """The examples that have a term, as postings in blocks with each block's greatest weight.
+
+    ``vectors`` holds the places and the weights of each example's terms (:func:`unit_vector`).
+    """
+
+    def __init__(self, terms: dict, weights: np.ndarray, ids: np.ndarray, labels: np.ndarray, vectors: list, prior: float):
+        self.terms, self.weights, self.ids, self.labels, self.prior = terms, weights, ids, labels, prior
+        self.vocabulary, self.known = Vocabulary(terms), {}
+        none = [(np.zeros(0, np.int64), np.zeros(0))]
+        term, weight = (np.concatenate(x) for x in zip(*(vectors or none)))
+        example = np.repeat(np.arange(len(vectors)), [len(at) for at, _ in vectors])
+        order = np.lexsort((example, term))
+        term, self.example, self.weight = term[order], example[order], weight[order]
+        # A posting is one block's part of a term: where it starts, its block and its greatest weight.
+        key = term * (len(vectors) // BLOCK + 1) + self.example // BLOCK
+        self.start = np.flatnonzero(np.diff(key, prepend=-1))
+        self.stop = np.append(self.start[1:], len(key))[: len(self.start)]
+        self.block = self.example[self.start] // BLOCK
+        self.greatest = np.maximum.reduceat(self.weight, self.start) if len(key) else self.weight
+        self.first = np.searchsorted(term[self.start], np.arange(len(terms) + 1))
+
+    def nearest(self, at: np.ndarray, w: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples with a cosine above 0; ties go to the first."""
-        at, used = np.zeros(0, np.int64), np.flatnonzero(v)
-        cosine, bounds = np.zeros(0, np.float32), self.greatest[:, used] @ v[used]
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(at) == k and bounds[block] < cosine[-1] - 1e-6:
-                break
-            rows = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
-            at, cosine = np.append(at, rows), np.append(cosine, self.vectors[rows][:, used] @ v[used])
-            order = np.lexsort((at, -cosine.round(6)))[:k]
-            at, cosine = at[order], cosine[order]
-        return at[cosine > 0], cosine[cosine > 0]
+        postings = places_in(self.first[at], self.first[at + 1])
+        own = np.repeat(w, self.first[at + 1] - self.first[at])
+        bounds = np.bincount(self.block[postings], own * self.greatest[postings], minlength=len(self.ids) // BLOCK + 1)
+
+        def cosines(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            chosen = blocks[self.block[postings]]
+            ranges = postings[chosen]
+            rows = places_in(self.start[ranges], self.stop[ranges])
+            products = np.repeat(own[chosen], self.stop[ranges] - self.start[ranges]) * self.weight[rows]
+            every = np.bincount(self.example[rows], products, minlength=len(self.ids))
+            found = np.flatnonzero(every)
+            if len(found) > k:
+                found = found[every[found] >= np.partition(every[found], -k)[-k] - 1e-6]
+            best = found[np.lexsort((found, -every[found].round(6)))[:k]]
+            return best, every[best]
+
+        # A few promising blocks give a cosine that all further ones have to reach.
+        few = min(4, len(bounds) - 1)
+        promising = bounds >= max(np.partition(bounds, -few - 1)[-few - 1], 1e-12)
+        found, cosine = cosines(promising)
+        least = cosine[-1] - 1e-6 if len(found) == k else 0
+        return cosines((bounds >= least) & (bounds > 0))
 
     def score(self, text: bytes) -> tuple[float, list[int]]:
         """The toxic share of the vote, and the ids of the nearest toxic examples."""
@@ -102,29 +142,37 @@ class ExampleIndex:
         if found not in self.known:
             if len(self.known) > 50_000:
                 self.known.clear()
-            at, cosine = self.nearest(unit_vector(found, self.terms, self.idf))
-            votes = float(cosine @ self.labels[at]) + self.prior
-            self.known[found] = votes / (float(cosine.sum()) + 1), self.ids[at][self.labels[at] == 1][:5].tolist()
+            at, cosine = self.nearest(*unit_vector(found, self.terms, self.weights))
+            votes = cosine**2
+            toxic = float(votes @ self.labels[at]) + PRIOR_VOTES * self.prior
+            self.known[found] = toxic / (float(votes.sum()) + PRIOR_VOTES), self.ids[at][self.labels[at] == 1][:5].tolist()
         return self.known[found]
 
 
-def telling_terms(counts: DataFrame) -> list[bytes]:
-    """Terms that are in clearly more of the toxic texts (group 1) than of the others, the most telling first."""
+def telling_terms(counts: DataFrame) -> dict[bytes, float]:
+    """The terms that are more frequent in toxic texts (group 1) than in others, and how surely.
+
+    That is the square root of twice the log-likelihood ratio: a term that is in one text only says
+    little, one that is in hundreds of toxic texts and few others much. Common words that happen to be
+    a little more frequent say less than a term found in a single toxic text, and are left out. So
+    a term that only toxic texts have is kept however rare it is.
+    """
     sizes = {r["group"]: r["n"] for r in counts.where(F.col("term").isNull()).collect()}
     if len(sizes) < 2:
-        return []
+        return {}
     toxic, other = float(sizes[1]), float(sizes[0])
     by_term = counts.where(F.col("term").isNotNull()).groupBy("term").agg(
         F.sum(F.when(F.col("group") == 1, F.col("n")).otherwise(0)).alias("a"),
         F.sum(F.when(F.col("group") == 0, F.col("n")).otherwise(0)).alias("b"),
     )
     part = lambda n, size: F.when(n > 0, n * F.log(n * (toxic + other) / (size * (F.col("a") + F.col("b"))))).otherwise(0.0)
-    told = by_term.withColumn("g2", 2 * (part(F.col("a"), toxic) + part(F.col("b"), other)))
-    chosen = told.where(
-        (F.col("g2") >= SIGNIFICANCE) & (F.col("a") / toxic >= LEAST_SHARE) & (F.col("a") / toxic > 3 * F.col("b") / other)
-    )
-    terms = [bytes(r["term"]) for r in chosen.orderBy(F.desc("g2"), "term").limit(VOCABULARY).collect()]
-    return list(dict.fromkeys(t for dense in terms for t in (dense.rstrip(b"*"), dense)))
+    told = by_term.where(F.col("a") / toxic > F.col("b") / other)
+    told = told.select("term", (2 * (part(F.col("a"), toxic) + part(F.col("b"), other))).alias("ratio"))
+    single = 2 * np.log((toxic + other) / toxic)
+    told = told.where(F.col("ratio") >= float(single) - 1e-9).select("term", F.sqrt(F.greatest("ratio", F.lit(0.0))).alias("sure"))
+    found = {bytes(r["term"]): r["sure"] for r in told.toLocalIterator()}
+    # The plain form of a dense term is needed to find it, but may say nothing itself.
+    return {t.rstrip(b"*"): 0.0 for t in found} | found
 
 
 def learn(
@@ -140,12 +188,12 @@ def learn(
     texts = documents.select(F.col(doc_id).alias("_doc"), as_bytes(text).alias("_text"))
     # At most ``examples`` pairs of numbers.
     labelled = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).dropDuplicates(["_text"])
-    terms = telling_terms(term_counts(labelled, "_label", terms_of))
-    vocabulary = frozenset(terms)
+    sure = telling_terms(term_counts(labelled, "_label", terms_of))
+    terms, vocabulary = sorted(sure), Vocabulary(sure)
     everywhere = term_counts(texts.withColumn("_all", F.lit(0)), "_all", lambda t: terms_of(t, vocabulary))
     frequency = {r["term"] and bytes(r["term"]): r["n"] for r in everywhere.collect()}
     total = frequency.get(None, 0)
-    idf = np.array([np.log((total + 1) / (frequency.get(t, 0) + 1)) + 1 for t in terms])
+    weights = np.array([sure[t] * (np.log((total + 1) / (frequency.get(t, 0) + 1)) + 1) for t in terms])
 
     def vocabulary_only(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -160,13 +208,13 @@ def learn(
     with_terms = sorted((r for r in rows if r["terms"]), key=lambda r: (r["terms"], r["id"]))
     without = [r["label"] for r in rows if not r["terms"]]
     places = {t: i for i, t in enumerate(terms)}
-    vectors = [unit_vector(map(bytes, r["terms"]), places, idf) for r in with_terms]
+    vectors = [unit_vector(map(bytes, r["terms"]), places, weights) for r in with_terms]
     return ExampleIndex(
         places,
-        idf,
+        weights,
         np.array([r["id"] for r in with_terms], np.int64),
         np.array([r["label"] for r in with_terms], np.float32),
-        np.stack(vectors) if vectors else np.zeros((0, len(terms)), np.float32),
+        vectors,
         (sum(without) + 0.5) / (len(without) + 1) if rows else 0.0,
     )
 

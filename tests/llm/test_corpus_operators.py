@@ -209,20 +209,34 @@ def test_held_out_toxicity_and_quality(spark, sf001):
     held = toxicity.held_out()
     index = toxicity.learn(documents, labels.where(~held))
     judged = toxicity.toxicity(documents, index, [F.col("doc_id")]).join(labels.where(held), "doc_id").collect()
-    assert np.mean([r.predicted == r.toxic for r in judged]) > 0.9
+    # Toxic documents are few, so they are measured apart from the others.
+    assert np.mean([r.predicted for r in judged if r.toxic == 1]) > 0.6
+    assert np.mean([r.predicted for r in judged if r.toxic == 0]) < 0.02
     good = quality(documents, labels.where(~held), F.col("source"), F.col("lang")).join(labels.where(held), "doc_id").collect()
     assert np.mean([r.kept == (r.quality == 1) for r in good]) > 0.95
 
 
 def test_nearest_examples_equal_a_full_search():
     rng = np.random.default_rng(4)
-    vectors = (rng.random((500, 12)) * (rng.random((500, 12)) < 0.3)).astype(np.float32)
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    terms = {bytes([97 + i]): i for i in range(12)}
-    index = toxicity.ExampleIndex(terms, np.ones(12), np.arange(500), np.zeros(500, np.float32), vectors, 0.0)
-    for v in vectors[:50]:
-        nearest = np.sort(vectors @ v)[-toxicity.NEIGHBOURS :]
-        assert np.sort(index.nearest(v)[1]) == pytest.approx(nearest[nearest > 0], abs=1e-5)
+    vectors = rng.random((500, 40)) * (rng.random((500, 40)) < 0.1)
+    vectors[:, 0] += 0.01
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    sparse = [(np.flatnonzero(v), v[np.flatnonzero(v)]) for v in vectors]
+    terms = {bytes([i]): i for i in range(40)}
+    index = toxicity.ExampleIndex(terms, np.ones(40), np.arange(500), np.zeros(500), sparse, 0.0)
+    for v, own in zip(vectors[:50], sparse):
+        assert np.sort(index.nearest(*own)[1]) == pytest.approx(np.sort(vectors @ v)[-toxicity.NEIGHBOURS :])
+
+
+def test_copies_of_toxic_examples_with_rare_insults_are_found(spark):
+    """Each toxic example has an insult of its own, made up for the test, that no other text has."""
+    texts = {i: " ".join(prose(i, 80)) for i in range(400)}
+    texts |= {i: f"{texts[i]} zz{'abcdefghijklmnopqrst'[i // 20]}insult" for i in range(0, 400, 20)}
+    examples = table(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 20 == 0)) for i in texts], "doc_id long, toxic int")
+    copies = table(spark, {1000 + i: f"Well, {texts[i]}" for i in range(0, 400, 10)})
+    judged = toxicity.toxicity(copies, toxicity.learn(examples, labels), [F.col("doc_id")]).collect()
+    assert {r.doc_id: r.predicted for r in judged} == {1000 + i: int(i % 20 == 0) for i in range(0, 400, 10)}
 
 
 def test_licences_come_from_headers_or_the_nearest_directory(spark):
