@@ -7,14 +7,16 @@ by at least ``example_owners`` owners is an example, any other is owner-specific
 
 Everything is built from SQL functions. ``regexp_extract_all`` gives the matches of a text
 and ``split`` by the same pattern the text between them, so the running sum of both lengths
-gives each match's place. Offsets count code points and ends are exclusive.
+gives each match's place. The sums are taken over one row per match, so a text with very many
+matches, such as a list of checksums, takes time in proportion to them. Offsets count code
+points and ends are exclusive. Only hashes of the values are written to intermediate tables.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemarts.llm.text import saved
@@ -31,7 +33,7 @@ class Pattern:
     least: int
 
 
-# In the order in which spans with the same start are listed. Only ASCII letters match in either
+# In the order in which spans with the same start are listed, the base kinds first. Only ASCII letters match in either
 # case under (?i). A run is matched whole and then measured, so that a short one is not searched again.
 PATTERNS = (
     Pattern(
@@ -45,40 +47,35 @@ PATTERNS = (
     Pattern("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", r"^(.*)$", 30),
     Pattern("login", r"://[A-Za-z0-9._-]+:[^\s/@:]{6,}@", r":([^\s/@:]+)@$", 6),
 )
-BASE_KINDS = ("assign", "access", "hex")
+BASE_KINDS = tuple(p.kind for p in PATTERNS[:3])
 EXAMPLE_OWNERS = 3
 
-FOUND = "array<struct<start:int,rank:int,stop:int,kind:string,value:string>>"
+FOUND = "array<struct<rank:int,place:int,gap:int,size:int,long_enough:boolean,value:bigint>>"
 
 
 def _matches(p: Pattern, rank: int) -> Column:
-    """The matches of one pattern in column ``text``, as :data:`FOUND`."""
-    regex = F.lit(p.regex)
-    hits = F.regexp_extract_all("text", regex, F.lit(0))
-    parts = F.split("text", p.regex, -1)
-
-    def place(state: Column, hit: Column, gap: Column) -> Column:
-        start = state["at"] + F.length(gap)
-        stop = start + F.length(hit)
-        value = F.regexp_extract(hit, p.value, 1)
-        one = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), F.lit(p.kind).alias("kind"), value.alias("value")
+    """The matches of one pattern in column ``text``, as :data:`FOUND`; ``gap`` is the length of the text before each."""
+    hits = F.regexp_extract_all("text", F.lit(p.regex), F.lit(0))
+    gaps = F.slice(F.split("text", p.regex, -1), 1, F.size(hits))
+
+    def match(pair: Column, place: Column) -> Column:
+        value = F.regexp_extract(pair["hit"], p.value, 1)
+        return F.struct(
+            F.lit(rank).alias("rank"),
+            place.alias("place"),
+            F.length(pair["gap"]).alias("gap"),
+            F.length(pair["hit"]).alias("size"),
+            (F.length(value) >= p.least).alias("long_enough"),
+            F.xxhash64(value).alias("value"),
         )
-        found = F.when(F.length(value) >= p.least, F.array(one)).otherwise(F.array().cast(FOUND))
-        return F.struct(stop.alias("at"), F.concat(state["found"], found).alias("found"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("found"))
-    pairs = F.arrays_zip(hits.alias("hit"), F.slice(parts, 1, F.size(hits)).alias("gap"))
-    placed = F.aggregate(pairs, empty, lambda s, x: place(s, x["hit"], x["gap"]), lambda s: s["found"])
-    return F.when(F.col("text").rlike(p.regex), placed).otherwise(F.array().cast(FOUND))
+    found = F.transform(F.arrays_zip(hits.alias("hit"), gaps.alias("gap")), match)
+    return F.when(F.col("text").rlike(p.regex), found).otherwise(F.array().cast(FOUND))
 
 
 def _listed(found: Column) -> Column:
-    return F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"])), ",")
-
-
-def _count(found: Column, kind: str) -> Column:
-    return F.size(F.filter(found, lambda x: x["kind"] == kind)).cast("long")
+    kinds = F.array(*[F.lit(p.kind) for p in PATTERNS])
+    return F.array_join(F.transform(found, lambda x: F.concat_ws(":", F.get(kinds, x["rank"]), x["start"], x["stop"])), ",")
 
 
 def secret_spans(
@@ -103,30 +100,39 @@ def secret_spans(
         F.col(owner).cast("string").alias("owner"),
         F.col(repository).cast("string").alias("repository"),
     )
-    found = F.array_sort(F.concat(*[_matches(p, i) for i, p in enumerate(PATTERNS)]))
+    found = F.concat(*[_matches(p, i) for i, p in enumerate(PATTERNS)])
     scanned = saved(
         rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "repository", found.alias("found")), "secrets"
     )
-    values = scanned.where(F.size("found") > 0).select(
-        "row", "owner", "repository", F.explode(F.transform("found", lambda x: F.xxhash64(x["value"]))).alias("value")
+    so_far = Window.partitionBy("row", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = (
+        scanned.select("row", "owner", "repository", F.inline("found"))
+        .withColumn("stop", F.sum(F.col("gap") + F.col("size")).over(so_far))
+        .where("long_enough")
+        .select("row", "owner", "repository", "value", F.struct((F.col("stop") - F.col("size")).alias("start"), "rank", "stop").alias("span"))
     )
     # One row per value, owner and repository first, so a value that is everywhere is counted from few rows.
-    holders = values.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
+    holders = spans.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
     spread = holders.groupBy("value").agg(
         F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
     )
     example = (F.col("owners") >= example_owners) & (F.col("repositories") >= example_owners)
-    judged = values.join(spread, "value").groupBy("row").agg(
-        F.count_if(~example).alias("n_live"), F.count_if(example).alias("n_examples")
+    kind = lambda k: F.count_if(F.col("span.rank") == [p.kind for p in PATTERNS].index(k)).alias(f"n_{k}")
+    judged = spans.join(spread, "value").groupBy("row").agg(
+        F.sort_array(F.collect_list("span")).alias("spans"),
+        *[kind(k) for k in BASE_KINDS],
+        F.count_if(~example).alias("n_live"),
+        F.count_if(example).alias("n_examples"),
     )
-    base = F.filter("found", lambda x: x["kind"].isin(*BASE_KINDS))
-    return scanned.join(judged, "row", "left").select(
+    base = F.filter("spans", lambda x: x["rank"] < len(BASE_KINDS))
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return scanned.select("row", "doc_id").join(judged, "row", "left").select(
         "doc_id",
-        *[_count(F.col("found"), k).alias(f"n_{k}") for k in BASE_KINDS],
-        F.sha2(_listed(base), 256).alias("base_sha256"),
-        _listed(F.col("found")).alias("spans"),
-        F.coalesce("n_live", F.lit(0)).alias("n_live"),
-        F.coalesce("n_examples", F.lit(0)).alias("n_examples"),
+        *[count(f"n_{k}") for k in BASE_KINDS],
+        F.sha2(F.coalesce(_listed(base), F.lit("")), 256).alias("base_sha256"),
+        F.coalesce(_listed(F.col("spans")), F.lit("")).alias("spans"),
+        count("n_live"),
+        count("n_examples"),
     )
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -144,6 +146,36 @@ def test_secret_spans_count_code_points_and_owners(spark):
     assert (found[3].spans, found[3].n_live) == ("assign:2:36,hex:12:36", 2)
 
 
+def spans_by_search(text: str) -> list[str]:
+    """The spans of the base kinds, found with Python's regular expressions."""
+    kinds = [
+        ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        ("access", r"(AKIA[A-Z0-9]+)", 20),
+        ("hex", r"([0-9a-f]+)", 24),
+    ]
+    found = [(m.start(), i, m.end(), k) for i, (k, p, n) in enumerate(kinds) for m in re.finditer(p, text, re.ASCII) if len(m[1]) >= n]
+    return [f"{k}:{a}:{b}" for a, _, b, k in sorted(found)]
+
+
+def test_secret_spans_equal_a_plain_search(spark):
+    # Made-up credentials between other pieces of text.
+    pieces = ["password", "API_key", "Token", " ", ":", "=", '"', "'", "AKIA", "ABCDEFGH01234567", "0123456789abcdef", "89ab", "é", "𝄞", "\n", "x-", "ſecret"]
+    rng = random.Random(5)
+    texts = {i: "".join(rng.choices(pieces, k=rng.randrange(60))) for i in range(400)}
+    for row in secret_spans(table(spark, texts)).collect():
+        expected = spans_by_search(texts[row.doc_id])
+        assert [s for s in row.spans.split(",") if s.split(":")[0] in ("assign", "access", "hex")] == expected
+        assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
+        assert row.n_assign + row.n_access + row.n_hex == len(expected) == row.n_live + row.n_examples
+
+
+def test_a_long_list_of_checksums_is_read_in_proportion_to_its_length(spark):
+    # Made-up checksums; with work that grows with their square this would take many minutes.
+    text = "\n".join(f"{i:032x}  file{i}" for i in range(100_000))
+    row = secret_spans(table(spark, {1: text})).first()
+    assert (row.n_hex, row.spans) == (100_000, ",".join(spans_by_search(text)))
+
+
 def test_cuts_are_the_cheapest():
     rng = random.Random(3)
     for _ in range(100):
