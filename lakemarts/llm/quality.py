@@ -4,10 +4,14 @@ A logistic classifier on simple properties of the text gives each document's odd
 good. Those odds leave out where the document comes from. A site's share of good documents,
 and within it the share of each of its sections, say more, but only when there are enough
 documents. So the shares are shrunk: a section's towards its site's, a site's towards the
-corpus's, each as a beta posterior whose prior counts as ``prior_weight`` documents. A
+corpus's, each as a posterior mean whose prior counts as a number of documents. A
 document's odds are then moved by the ratio of its section's odds to the corpus's.
 
-All shares are sums over all documents, grouped per section and combined upwards.
+How many documents a prior counts as is learned from the corpus: the spread of documents within
+a group, divided by the spread between groups that chance does not explain. Where sites are much
+alike, a site needs many documents to stand out; where they differ, a few are enough.
+
+Shares and spreads come from sums over all documents, grouped per section and combined upwards.
 """
 
 from __future__ import annotations
@@ -24,7 +28,8 @@ from lakemarts.sources.lake import read_table
 
 # The classifier is fitted on at most so many labelled documents, those with the smallest hash of their id.
 TRAINING_ROWS = 20_000
-PRIOR_WEIGHT = 50.0
+# Bounds of what a prior may count as, in documents. The upper one stands for groups that do not differ.
+LEAST_PRIOR, MOST_PRIOR = 1.0, 1e6
 REJECT_BELOW = 0.5
 UPPER = bytes(range(0x41, 0x5B))
 SYMBOLS = b"#$%&*+<=>@[]^_{|}~\\/"
@@ -113,20 +118,45 @@ def learn(
     return fit_logistic(np.array(rows["properties"].tolist()), rows["good"].to_numpy())
 
 
-def site_shares(scored: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
+def prior_weight(groups: DataFrame, parent: str | None = None) -> float:
+    """The documents that a prior counts as, from ``n``, ``good`` and ``squares`` (sums of shares and their squares) of each group.
+
+    Without ``parent`` the groups are compared with the mean of all, else with that of the groups
+    with the same parent. It is the variance within groups over the variance between them, both
+    estimated without bias from the sums of squares. If nothing can be estimated, groups count as alike.
+    """
+    above = groups.groupBy(*[parent] if parent else []).agg(
+        F.sum("n").alias("n"),
+        F.count("*").alias("groups"),
+        F.sum(F.col("squares") - F.col("good") ** 2 / F.col("n")).alias("within"),
+        (F.sum(F.col("good") ** 2 / F.col("n")) - F.sum("good") ** 2 / F.sum("n")).alias("between"),
+        (F.sum("n") - F.sum(F.col("n") ** 2) / F.sum("n")).alias("size"),
+    )
+    t = above.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in above.columns if c != parent], F.count("*").alias("parents")).first()
+    if t["n"] <= t["groups"] or t["size"] <= 0:
+        return MOST_PRIOR
+    within = max(t["within"], 0.0) / (t["n"] - t["groups"])
+    between = (t["between"] - (t["groups"] - t["parents"]) * within) / t["size"]
+    return min(max(within / between, LEAST_PRIOR), MOST_PRIOR) if between > 0 else MOST_PRIOR
+
+
+def site_shares(scored: DataFrame) -> DataFrame:
     """``host, path, shift``: how far the log-odds of a section's documents are moved."""
     log_odds = lambda p: F.log(p / (1 - p))
-    shrunk = lambda good, n, prior: (F.col(good) + F.lit(prior_weight) * prior) / (F.col(n) + prior_weight)
-    sections = scored.groupBy("host", "path").agg(
-        F.sum(1 / (1 + F.exp(-F.col("log_odds")))).alias("good"), F.count("*").alias("n")
+    shrunk = lambda weight, prior: (F.col("good") + F.lit(weight) * prior) / (F.col("n") + weight)
+    share = 1 / (1 + F.exp(-F.col("log_odds")))
+    sums = lambda *columns: [F.sum(c).alias(c) for c in columns]
+    sections = saved(
+        scored.groupBy("host", "path").agg(F.sum(share).alias("good"), F.sum(share**2).alias("squares"), F.count("*").alias("n")), "sections"
     )
-    hosts = sections.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
-    corpus = hosts.agg(F.sum("host_good").alias("g"), F.sum("host_n").alias("m")).first()
+    hosts = sections.groupBy("host").agg(*sums("good", "squares", "n"))
+    corpus = hosts.agg(*sums("good", "n")).first()
     # Kept off 0 and 1, where log-odds are infinite.
-    overall = F.lit(((corpus["g"] or 0.0) + 0.5) / ((corpus["m"] or 0) + 1))
-    hosts = hosts.select(F.col("host").alias("_host"), shrunk("host_good", "host_n", overall).alias("host_share"))
+    overall = F.lit(((corpus["good"] or 0.0) + 0.5) / ((corpus["n"] or 0) + 1))
+    hosts = hosts.select(F.col("host").alias("_host"), shrunk(prior_weight(hosts), overall).alias("host_share"))
     joined = sections.join(hosts, sections["host"].eqNullSafe(hosts["_host"]))
-    return joined.select("host", "path", (log_odds(shrunk("good", "n", F.col("host_share"))) - log_odds(overall)).alias("shift"))
+    section_share = shrunk(prior_weight(sections, "host"), F.col("host_share"))
+    return joined.select("host", "path", (log_odds(section_share) - log_odds(overall)).alias("shift"))
 
 
 def quality(

@@ -18,7 +18,7 @@ from lakemarts.llm.languages import identified, learn
 from lakemarts.llm.licenses import licenses
 from lakemarts.llm.near_duplicates import near_duplicates, similarity, weighted, FEATURES
 from lakemarts.llm.packing import best_cuts, packed, read_vocabulary, tokenizer
-from lakemarts.llm.quality import quality
+from lakemarts.llm.quality import LEAST_PRIOR, MOST_PRIOR, prior_weight, quality, site_shares
 from lakemarts.llm.repeated_passages import repeated_passages
 from lakemarts.llm.secrets import secret_spans
 from table_compare import assert_matches_sql, duck_for
@@ -246,6 +246,31 @@ def test_held_out_toxicity_and_quality(spark, sf001):
     assert np.mean([r.kept == (r.quality == 1) for r in good]) > 0.95
 
 
+def test_prior_counts_as_many_documents_as_the_sites_spread_tells(spark):
+    rng = np.random.default_rng(1)
+
+    def groups(shares: np.ndarray, n: int):
+        good = rng.binomial(n, shares)
+        return spark.createDataFrame([(i % 7, n, float(g), float(g)) for i, g in enumerate(good)], "site int, n long, good double, squares double")
+
+    # Shares drawn from a beta distribution whose parameters add up to 20.
+    assert 15 < prior_weight(groups(rng.beta(8, 12, 2_000), 50)) < 27
+    assert 15 < prior_weight(groups(rng.beta(8, 12, 2_000), 50), "site") < 27
+    assert prior_weight(groups(np.full(2_000, 0.4), 50)) > 1_000
+    assert prior_weight(groups(np.tile([0.0, 1.0], 50), 50)) == LEAST_PRIOR
+    assert prior_weight(groups(np.array([0.5]), 50)) == prior_weight(groups(np.array([]), 1)) == MOST_PRIOR
+
+
+def test_sparse_sections_stay_near_their_site(spark):
+    # Two sites that differ, each with three large sections and a section of one document.
+    rows = [(h, p, 3.0 if (i % 10 < 8) == (h == "good") else -3.0) for h in ("good", "bad") for p in "abc" for i in range(200)]
+    rows += [("good", "new", -3.0), ("bad", "new", 3.0), (None, None, 0.0)]
+    shift = {(r.host, r.path): r.shift for r in site_shares(spark.createDataFrame(rows, "host string, path string, log_odds double")).collect()}
+    assert len(shift) == 9
+    assert shift["good", "new"] > 0.5 and shift["bad", "new"] < -0.5
+    assert abs(shift[None, None]) < 0.5
+
+
 def test_nearest_examples_equal_a_full_search():
     rng = np.random.default_rng(4)
     vectors = (rng.random((500, 12)) * (rng.random((500, 12)) < 0.3)).astype(np.float32)
