@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -15,12 +16,14 @@ from lakemarts.llm import toxicity
 from lakemarts.llm.contamination import ItemIndex, covered
 from lakemarts.llm.exact_duplicates import DOCUMENT_COPIES_SQL, document_copies
 from lakemarts.llm.languages import identified, learn
-from lakemarts.llm.licenses import licenses
+from lakemarts.llm.licenses import Notices, licenses
 from lakemarts.llm.near_duplicates import near_duplicates, similarity, weighted, FEATURES
+from lakemarts.llm.notices import BSD_CONDITIONS, BSD_DISCLAIMER, MIT_TEXT, TEMPLATES
 from lakemarts.llm.packing import best_cuts, packed, read_vocabulary, tokenizer
 from lakemarts.llm.quality import LEAST_PRIOR, MOST_PRIOR, prior_weight, quality, site_shares
 from lakemarts.llm.repeated_passages import repeated_passages
 from lakemarts.llm.secrets import secret_spans
+from lakemarts.llm.text import words
 from table_compare import assert_matches_sql, duck_for
 
 
@@ -303,6 +306,71 @@ def test_licences_come_from_headers_or_the_nearest_directory(spark):
     }
 
 
+def wrapped(text: str, width: int, mark: str = "") -> str:
+    return "\n".join(mark + line for line in textwrap.wrap(" ".join(text.split()), width))
+
+
+def test_licence_files_and_wrapped_headers_are_recognised(spark):
+    # Made-up files around licence notices.
+    code = "\n".join(" ".join(prose(i, 12)) for i in range(60))
+    gpl = next(t.text for t in TEMPLATES if t.license == "GPL-3.0" and "redistribute" in t.text)
+    files = {
+        "mit/LICENSE": "MIT License\n\nCopyright (c) 2020 Some Body\n\n" + wrapped(MIT_TEXT, 75),
+        "mit/src/code": code,
+        "bsd/LICENSE": "Copyright 2019 Some Body. All rights reserved.\n\n" + wrapped(BSD_CONDITIONS + BSD_DISCLAIMER, 60),
+        "bsd/code": code,
+        "gpl/COPYING": f"GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n{code}",
+        "gpl/code": code,
+        "own/header": f"#!/bin/sh\n{wrapped(gpl, 50, '# ')}\n{code}",
+        "own/embedded": f"{wrapped(MIT_TEXT, 60, ' * ')}\n{code}\n{code}",
+        "own/spdx": f"// SPDX-License-Identifier: MIT\n{code}",
+        "own/later": f"// SPDX-License-Identifier: LGPL-3.0-or-later\n{code}",
+        "own/unknown": f"// SPDX-License-Identifier: AFL-3.0\n{code}",
+        "own/mention": f"{code}\nThe GNU General Public License, version 3, is longer than the MIT License.\n{code}",
+    }
+    rows = spark.createDataFrame([(i, p, t) for i, (p, t) in enumerate(files.items())], "doc_id long, path string, text string")
+    assert {r.path: (r.license, r.found_in) for r in licenses(rows, F.col("path")).collect()} == {
+        "mit/LICENSE": ("MIT", "header"),
+        "mit/src/code": ("MIT", "mit"),
+        "bsd/LICENSE": ("BSD-2-Clause", "header"),
+        "bsd/code": ("BSD-2-Clause", "bsd"),
+        "gpl/COPYING": ("GPL-2.0", "header"),
+        "gpl/code": ("GPL-2.0", "gpl"),
+        "own/header": ("GPL-3.0", "header"),
+        "own/embedded": ("MIT", "header"),
+        "own/spdx": ("MIT", "header"),
+        "own/later": ("LGPL-3.0", "header"),
+        "own/unknown": (None, None),
+        "own/mention": (None, None),
+    }
+
+
+def test_notices_are_found_as_by_comparing_every_run_of_lines():
+    rng = random.Random(2)
+    notices = Notices([t for t in TEMPLATES if len(t.text) < 300 and not t.title], {}, 50, 0.8)
+    notices = Notices(notices.templates, {t: rng.randrange(40) for v in notices.vectors for t in v}, 50, 0.8)
+    vocabulary = sorted(notices.idf)
+    hits = 0
+    for _ in range(150):
+        tokens = words(rng.choice(notices.templates).text.encode())
+        tokens = [rng.choice(vocabulary) if rng.random() < 0.1 else t for t in tokens]
+        lines = [b" ".join(rng.choices(vocabulary, k=6)), *[b" ".join(tokens[i : i + 7]) for i in range(0, len(tokens), 7)], b"", b"other words"]
+        expected = 0.0
+        for template, vector, size, needed in zip(notices.templates, notices.vectors, notices.sizes, notices.needed):
+            for a in range(len(lines)):
+                runs = [words(b"\n".join(lines[a:b])) for b in range(a + 1, len(lines) + 1) if words(lines[a])]
+                longer = next((r for r in runs if len(r) >= size), runs[-1] if runs else [])
+                shorter = max((r for r in runs if len(r) < size), key=len, default=longer)
+                for run in (longer, shorter):
+                    other = notices.vector(run)
+                    if needed.issubset(run):
+                        expected = max(expected, sum(x * other.get(t, 0.0) for t, x in vector.items()))
+        _, cosine, _ = notices.find(b"\n".join(lines))
+        assert cosine == pytest.approx(expected if expected >= 0.8 else 0.0, abs=1e-8)
+        hits += cosine > 0
+    assert 30 < hits < 150
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     from corpus_pipeline import STAGES
 
