@@ -2,11 +2,11 @@
 
 Notices are compared with templates as sparse TF-IDF vectors by cosine, with document
 frequencies counted over all files. A notice may be any run of lines, as long as the template, so
-it is found however it is wrapped; it is a *header* and covers the file itself. A file that holds
-little else, or begins with the title of a licence, is a *licence file* and covers its directory. A
-file without a header takes the licence of the nearest directory above it that has one. For that,
-every file's directory is joined with the licensed directories once per level above it, so only
-paths are compared, never files with each other.
+it is found however it is wrapped; it is a *header* and covers the file itself. A file that as a
+whole is close to a template, or begins with the title of a licence, is a *licence file* and
+covers its directory. A file without a header takes the licence of the nearest directory above it
+that has one. For that, every file's directory is joined with the licensed directories once per
+level above it, so only paths are compared, never files with each other.
 """
 
 from __future__ import annotations
@@ -50,6 +50,10 @@ class Notices:
         norm = sum(x * x for x in v.values()) ** 0.5
         return {t: x / norm for t, x in v.items()}
 
+    def cosine(self, template: int, tokens: list[bytes]) -> float:
+        vector = self.vector(tokens)
+        return float(round(sum(x * vector.get(t, 0.0) for t, x in self.vectors[template].items()), 9))
+
     def possible(self, present: set[bytes]) -> np.ndarray:
         """Templates that a text with these of their words can be close to: no cosine exceeds the weight of the shared words."""
         columns = [self.column[t] for t in present]
@@ -70,7 +74,7 @@ class Notices:
         starts = stops - lengths
         columns = np.array([self.column.get(t, len(self.column)) for t in tokens])
         squares = np.append(0.0, np.cumsum(self.idfs[columns] ** 2))
-        best = (False, self.least - 1e-9, None, False)
+        best = (False, self.least - 1e-9, None, -1)
         for i in possible:
             template = self.templates[i]
             first = starts[: LINES_BEFORE_TITLE + 1] if template.title else starts
@@ -86,12 +90,11 @@ class Notices:
                 run = tokens[a[at] : b[at]]
                 if not self.needed[i].issubset(run):
                     continue
-                vector = self.vector(run)
-                cosine = round(sum(x * vector.get(t, 0.0) for t, x in self.vectors[i].items()), 9)
-                whole = template.title or len(run) >= self.least**2 * len(tokens)
+                cosine = self.cosine(i, run)
                 if (template.title, cosine) > best[:2] or (template.title, cosine) == best[:2] and template.license < best[2]:
-                    best = (template.title, cosine, template.license, whole)
-        return (best[2], float(best[1]), best[3]) if best[2] else (None, 0.0, False)
+                    best = (template.title, cosine, template.license, i)
+        title, cosine, name, i = best
+        return (name, cosine, title or self.cosine(i, tokens) >= self.least) if name else (None, 0.0, False)
 
 
 def scan_notices(files: DataFrame, keep: list[Column], text: str, templates: Sequence[Template], least: float) -> DataFrame:
