@@ -127,6 +127,26 @@ def test_passages_are_found_at_every_place_of_a_document(spark):
     assert sorted((r.doc_id, r.start_word, r.stop_word) for r in found) == [(0, 170, 220), (0, 280, 330), (1, 170, 220)]
 
 
+def test_shared_words_are_those_of_all_shared_windows(spark):
+    """Against a search through every window of 50 words, on texts made of pieces that many of them use."""
+    rng = random.Random(11)
+    pieces = [prose(9400 + i, rng.choice([5, 12, 30, 49, 50, 70])) for i in range(12)]
+    texts = {}
+    for i in range(60):
+        chosen = [rng.choice(pieces) if rng.random() < 0.7 else prose(rng.randrange(10**6), 20) for _ in range(rng.randrange(8))]
+        texts[i] = [w for piece in chosen for w in piece]
+    holders: dict[tuple[str, ...], set[int]] = {}
+    for i, tokens in texts.items():
+        for at in range(len(tokens) - 49):
+            holders.setdefault(tuple(tokens[at : at + 50]), set()).add(i)
+    expected = {
+        (i, at + n) for i, tokens in texts.items() for at in range(len(tokens) - 49) if len(holders[tuple(tokens[at : at + 50])]) > 1 for n in range(50)
+    }
+    found = repeated_passages(table(spark, {i: " ".join(t) for i, t in texts.items()})).collect()
+    assert len(expected) > 500
+    assert {(r.doc_id, at) for r in found for at in range(r.start_word, r.stop_word)} == expected
+
+
 def test_windows_of_items_are_found_as_by_brute_force():
     rng = random.Random(5)
     for _ in range(200):
@@ -239,14 +259,20 @@ def test_number_signs_are_no_letters(spark):
     assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "und", 4: "en"}
 
 
-def test_held_out_toxicity_and_quality(spark, sf001):
-    documents, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+def test_held_out_toxicity_and_quality(spark):
+    """Toxic and other documents are measured apart, as few documents are toxic."""
+    lake = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    documents, labels = (spark.read.parquet(f"{lake}/{t}.parquet") for t in ("documents", "labels"))
     held = toxicity.held_out()
-    index = toxicity.learn(documents, labels.where(~held))
-    judged = toxicity.toxicity(documents, index, [F.col("doc_id")]).join(labels.where(held), "doc_id").collect()
-    assert np.mean([r.predicted == r.toxic for r in judged]) > 0.9
-    good = quality(documents, labels.where(~held), F.col("source"), F.col("lang")).join(labels.where(held), "doc_id").collect()
-    assert np.mean([r.kept == (r.quality == 1) for r in good]) > 0.95
+    tested = documents.join(labels.where(held).select("doc_id"), "doc_id", "left_semi")
+    judged = toxicity.toxicity(tested, toxicity.learn(documents, labels.where(~held)), [F.col("doc_id")]).join(labels, "doc_id").collect()
+    toxic, other = ([r.predicted for r in judged if r.toxic == x] for x in (1, 0))
+    assert len(toxic) > 50 and np.mean(toxic) > 0.85
+    assert len(other) > 500 and np.mean(other) < 0.01
+    scored = quality(documents, labels.where(~held), F.col("source"), F.col("lang")).join(labels.where(held), "doc_id").collect()
+    bad, good = ([r.kept for r in scored if r.quality == x] for x in (0, 1))
+    assert len(bad) > 50 and np.mean(bad) < 0.05
+    assert len(good) > 500 and np.mean(good) > 0.99
 
 
 def test_prior_counts_as_many_documents_as_the_sites_spread_tells(spark):

@@ -87,3 +87,19 @@ def test_packing_and_passages_of_odd_texts(spark, documents, nothing):
     assert packed(nothing, ranks).collect() == []
     assert repeated_passages(documents).collect() == []
     assert repeated_passages(nothing).collect() == []
+
+
+def test_pipeline_stages_take_odd_rows_and_empty_tables(spark, sf001, documents, nothing):
+    """Rows with a NULL id stay; repeated rows and equal texts leave one document; columns are unchanged."""
+    from corpus_pipeline import STAGES
+
+    for name, stage in STAGES[:-1]:
+        kept = stage(spark, documents, sf001)
+        ids = [r.doc_id for r in kept.collect()]
+        assert kept.columns == documents.columns
+        assert ids.count(None) == 2
+        if name == "exact_duplicates":
+            assert ids.count(6) == 1 and 1 in ids and 2 not in ids
+        assert stage(spark, nothing, sf001).collect() == []
+    assert {p.doc_id for p in STAGES[-1][1](spark, documents, sf001).collect()} == {i for i, _ in TEXTS}
+    assert STAGES[-1][1](spark, nothing, sf001).collect() == []
