@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pytest
+
 from lakemarts.plans.lake_jobs import raw_layer
 from lakemarts.plans.marts import mart_database, mart_location
+from lakemarts.sources import lake
 from lakemarts.sources.lake import checkpoint_dir, output_root, table_path, unshared
 
 
@@ -35,6 +40,17 @@ def test_a_cluster_does_not_write_to_the_folder_it_started_in():
     assert not unshared("yarn", "file:/shared/warehouse")
 
 
+def test_a_cluster_writes_to_the_folder_it_started_in_only_if_tasks_see_it(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    warehouse = f"file:{tmp_path}/spark-warehouse"
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=spark.sparkContext)
+    assert output_root(session) == f"{warehouse}/lakemarts"
+    assert list((tmp_path / "spark-warehouse").iterdir()) == []
+    monkeypatch.setattr(lake, "tasks_see", lambda *_: False)
+    with pytest.raises(ValueError, match="do not share"):
+        output_root(session)
+
+
 def test_checkpoint_folder_is_kept_when_set(spark):
     before = spark.sparkContext.getCheckpointDir()
     assert checkpoint_dir(spark) == before
